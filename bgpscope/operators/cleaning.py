@@ -35,10 +35,6 @@ REJECT_REASONS = ["bad_shape", "bad_cidr", "ipv6", "not_24", "reserved",
 # Largest mitigator set that is broadcast to every task as one array.
 MAX_BROADCAST_MITIGATORS = 10_000
 
-_FEED_COLUMNS = ["id", "source", "collected_at", "received_at", "prefix",
-                 "origin_asn", "as_path", "communities", "raw_data"]
-
-
 def read_raw_routes(feed: DataFrame) -> DataFrame:
     """Typed raw routes with defaults: empty path text, empty community list."""
     return feed.select(
@@ -186,8 +182,18 @@ def tag_feed(feed: DataFrame, registry: DataFrame) -> DataFrame:
     return tag_mitigation(df, registry).select("id", "is_mitigated", "mitigator_asn")
 
 
-def _record_json(columns: list[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in columns]))
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def record_json(df: DataFrame, columns: list[str]) -> Column:
+    """The whole input record as compact JSON text, NULL fields kept.
+
+    Timestamps print as UTC ISO-8601 with microseconds.
+    """
+    types = dict(df.dtypes)
+    fields = [F.date_format(F.col(c), ISO_MICROS).alias(c) if types[c] == "timestamp"
+              else F.col(c) for c in columns]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def clean_routes(feed: DataFrame, registry: DataFrame,
@@ -201,9 +207,10 @@ def clean_routes(feed: DataFrame, registry: DataFrame,
     through unchanged (for instance an ``is_fallback`` flag).
     """
     record_cols = [c for c in feed.columns if not c.startswith("_")]
+    record = record_json(feed, record_cols)
     df = analyse_routes(feed).filter(F.col("reject_reason").isNull())
     raw = F.when(F.coalesce(F.col("raw_data"), F.lit("")) != "",
-                 F.col("raw_data")).otherwise(_record_json(record_cols))
+                 F.col("raw_data")).otherwise(record)
     df = df.select(
         "id", "source", "collected_at",
         canonical_slash24(F.col("prefix")).alias("prefix"),
