@@ -360,3 +360,26 @@ def export_audit_csv(spark, base):
     text = audit.select(*[F.col(c).cast("string").alias(c) for c in cols])
     path = store.export_csv(text, store.new_location(checkpoint_root(spark), "audit-csv"))
     return store.read_csv_text(spark, path, cols)
+
+
+# Collection jobs ------------------------------------------------------------------
+
+def ingest_feed_routes(spark, base):
+    from bgpscope.plans import ingest
+    return ingest.ingest_feed_routes(spark, base)
+
+
+def ingest_announcements(spark, base):
+    from bgpscope.plans import ingest
+    return ingest.ingest_announcements(spark, base)
+
+
+def ingest_routing_table(spark, base):
+    from bgpscope.plans import ingest
+    return ingest.ingest_routing_table(spark, base)
+
+
+def discover_and_register(spark, base):
+    from bgpscope.plans import ingest
+    added, _path, _count = ingest.discover_and_register(spark, base)
+    return added
