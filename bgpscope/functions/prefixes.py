@@ -10,7 +10,7 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One IPv4 octet: 0-255 written without leading zeros.
@@ -80,45 +80,54 @@ IPV6_NETWORK_RE = rf"^{IPV6_ADDRESS}(?:/[0-9]+)?\z"
 IPV6_LENGTH_RE = r"^0*(?:[0-9]{1,2}|1[01][0-9]|12[0-8])\z"
 
 
-def _octets(addr: Column) -> list[Column]:
-    return [F.split_part(addr, F.lit("."), F.lit(i)).try_cast("long") for i in (1, 2, 3, 4)]
+PREFIX_COLUMNS = ["_pparts", "_paddr", "_pmask", "_poct", "_pmask_int", "_plen", "_pbase"]
 
 
-def _dotted_to_long(addr: Column) -> Column:
-    o = _octets(addr)
-    return (F.shiftleft(o[0], 24) + F.shiftleft(o[1], 16) + F.shiftleft(o[2], 8) + o[3])
+def with_prefix_analysis(df: DataFrame, prefix_col: str = "prefix") -> DataFrame:
+    """Add the parsed parts of an IPv4 network text as columns.
 
+    ``_plen`` is the prefix length of a well-formed IPv4 network text (NULL if
+    malformed) and ``_pbase`` the first address of its /24 as a 32-bit
+    integer.  The text is split once and every later step reads the stored
+    parts, so no string is split twice for the same row.
+    """
+    df = df.withColumn("_pparts", F.split(F.col(prefix_col), "/"))
+    df = df.withColumn("_paddr", F.get(F.col("_pparts"), 0)).withColumn(
+        "_pmask", F.get(F.col("_pparts"), 1))
+    df = df.withColumn("_poct", F.when(
+        F.col("_paddr").rlike(IPV4_ADDRESS_RE),
+        F.transform(F.split(F.col("_paddr"), r"\."), lambda o: o.try_cast("long"))))
+    df = df.withColumn("_pmask_int", F.when(
+        F.col("_pmask").rlike(IPV4_ADDRESS_RE),
+        F.aggregate(F.split(F.col("_pmask"), r"\."), F.lit(0).cast("long"),
+                    lambda acc, o: acc * 256 + o.try_cast("long"))))
+    mask = F.col("_pmask")
+    digits_len = F.regexp_extract(mask, SHORT_LENGTH_RE, 1).try_cast("int")
+    length = (
+        F.when(F.size("_pparts") == 1, F.lit(32))
+        .when(F.size("_pparts") > 2, F.lit(None))
+        .when(mask.rlike(PREFIX_LENGTH_RE), F.when(digits_len <= 32, digits_len))
+        .when(F.col("_pmask_int").isNotNull(), _mask_length(F.col("_pmask_int"))))
+    df = df.withColumn("_plen", F.when(F.col("_poct").isNotNull(), length).cast("int"))
+    o = F.col("_poct")
+    base = F.get(o, 0) * 16777216 + F.get(o, 1) * 65536 + F.get(o, 2) * 256
+    return df.withColumn("_pbase", F.when(F.col("_plen") == 24, base))
+
+
+def canonical_slash24(octets: Column) -> Column:
+    """``a.b.c.0/24`` from the parsed octets of a well-formed /24 (host bits cleared)."""
+    return F.concat_ws(".", F.get(octets, 0).cast("string"), F.get(octets, 1).cast("string"),
+                       F.get(octets, 2).cast("string"), F.lit("0/24"))
 
-def _mask_length(mask: Column) -> Column:
-    """Prefix length of a dotted netmask, else of a dotted host mask, else NULL."""
-    m = _dotted_to_long(mask)
+
+def _mask_length(m: Column) -> Column:
+    """Prefix length of a netmask, else of a host mask, else NULL."""
     ones = F.lit(0xFFFFFFFF)
     inv = m.bitwiseXOR(ones)
     is_netmask = inv.bitwiseAND(inv + 1) == 0
     is_hostmask = m.bitwiseAND(m + 1) == 0
     return (F.when(is_netmask, 32 - F.bit_count(inv))
-            .when(is_hostmask, 32 - F.bit_count(m)))
-
-
-def ipv4_address_part(prefix: Column) -> Column:
-    return F.split_part(prefix, F.lit("/"), F.lit(1))
-
-
-def ipv4_prefix_length(prefix: Column) -> Column:
-    """Prefix length of a well-formed IPv4 network text, NULL if malformed."""
-    addr = ipv4_address_part(prefix)
-    slashes = F.size(F.split(prefix, "/")) - 1
-    mask = F.split_part(prefix, F.lit("/"), F.lit(2))
-    digits_len = F.regexp_extract(mask, SHORT_LENGTH_RE, 1)
-    length = (
-        F.when(slashes == 0, F.lit(32))
-        .when(slashes > 1, F.lit(None))
-        .when(mask.rlike(PREFIX_LENGTH_RE),
-              F.when(mask.rlike(SHORT_LENGTH_RE) & (digits_len.try_cast("int") <= 32),
-                     digits_len.try_cast("int")))
-        .when(mask.rlike(IPV4_ADDRESS_RE), _mask_length(mask).cast("int"))
-    )
-    return F.when(addr.rlike(IPV4_ADDRESS_RE), length).cast("int")
+            .when(is_hostmask, 32 - F.bit_count(m))).cast("int")
 
 
 def is_ipv6_network(prefix: Column) -> Column:
@@ -128,19 +137,6 @@ def is_ipv6_network(prefix: Column) -> Column:
     return F.coalesce(prefix.rlike(IPV6_NETWORK_RE) & ok_len, F.lit(False))
 
 
-def network_base(prefix: Column) -> Column:
-    """The address of the first host of a /24 as a 32-bit integer (long)."""
-    o = _octets(ipv4_address_part(prefix))
-    return F.shiftleft(o[0], 24) + F.shiftleft(o[1], 16) + F.shiftleft(o[2], 8)
-
-
-def canonical_slash24(prefix: Column) -> Column:
-    """``a.b.c.0/24`` for a well-formed /24 text (host bits cleared)."""
-    o = _octets(ipv4_address_part(prefix))
-    return F.concat_ws(".", o[0].cast("string"), o[1].cast("string"),
-                       o[2].cast("string"), F.lit("0/24"))
-
-
 def in_reserved_space(base: Column) -> Column:
     """True when a /24 starting at ``base`` lies inside a reserved network."""
     cond = F.lit(False)

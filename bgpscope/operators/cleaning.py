@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from bgpscope.functions.paths import (collapse_repeats, hop_tokens, hop_values,
                                       normalize_communities as _norm_communities)
-from bgpscope.functions.prefixes import (canonical_slash24, in_reserved_space,
-                                         ipv4_prefix_length, is_ipv6_network,
-                                         network_base)
+from bgpscope.functions.prefixes import (canonical_slash24,
+                                         in_reserved_space, is_ipv6_network,
+                                         with_prefix_analysis)
 from bgpscope.functions.numeric import pct_half_up
 from bgpscope.schemas import ROUTE_COLUMNS
 
@@ -64,13 +64,13 @@ def origin_ok(origin: Column) -> Column:
     return F.coalesce(origin.between(F.lit(1), F.lit(MAX_ASN)), F.lit(False))
 
 
-def _reject_reason(prefix: Column, source: Column, plen: Column, tokens: Column,
-                   hops: Column, origin: Column) -> Column:
+def _reject_reason(prefix: Column, source: Column, plen: Column, base: Column,
+                   tokens: Column, hops: Column, origin: Column) -> Column:
     return (F.when(prefix.isNull() | source.isNull(), F.lit("bad_shape"))
             .when(plen.isNull() & ~is_ipv6_network(prefix), F.lit("bad_cidr"))
             .when(plen.isNull(), F.lit("ipv6"))
             .when(plen != 24, F.lit("not_24"))
-            .when(in_reserved_space(network_base(prefix)), F.lit("reserved"))
+            .when(in_reserved_space(base), F.lit("reserved"))
             .when(F.size(tokens) == 0, F.lit("empty_path"))
             .when(hops.isNull(), F.lit("bad_path"))
             .when(~origin_ok(origin), F.lit("bad_origin")))
@@ -79,16 +79,23 @@ def _reject_reason(prefix: Column, source: Column, plen: Column, tokens: Column,
 def analyse_routes(feed: DataFrame) -> DataFrame:
     """Feed rows with every intermediate of validation.
 
-    Adds ``_plen`` (IPv4 prefix length or NULL), ``_tokens``, ``as_path_list``,
-    ``resolved_origin`` and ``reject_reason`` to the input columns.
+    Adds the parsed prefix parts (``_plen``, ``_poct``, ``_pbase``, ...),
+    ``_tokens``, ``as_path_list``, ``resolved_origin`` and ``reject_reason``
+    to the input columns.  Each intermediate is its own column, so every
+    string is parsed once per row.
     """
-    df = feed.withColumn("_plen", ipv4_prefix_length(F.col("prefix")))
+    df = with_prefix_analysis(feed)
     df = with_normalized_path(df)
     df = df.withColumn("resolved_origin",
                        resolved_origin(F.col("origin_asn"), F.col("as_path_list")))
-    return df.withColumn("reject_reason", _reject_reason(
-        F.col("prefix"), F.col("source"), F.col("_plen"), F.col("_tokens"),
-        F.col("as_path_list"), F.col("resolved_origin")))
+    reason = _reject_reason(
+        F.col("prefix"), F.col("source"), F.col("_plen"), F.col("_pbase"), F.col("_tokens"),
+        F.col("as_path_list"), F.col("resolved_origin"))
+    # The reason is produced by a one-row generator.  A filter on it therefore
+    # stays above the generator instead of being pushed into the scan with
+    # every intermediate column inlined (and re-evaluated) in its condition;
+    # filters on the feed's own columns still reach the Parquet scan.
+    return df.select("*", F.inline(F.array(F.struct(reason.alias("reject_reason")))))
 
 
 def validate_routes(feed: DataFrame) -> DataFrame:
@@ -98,9 +105,9 @@ def validate_routes(feed: DataFrame) -> DataFrame:
 
 def canonical_prefixes(feed: DataFrame) -> DataFrame:
     """Well-formed IPv4 /24 prefixes with their canonical ``a.b.c.0/24`` form."""
-    df = feed.select("id", "prefix", ipv4_prefix_length(F.col("prefix")).alias("_plen"))
+    df = with_prefix_analysis(feed.select("id", "prefix"))
     return (df.filter(F.col("_plen") == 24)
-            .select("id", "prefix", canonical_slash24(F.col("prefix")).alias("network")))
+            .select("id", "prefix", canonical_slash24(F.col("_poct")).alias("network")))
 
 
 def drop_reserved(feed: DataFrame) -> DataFrame:
@@ -108,7 +115,7 @@ def drop_reserved(feed: DataFrame) -> DataFrame:
     kept = ["reserved", "empty_path", "bad_path", "bad_origin"]
     df = analyse_routes(feed)
     return (df.filter(F.col("reject_reason").isNull() | F.col("reject_reason").isin(*kept))
-            .select("id", canonical_slash24(F.col("prefix")).alias("network"),
+            .select("id", canonical_slash24(F.col("_poct")).alias("network"),
                     F.coalesce(F.col("reject_reason") == "reserved", F.lit(False))
                     .alias("is_reserved")))
 
@@ -213,7 +220,7 @@ def clean_routes(feed: DataFrame, registry: DataFrame,
                  F.col("raw_data")).otherwise(record)
     df = df.select(
         "id", "source", "collected_at",
-        canonical_slash24(F.col("prefix")).alias("prefix"),
+        canonical_slash24(F.col("_poct")).alias("prefix"),
         F.col("resolved_origin").alias("origin_asn"),
         F.array_join("as_path_list", " ").alias("as_path"),
         "as_path_list",
