@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from bgpscope.operators import cleaning_sql as c
 from bgpscope.operators import detection_sql as d
+from bgpscope.operators import discovery_sql as q
 from bgpscope.operators import reports_sql as r
+from bgpscope.sources import responses_sql as s
 
 ORACLE_SQL: dict[str, str] = {
     "read_raw_routes": c.READ_RAW_ROUTES_SQL,
@@ -54,4 +56,25 @@ ORACLE_SQL: dict[str, str] = {
     "registry_listing": r.REGISTRY_LISTING_SQL,
     "asns_by_role": r.ASNS_BY_ROLE_SQL,
     "remove_asns": r.REMOVE_ASNS_SQL,
+    "ingest_feed_routes": c.CLEAN_ROUTES_SQL,
+    "announced_prefixes": s.ANNOUNCED_SQL,
+    "routing_table_prefixes": s.ROUTING_TABLE_PREFIXES_SQL,
+    "dump_line_outcomes": s.DUMP_LINE_OUTCOMES_SQL,
+    "routes_from_status": s.ROUTES_FROM_STATUS_SQL,
+    "routes_with_fallback": s.ROUTES_WITH_FALLBACK_SQL,
+    "collection_coverage": s.COLLECTION_COVERAGE_SQL,
+    "upstream_edges": s.UPSTREAM_EDGES_SQL,
+    "parse_addresses": s.PARSE_ADDRESSES_SQL,
+    "asn_profiles": s.ASN_PROFILES_SQL,
+    "response_health": s.RESPONSE_HEALTH_SQL,
+    "flag_candidates": q.FLAG_CANDIDATES_SQL,
+    "name_candidates": q.NAME_CANDIDATES_SQL,
+    "discover_mitigators": q.DISCOVER_MITIGATORS_SQL,
+    "mitigators_per_owner": q.MITIGATORS_PER_OWNER_SQL,
+    "enrich_candidates": q.ENRICH_CANDIDATES_SQL,
+    "rank_candidates": q.RANK_CANDIDATES_SQL,
+    "register_mitigators": q.REGISTER_MITIGATORS_SQL,
+    "discover_and_register": q.DISCOVER_AND_REGISTER_SQL,
+    "upsert_registry": q.UPSERT_REGISTRY_SQL,
+    "resolve_asn_profiles": q.RESOLVE_ASN_PROFILES_SQL,
 }

@@ -110,16 +110,19 @@ def _status_routes(matched: DataFrame, source: str) -> DataFrame:
     """
     anns = F.coalesce(array_field(F.col("_v"), "$.data.announcing_asns"),
                       F.array().cast("array<variant>"))
-    df = matched.select("prefix", "origin_asn", "collected_at", "_v",
+    df = matched.select("prefix", "origin_asn", "collected_at", "_v", "body",
                         F.posexplode_outer(anns).alias("_pos", "_e"))
     origin_text = F.col("origin_asn").cast("string")
     ann = F.when(F.col("_e").isNotNull(), _announcer_text(F.col("_e"), origin_text))
-    data_json = F.coalesce(F.to_json(F.variant_get(F.col("_v"), "$.data", "variant")), F.lit("null"))
-    ann_json = F.to_json(F.struct(ann.alias("announcing_asn")))
+    # The payload is kept verbatim: the response body (valid JSON, as it
+    # parsed) wrapped with the announcer it produced.
+    ann_json = F.to_json(F.struct(ann.alias("a")))
     raw = F.when(F.col("_e").isNull(),
-                 F.concat(F.lit('{"ripe_status":'), data_json, F.lit("}"))
-                 ).otherwise(F.concat(F.lit('{"ripe_status":'), data_json, F.lit(","),
-                                      F.substring(ann_json, 2, 1 << 30)))
+                 F.concat(F.lit('{"response":'), F.col("body"), F.lit("}"))
+                 ).otherwise(F.concat(F.lit('{"announcing_asn":'),
+                                      F.regexp_extract(ann_json, r'^\{"a":(.*)\}\z', 1),
+                                      F.lit(',"response":'),
+                                      F.col("body"), F.lit("}")))
     path = F.when(F.col("_e").isNull() | (ann == origin_text), origin_text).otherwise(
         F.concat(ann, F.lit(" "), origin_text))
     return df.select(
@@ -132,7 +135,7 @@ def _status_table(prefix_status: DataFrame) -> DataFrame:
     """Counted, non-empty status responses keyed by prefix and collection."""
     st = _counted(prefix_status).filter(~is_empty_object(F.col("_v")))
     return st.select(F.col("resource").alias("_resource"),
-                     F.col("collected_at").alias("_collected_at"), "_v")
+                     F.col("collected_at").alias("_collected_at"), "_v", "body")
 
 
 def _match_status(prefixes: DataFrame, prefix_status: DataFrame, how: str) -> DataFrame:
@@ -166,7 +169,7 @@ def routes_with_fallback(dump_prefixes: DataFrame, prefix_status: DataFrame) ->
         "prefix", "origin_asn", F.col("origin_asn").cast("string").alias("as_path"),
         F.lit("bgpview").alias("source"), "collected_at",
         F.array().cast("array<string>").alias("communities"),
-        F.lit('{"bgptools":true,"ripe_status":null}').alias("raw_data"),
+        F.lit('{"bgptools":true,"response":null}').alias("raw_data"),
         F.lit(True).alias("is_fallback"))
     return found.unionByName(fallback)
 
