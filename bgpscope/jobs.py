@@ -347,19 +347,17 @@ def onboard_owners(spark, base, as_of=AS_OF):
 # Storage jobs ---------------------------------------------------------------------
 
 def export_route_csv(spark, base):
-    listing = route_listing(spark, base)
-    cols = listing.columns
-    text = listing.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    path = store.export_csv(text, store.new_location(checkpoint_root(spark), "route-csv"))
-    return store.read_csv_text(spark, path, cols)
+    """Write the route listing as CSV and return the file read back as text."""
+    listing = store.as_text(route_listing(spark, base))
+    path = store.export_csv(listing, store.new_location(checkpoint_root(spark), "route-csv"))
+    return store.read_csv_text(spark, path, listing.columns)
 
 
 def export_audit_csv(spark, base):
-    audit = snapshot_audit(spark, base)
-    cols = audit.columns
-    text = audit.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    path = store.export_csv(text, store.new_location(checkpoint_root(spark), "audit-csv"))
-    return store.read_csv_text(spark, path, cols)
+    """Write the snapshot audit listing as CSV and return the file read back as text."""
+    audit = store.as_text(snapshot_audit(spark, base))
+    path = store.export_csv(audit, store.new_location(checkpoint_root(spark), "audit-csv"))
+    return store.read_csv_text(spark, path, audit.columns)
 
 
 # Collection jobs ------------------------------------------------------------------

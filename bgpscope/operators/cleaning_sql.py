@@ -190,8 +190,12 @@ FROM (SELECT a.id, list_filter(coalesce(a._hops, []::BIGINT[]),
       FROM a, m)
 """
 
-CLEAN_ROUTES_SQL = f"""
-WITH a AS ({FEED_ANALYSIS_SQL}), m AS (SELECT {_MITIGATOR_LIST} AS ms)
+def clean_routes_sql(feed_sql: str = "route_feed", extra: tuple[str, ...] = ()) -> str:
+    """Clean routes of ``feed_sql`` (a table name or a parenthesised query)."""
+    analysis = FEED_ANALYSIS_SQL.replace("FROM route_feed", f"FROM {feed_sql}", 1)
+    more = "".join(f", {c}" for c in extra)
+    return f"""
+WITH a AS ({analysis}), m AS (SELECT {_MITIGATOR_LIST} AS ms)
 SELECT id, source, collected_at, _network AS prefix, _origin AS origin_asn,
        array_to_string(_hops, ' ') AS as_path, _hops AS as_path_list,
        {COMMUNITIES_EXPR} AS communities,
@@ -203,11 +207,14 @@ SELECT id, source, collected_at, _network AS prefix, _origin AS origin_asn,
                           'received_at': strftime(received_at, '%Y-%m-%dT%H:%M:%S.%fZ'),
                           'prefix': prefix, 'origin_asn': origin_asn, 'as_path': as_path,
                           'communities': communities, 'raw_data': raw_data}})::VARCHAR
-       END AS raw_data
+       END AS raw_data{more}
 FROM a, m
 WHERE reject_reason IS NULL
 """
 
+
+CLEAN_ROUTES_SQL = clean_routes_sql()
+
 CLEANING_STATS_SQL = f"""
 WITH r AS (SELECT coalesce(reject_reason, 'accepted') AS reason FROM ({FEED_ANALYSIS_SQL})),
 t AS (SELECT count(*) AS total FROM route_feed)

@@ -134,3 +134,15 @@ SELECT a.asn,
 FROM a LEFT JOIN asn_registry r ON r.asn = a.asn LEFT JOIN p ON p.asn = a.asn
 WHERE a.asn IS NOT NULL
 """
+
+ONBOARD_OWNERS_SQL = f"""
+WITH reg AS ({UPSERT_REGISTRY_SQL}),
+new_owners AS (SELECT asn FROM ({_WINNING_EDITS}) WHERE type = 'owner'),
+found AS (SELECT DISTINCT ON (m.asn) m.asn, m.name, m.country
+          FROM ({MITIGATORS_PER_OWNER_SQL}) m WHERE m.owner_asn IN (SELECT asn FROM new_owners)
+          ORDER BY m.asn)
+SELECT * FROM reg
+UNION ALL
+SELECT f.asn, f.name, 'mitigator', f.country, NULL::VARCHAR, NULL::VARCHAR, {AS_OF}
+FROM found f WHERE f.asn NOT IN (SELECT asn FROM reg)
+"""

@@ -234,3 +234,25 @@ FROM asn_registry
 ASNS_BY_ROLE_SQL = "SELECT asn FROM asn_registry WHERE type = 'mitigator'"
 
 REMOVE_ASNS_SQL = "SELECT * FROM asn_registry WHERE asn NOT IN (64605, 64606)"
+
+
+def _text(col: str, kind: str = "") -> str:
+    if kind == "ts":
+        return f"coalesce(strftime({col}, '%Y-%m-%d %H:%M:%S.%f'), '') AS {col}"
+    return f"coalesce(CAST({col} AS VARCHAR), '') AS {col}"
+
+
+EXPORT_ROUTE_CSV_SQL = f"""
+SELECT {", ".join(_text(c) for c in ["id", "prefix", "origin_asn", "origin_name",
+                                      "is_mitigated", "mitigator_name", "mitigator_asn",
+                                      "source", "as_path", "communities"])},
+       {_text("collected_at", "ts")}
+FROM ({ROUTE_LISTING_SQL})
+"""
+
+EXPORT_AUDIT_CSV_SQL = f"""
+SELECT {_text("source")}, {_text("collection_ts", "ts")},
+       {", ".join(_text(c) for c in ["prefix", "origin_asn", "total_paths", "mitigated_paths",
+                                      "ratio_pct", "is_fully_mitigated", "mitigator_asn"])}
+FROM ({SNAPSHOT_AUDIT_SQL})
+"""

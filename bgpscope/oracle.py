@@ -77,4 +77,9 @@ ORACLE_SQL: dict[str, str] = {
     "discover_and_register": q.DISCOVER_AND_REGISTER_SQL,
     "upsert_registry": q.UPSERT_REGISTRY_SQL,
     "resolve_asn_profiles": q.RESOLVE_ASN_PROFILES_SQL,
+    "onboard_owners": q.ONBOARD_OWNERS_SQL,
+    "ingest_announcements": s.INGEST_ANNOUNCEMENTS_SQL,
+    "ingest_routing_table": s.INGEST_ROUTING_TABLE_SQL,
+    "export_route_csv": r.EXPORT_ROUTE_CSV_SQL,
+    "export_audit_csv": r.EXPORT_AUDIT_CSV_SQL,
 }

@@ -172,6 +172,22 @@ def write_registry(registry: DataFrame, root: str) -> str:
 
 # CSV ----------------------------------------------------------------------------------
 
+TEXT_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def as_text(report: DataFrame) -> DataFrame:
+    """Every column as text: timestamps with microseconds, booleans as true/false,
+    NULL as the empty string."""
+    cols = []
+    for name, dtype in report.dtypes:
+        if dtype == "timestamp":
+            value = F.date_format(F.col(name), TEXT_TIMESTAMP)
+        else:
+            value = F.col(name).cast("string")
+        cols.append(F.coalesce(value, F.lit("")).alias(name))
+    return report.select(*cols)
+
+
 def export_csv(report: DataFrame, path: str) -> str:
     """Write a report as one UTF-8 CSV file with a header; return the folder.
 
@@ -188,8 +204,9 @@ def export_csv(report: DataFrame, path: str) -> str:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an exported CSV back as text columns."""
+    """Read an exported CSV back as text columns; an empty field reads as ``""``."""
     from pyspark.sql.types import StringType, StructField, StructType
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("emptyValue", "").schema(schema).csv(path))
+    df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+          .option("multiLine", True).schema(schema).csv(path))
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])

@@ -176,3 +176,23 @@ FROM (
   UNION ALL SELECT 'asn_lookups:' || endpoint, http_status, body FROM asn_lookups)
 GROUP BY 1, 2, 3
 """
+
+
+def _as_feed(raw_sql: str, extra: str = "") -> str:
+    return (f"(SELECT NULL::BIGINT AS id, source, collected_at, NULL::TIMESTAMPTZ AS received_at, "
+            f"prefix, origin_asn, as_path, communities, raw_data{extra} FROM ({raw_sql}))")
+
+
+def _ingest_sql() -> tuple[str, str]:
+    from bgpscope.operators.cleaning_sql import clean_routes_sql
+    cols = ("prefix, origin_asn, as_path, as_path_list, communities, source, collected_at, "
+            "is_mitigated, mitigator_asn")
+    ripe = (f"SELECT {cols}, raw_data FROM ({clean_routes_sql(_as_feed(ROUTES_FROM_STATUS_SQL))}) "
+            f"WHERE EXISTS (SELECT 1 FROM asn_registry WHERE type = 'owner')")
+    bgpview = (f"SELECT {cols}, is_fallback, raw_data FROM "
+               f"({clean_routes_sql(_as_feed(ROUTES_WITH_FALLBACK_SQL, ', is_fallback'), ('is_fallback',))}) "
+               f"WHERE EXISTS (SELECT 1 FROM asn_registry WHERE type = 'owner')")
+    return ripe, bgpview
+
+
+INGEST_ANNOUNCEMENTS_SQL, INGEST_ROUTING_TABLE_SQL = _ingest_sql()
