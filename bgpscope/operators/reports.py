@@ -84,19 +84,25 @@ def mitigated_routes(routes: DataFrame) -> DataFrame:
 def overview_kpis(routes: DataFrame, registry: DataFrame) -> DataFrame:
     """Headline figures in one row.
 
-    Exact distinct counts are computed as two separate small aggregates
-    (distinct prefixes, distinct origins) rather than one multi-distinct
-    aggregate, which would expand every route row once per distinct column.
+    Routes are first reduced to one row per (prefix, origin) with their counts;
+    the totals and both exact distinct counts are then read from that single
+    shuffle (Spark reuses the exchange), so the feed is cleaned once and no
+    multi-distinct expansion of the route rows is needed.
     """
-    totals = routes.agg(F.count(F.lit(1)).alias("routes"),
-                        F.count_if(F.col("is_mitigated")).alias("mitigated"))
-    prefixes = routes.select("prefix").distinct().agg(F.count("prefix").alias("prefixes"))
-    origins = routes.select("origin_asn").distinct().agg(F.count("origin_asn").alias("origins"))
+    pairs = (routes.groupBy("prefix", "origin_asn")
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.count_if(F.col("is_mitigated")).alias("_m")))
+    totals = pairs.agg(F.sum("_n").cast("long").alias("routes"),
+                       F.sum("_m").cast("long").alias("mitigated"))
+    prefixes = pairs.select("prefix").distinct().agg(F.count("prefix").alias("prefixes"))
+    origins = pairs.select("origin_asn").distinct().agg(F.count("origin_asn").alias("origins"))
     mitigators = (registry.filter(F.col("type") == "mitigator")
                   .agg(F.count(F.lit(1)).alias("mitigators")))
     row = totals.crossJoin(prefixes).crossJoin(origins).crossJoin(mitigators)
     return row.select(
-        "routes", "mitigated", "prefixes", "origins", "mitigators",
+        F.coalesce("routes", F.lit(0).cast("long")).alias("routes"),
+        F.coalesce("mitigated", F.lit(0).cast("long")).alias("mitigated"),
+        "prefixes", "origins", "mitigators",
         F.coalesce(pct_half_up(F.col("mitigated"), F.col("routes")), F.lit(0.0))
         .alias("pct_mitigated"))
 
