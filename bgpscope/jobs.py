@@ -128,6 +128,14 @@ def owner_attack_summary(spark, base):
     return reports.owner_attack_summary(events(spark, base), _t(spark, base).asn_registry)
 
 
+def event_duration_stats(spark, base):
+    return reports.event_duration_stats(events(spark, base))
+
+
+def provider_daily_coverage(spark, base):
+    return reports.provider_daily_coverage(routes(spark, base), _t(spark, base).asn_registry)
+
+
 def mitigator_event_share(spark, base):
     return reports.mitigator_event_share(events(spark, base), _t(spark, base).asn_registry)
 

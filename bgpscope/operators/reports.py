@@ -335,18 +335,26 @@ def recent_runs(runs: DataFrame, as_of) -> DataFrame:
             .orderBy(F.desc("started_at"), F.asc("id")))
 
 
+# Largest run log that is broadcast to the feed scan (one row per run).
+MAX_BROADCAST_RUNS = 1_000_000
+
+
 def late_arrivals(log: DataFrame, feed: DataFrame) -> DataFrame:
     """Per run: feed rows, rows received after the run finished, largest delay.
 
-    The feed is joined to the run log to find each row's run (the planner
-    broadcasts the log while it is under the broadcast threshold), then
-    reduced per run.
+    Each feed row must meet its run's finish time, and one collection may hold
+    a large share of the feed, so a shuffle join on the collection key would
+    be skewed.  The run log (one row per run) is counted and, below
+    ``MAX_BROADCAST_RUNS``, broadcast so feed rows never move; above it the
+    join is left to the planner, whose adaptive skew handling splits hot keys.
+    The joined rows are then reduced per run with partial aggregation.
     """
     runs = log.select("id", "source", "collected_at", "finished_at")
     rows = feed.select("source", "collected_at", "received_at")
-    joined = rows.join(runs.select(F.col("id").alias("_run"), "source",
-                                   "collected_at", "finished_at"),
-                       ["source", "collected_at"], "inner")
+    side = runs.select(F.col("id").alias("_run"), "source", "collected_at", "finished_at")
+    if runs.count() <= MAX_BROADCAST_RUNS:
+        side = F.broadcast(side)
+    joined = rows.join(side, ["source", "collected_at"], "inner")
     delay = whole_seconds(F.col("received_at"), F.col("collected_at"))
     per_run = (joined.groupBy("_run")
                .agg(F.count(F.lit(1)).alias("rows"),
@@ -358,6 +366,47 @@ def late_arrivals(log: DataFrame, feed: DataFrame) -> DataFrame:
                       F.coalesce("late", zero).alias("late"), "max_delay_s")
 
 
+def provider_daily_coverage(routes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per protection provider and UTC day of collection: mitigated routes,
+    distinct prefixes and distinct origins carried through it.
+
+    Distinct counts are taken over the (provider, day, prefix, origin) pairs
+    left after a partial aggregate, so a provider carrying most of the feed
+    costs one row per pair, not per route.
+    """
+    pairs = (routes.filter(F.col("is_mitigated"))
+             .groupBy("mitigator_asn", F.date_trunc("day", "collected_at").alias("day"),
+                      "prefix", "origin_asn")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    per_day = (pairs.groupBy("mitigator_asn", "day")
+               .agg(F.sum("_n").cast("long").alias("routes"),
+                    F.count_distinct("prefix").alias("prefixes"),
+                    F.count_distinct("origin_asn").alias("origins")))
+    named = per_day.join(_names(registry, "mitigator_asn", "_name"), "mitigator_asn", "left")
+    return named.select("mitigator_asn",
+                        asn_label(F.col("_name"), F.col("mitigator_asn")).alias("label"),
+                        "day", "routes", "prefixes", "origins")
+
+
+def event_duration_stats(events: DataFrame) -> DataFrame:
+    """Per source: all, open and closed events, and closed-event durations
+    (mean rounded half up to 1 decimal, shortest, longest, total)."""
+    closed = F.col("ended_at").isNotNull()
+    agg = events.groupBy("source").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(~closed).alias("open_events"),
+        F.count_if(closed).alias("closed_events"),
+        F.sum("duration_seconds").alias("_total"),
+        F.min("duration_seconds").alias("min_seconds"),
+        F.max("duration_seconds").alias("max_seconds"))
+    return agg.select(
+        "source", "events", "open_events", "closed_events",
+        ratio_half_up(F.col("_total"), F.col("closed_events"), 1).cast("double")
+        .alias("avg_seconds"),
+        "min_seconds", "max_seconds",
+        F.coalesce(F.col("_total"), F.lit(0)).cast("long").alias("total_seconds"))
+
+
 # Registry -----------------------------------------------------------------
 
 def registry_completeness(registry: DataFrame, role: str | None = "owner") -> DataFrame:

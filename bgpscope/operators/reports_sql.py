@@ -256,3 +256,24 @@ SELECT {_text("source")}, {_text("collection_ts", "ts")},
                                       "ratio_pct", "is_fully_mitigated", "mitigator_asn"])}
 FROM ({SNAPSHOT_AUDIT_SQL})
 """
+
+PROVIDER_DAILY_COVERAGE_SQL = with_routes("""
+SELECT c.mitigator_asn, coalesce(any_value(r.name), 'AS' || CAST(c.mitigator_asn AS VARCHAR))
+         AS label,
+       date_trunc('day', c.collected_at) AS day, count(*) AS routes,
+       count(DISTINCT c.prefix) AS prefixes, count(DISTINCT c.origin_asn) AS origins
+FROM clean_routes c LEFT JOIN asn_registry r ON r.asn = c.mitigator_asn
+WHERE c.is_mitigated
+GROUP BY c.mitigator_asn, date_trunc('day', c.collected_at)
+""")
+
+EVENT_DURATION_STATS_SQL = with_events("""
+SELECT source, count(*) AS events, count(*) FILTER (WHERE ended_at IS NULL) AS open_events,
+       count(*) FILTER (WHERE ended_at IS NOT NULL) AS closed_events,
+       CASE WHEN count(ended_at) = 0 THEN NULL
+            ELSE ((2 * sum(duration_seconds) * 10 + count(ended_at)) // (2 * count(ended_at)))
+                 / 10.0 END AS avg_seconds,
+       min(duration_seconds) AS min_seconds, max(duration_seconds) AS max_seconds,
+       CAST(coalesce(sum(duration_seconds), 0) AS BIGINT) AS total_seconds
+FROM events GROUP BY source
+""")

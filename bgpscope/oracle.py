@@ -82,4 +82,6 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_routing_table": s.INGEST_ROUTING_TABLE_SQL,
     "export_route_csv": r.EXPORT_ROUTE_CSV_SQL,
     "export_audit_csv": r.EXPORT_AUDIT_CSV_SQL,
+    "provider_daily_coverage": r.PROVIDER_DAILY_COVERAGE_SQL,
+    "event_duration_stats": r.EVENT_DURATION_STATS_SQL,
 }
