@@ -32,7 +32,7 @@ from bgpscope.schemas import ROUTE_COLUMNS
 MAX_ASN = 4294967295
 REJECT_REASONS = ["bad_shape", "bad_cidr", "ipv6", "not_24", "reserved",
                   "empty_path", "bad_path", "bad_origin"]
-# Largest mitigator set that is broadcast to every task as one array.
+# Largest mitigator set that is shipped to every task as a constant array.
 MAX_BROADCAST_MITIGATORS = 10_000
 
 def read_raw_routes(feed: DataFrame) -> DataFrame:
@@ -153,16 +153,17 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
     """Add ``mitigator_asn`` (first mitigator hop in path order) and ``is_mitigated``.
 
     The mitigator set is checked for size; up to ``MAX_BROADCAST_MITIGATORS``
-    entries it travels to every task as a one-row broadcast array and routes
-    are tagged where they are, with no shuffle.  A larger set is matched by
-    an equi-join on exploded hops instead.
+    entries it becomes a constant array inside the expression, shipped to
+    every task with the plan, and routes are tagged where they are with no
+    shuffle and no join.  A larger set is matched by an equi-join on exploded
+    hops instead.
     """
     mitigators = asns_by_role(registry, "mitigator").distinct()
     if mitigators.count() <= MAX_BROADCAST_MITIGATORS:
-        mset = mitigators.agg(F.collect_set("asn").alias("_mitigator_set"))
-        first = F.get(F.array_intersect(F.col(path_col), F.col("_mitigator_set")), 0)
-        tagged = routes.crossJoin(F.broadcast(mset)).withColumn("mitigator_asn", first)
-        return (tagged.drop("_mitigator_set")
+        asns = sorted(r["asn"] for r in mitigators.collect())
+        mset = F.lit(asns).cast("array<bigint>") if asns else F.array().cast("array<bigint>")
+        first = F.get(F.array_intersect(F.col(path_col), mset), 0)
+        return (routes.withColumn("mitigator_asn", first)
                 .withColumn("is_mitigated", F.col("mitigator_asn").isNotNull()))
     return _tag_by_join(routes, mitigators, path_col)
 

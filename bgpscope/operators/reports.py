@@ -84,25 +84,30 @@ def mitigated_routes(routes: DataFrame) -> DataFrame:
 def overview_kpis(routes: DataFrame, registry: DataFrame) -> DataFrame:
     """Headline figures in one row.
 
-    Routes are first reduced to one row per (prefix, origin) with their counts;
-    the totals and both exact distinct counts are then read from that single
-    shuffle (Spark reuses the exchange), so the feed is cleaned once and no
-    multi-distinct expansion of the route rows is needed.
+    Routes are first reduced to one row per (prefix, origin) with their
+    counts.  Those pairs and the registry's mitigator rows then go through a
+    single aggregate: sums for the route totals, exact distinct counts over
+    the pairs (NULL on registry rows, so they do not count) and a count of
+    the registry rows.  The feed is cleaned once and no route row is expanded
+    per distinct column.
     """
     pairs = (routes.groupBy("prefix", "origin_asn")
              .agg(F.count(F.lit(1)).alias("_n"),
-                  F.count_if(F.col("is_mitigated")).alias("_m")))
-    totals = pairs.agg(F.sum("_n").cast("long").alias("routes"),
-                       F.sum("_m").cast("long").alias("mitigated"))
-    prefixes = pairs.select("prefix").distinct().agg(F.count("prefix").alias("prefixes"))
-    origins = pairs.select("origin_asn").distinct().agg(F.count("origin_asn").alias("origins"))
-    mitigators = (registry.filter(F.col("type") == "mitigator")
-                  .agg(F.count(F.lit(1)).alias("mitigators")))
-    row = totals.crossJoin(prefixes).crossJoin(origins).crossJoin(mitigators)
+                  F.count_if(F.col("is_mitigated")).alias("_m"))
+             .withColumn("_registry", F.lit(False)))
+    provider_rows = (registry.filter(F.col("type") == "mitigator")
+                     .select(F.lit(None).cast("string").alias("prefix"),
+                             F.lit(None).cast("long").alias("origin_asn"),
+                             F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_m"),
+                             F.lit(True).alias("_registry")))
+    row = pairs.unionByName(provider_rows).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("routes"),
+        F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("mitigated"),
+        F.count_distinct("prefix").alias("prefixes"),
+        F.count_distinct("origin_asn").alias("origins"),
+        F.count_if(F.col("_registry")).alias("mitigators"))
     return row.select(
-        F.coalesce("routes", F.lit(0).cast("long")).alias("routes"),
-        F.coalesce("mitigated", F.lit(0).cast("long")).alias("mitigated"),
-        "prefixes", "origins", "mitigators",
+        "routes", "mitigated", "prefixes", "origins", "mitigators",
         F.coalesce(pct_half_up(F.col("mitigated"), F.col("routes")), F.lit(0.0))
         .alias("pct_mitigated"))
 

@@ -167,3 +167,13 @@ def test_cleaning_stats_counts_add_up(spark, odd_dir):
     total = t.route_feed.count()
     assert sum(r["rows"] for r in rows) == total
     assert all(r["total"] == total for r in rows)
+
+
+def test_join_tagging_matches_constant_tagging(spark, small_dir, monkeypatch):
+    from bgpscope.sources.tables import Tables
+    t = Tables(spark, small_dir)
+    cols = ["id", "as_path", "is_mitigated", "mitigator_asn"]
+    direct = cleaning.clean_routes(t.route_feed, t.asn_registry).select(*cols)
+    monkeypatch.setattr(cleaning, "MAX_BROADCAST_MITIGATORS", 0)
+    joined = cleaning.clean_routes(t.route_feed, t.asn_registry).select(*cols)
+    assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0
