@@ -18,6 +18,8 @@ WS_CLASS = r"\s\x{1c}-\x{1f}\x{85}\p{Z}"
 STRIP_RE = rf"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
 COMMUNITY_SPLIT_RE = rf"[{WS_CLASS}:,()]+"
 ALL_DIGITS_RE = r"^[0-9]+\z"
+# An entry that is already in ``a:b`` form and needs no rewriting.
+PLAIN_COMMUNITY_RE = r"^[0-9]+:[0-9]+\z"
 
 
 def strip_text(col: Column) -> Column:
@@ -32,9 +34,8 @@ def hop_tokens(as_path: Column) -> Column:
 
 
 def hop_values(tokens: Column) -> Column:
-    """Parse hop texts as longs; the whole list is NULL if any hop overflows."""
-    values = F.transform(tokens, lambda t: t.try_cast("long"))
-    return F.when(~F.exists(values, lambda v: v.isNull()), values)
+    """Parse hop texts as longs; a hop that overflows becomes NULL."""
+    return tokens.try_cast("array<bigint>")
 
 
 def collapse_repeats(values: Column) -> Column:
@@ -47,6 +48,14 @@ def collapse_repeats(values: Column) -> Column:
     return F.filter(values, lambda x, i: (i == 0) | (x != F.get(values, i - 1)))
 
 
+def normalized_hops(values: Column) -> Column:
+    """The parsed hops with repeats collapsed; NULL if any hop overflowed.
+
+    ``values`` should be a plain column reference (see ``collapse_repeats``).
+    """
+    return F.when(F.size(F.array_compact(values)) == F.size(values), collapse_repeats(values))
+
+
 def normalize_community(entry: Column) -> Column:
     """One community entry in ``a:b`` form when possible.
 
@@ -58,7 +67,8 @@ def normalize_community(entry: Column) -> Column:
     stripped = strip_text(entry)
     digits = F.filter(F.split(stripped, COMMUNITY_SPLIT_RE),
                       lambda p: p.rlike(ALL_DIGITS_RE))
-    return (F.when(F.size(digits) == 2, F.array_join(digits, ":"))
+    return (F.when(entry.rlike(PLAIN_COMMUNITY_RE), entry)
+            .when(F.size(digits) == 2, F.array_join(digits, ":"))
             .when(stripped != "", stripped))
 
 

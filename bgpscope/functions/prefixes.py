@@ -80,38 +80,52 @@ IPV6_NETWORK_RE = rf"^{IPV6_ADDRESS}(?:/[0-9]+)?\z"
 IPV6_LENGTH_RE = r"^0*(?:[0-9]{1,2}|1[01][0-9]|12[0-8])\z"
 
 
-PREFIX_COLUMNS = ["_pparts", "_paddr", "_pmask", "_poct", "_pmask_int", "_plen", "_pbase"]
-
-
-def with_prefix_analysis(df: DataFrame, prefix_col: str = "prefix") -> DataFrame:
-    """Add the parsed parts of an IPv4 network text as columns.
-
-    ``_plen`` is the prefix length of a well-formed IPv4 network text (NULL if
-    malformed) and ``_pbase`` the first address of its /24 as a 32-bit
-    integer.  The text is split once and every later step reads the stored
-    parts, so no string is split twice for the same row.
+def prefix_stages(prefix_col: str = "prefix") -> list[dict[str, Column]]:
+    """The parsing steps of an IPv4 network text, one projection per step.
+
+    Each step only reads columns made by earlier steps, so the text is split
+    once and every later expression reads the stored parts.  Callers apply
+    the steps in order (and may merge independent steps of other parsers into
+    the same projections).  The columns made:
+
+    ``_pparts``/``_paddr``/``_pmask``  the text split at ``/``
+    ``_poct``       the four address octets (NULL unless a dotted IPv4 address)
+    ``_pmoct``      the four octets of a dotted mask
+    ``_pmask_int``  that mask as a 32-bit integer
+    ``_plen``       prefix length of a well-formed network text, else NULL
+    ``_pbase``      first address of the /24 as an integer (only for /24)
     """
-    df = df.withColumn("_pparts", F.split(F.col(prefix_col), "/"))
-    df = df.withColumn("_paddr", F.get(F.col("_pparts"), 0)).withColumn(
-        "_pmask", F.get(F.col("_pparts"), 1))
-    df = df.withColumn("_poct", F.when(
-        F.col("_paddr").rlike(IPV4_ADDRESS_RE),
-        F.transform(F.split(F.col("_paddr"), r"\."), lambda o: o.try_cast("long"))))
-    df = df.withColumn("_pmask_int", F.when(
-        F.col("_pmask").rlike(IPV4_ADDRESS_RE),
-        F.aggregate(F.split(F.col("_pmask"), r"\."), F.lit(0).cast("long"),
-                    lambda acc, o: acc * 256 + o.try_cast("long"))))
-    mask = F.col("_pmask")
+    parts, addr, mask = F.col("_pparts"), F.col("_paddr"), F.col("_pmask")
+    o, mo = F.col("_poct"), F.col("_pmoct")
     digits_len = F.regexp_extract(mask, SHORT_LENGTH_RE, 1).try_cast("int")
     length = (
-        F.when(F.size("_pparts") == 1, F.lit(32))
-        .when(F.size("_pparts") > 2, F.lit(None))
+        F.when(F.size(parts) == 1, F.lit(32))
+        .when(F.size(parts) > 2, F.lit(None))
         .when(mask.rlike(PREFIX_LENGTH_RE), F.when(digits_len <= 32, digits_len))
         .when(F.col("_pmask_int").isNotNull(), _mask_length(F.col("_pmask_int"))))
-    df = df.withColumn("_plen", F.when(F.col("_poct").isNotNull(), length).cast("int"))
-    o = F.col("_poct")
-    base = F.get(o, 0) * 16777216 + F.get(o, 1) * 65536 + F.get(o, 2) * 256
-    return df.withColumn("_pbase", F.when(F.col("_plen") == 24, base))
+    return [
+        {"_pparts": F.split(F.col(prefix_col), "/")},
+        {"_paddr": F.get(parts, 0), "_pmask": F.get(parts, 1)},
+        {"_poct": F.when(addr.rlike(IPV4_ADDRESS_RE), _octets(addr)),
+         "_pmoct": F.when(mask.rlike(IPV4_ADDRESS_RE), _octets(mask))},
+        {"_pmask_int": F.get(mo, 0) * 16777216 + F.get(mo, 1) * 65536
+                       + F.get(mo, 2) * 256 + F.get(mo, 3)},
+        {"_plen": F.when(o.isNotNull(), length).cast("int")},
+        {"_pbase": F.when(F.col("_plen") == 24,
+                          F.get(o, 0) * 16777216 + F.get(o, 1) * 65536 + F.get(o, 2) * 256)},
+    ]
+
+
+def _octets(dotted: Column) -> Column:
+    """The octets of a text already known to be a dotted IPv4 address, as longs."""
+    return F.split(dotted, r"\.").try_cast("array<bigint>")
+
+
+def with_prefix_analysis(df: DataFrame, prefix_col: str = "prefix") -> DataFrame:
+    """Add the parsed parts of an IPv4 network text as columns (see ``prefix_stages``)."""
+    for stage in prefix_stages(prefix_col):
+        df = df.withColumns(stage)
+    return df
 
 
 def canonical_slash24(octets: Column) -> Column:

@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bgpscope.functions.paths import (collapse_repeats, hop_tokens, hop_values,
+from bgpscope.functions.paths import (hop_tokens, hop_values, normalized_hops,
                                       normalize_communities as _norm_communities)
 from bgpscope.functions.prefixes import (canonical_slash24,
                                          in_reserved_space, is_ipv6_network,
-                                         with_prefix_analysis)
+                                         prefix_stages, with_prefix_analysis)
 from bgpscope.functions.numeric import pct_half_up
 from bgpscope.schemas import ROUTE_COLUMNS
 
@@ -44,15 +44,35 @@ def read_raw_routes(feed: DataFrame) -> DataFrame:
         "raw_data")
 
 
-def with_normalized_path(df: DataFrame, path_col: str = "as_path") -> DataFrame:
-    """Add ``_tokens`` (hop texts) and ``as_path_list`` (normalised hops).
+def path_stages(path_col: str = "as_path") -> list[dict[str, Column]]:
+    """The parsing steps of a raw AS path, one projection per step.
 
-    Each step is its own projection so the parsed hops are computed once
-    and only referenced inside the de-duplication lambda.
+    ``_tokens`` holds the hop texts, ``_hop_values`` the parsed hops and
+    ``as_path_list`` the normalised hop list (NULL if a hop overflows).  The
+    parsed hops are computed once and only referenced inside the
+    de-duplication lambda.
     """
-    df = df.withColumn("_tokens", hop_tokens(F.col(path_col)))
-    df = df.withColumn("_hop_values", hop_values(F.col("_tokens")))
-    return df.withColumn("as_path_list", collapse_repeats(F.col("_hop_values"))).drop("_hop_values")
+    return [
+        {"_tokens": hop_tokens(F.col(path_col))},
+        {"_hop_values": hop_values(F.col("_tokens"))},
+        {"as_path_list": normalized_hops(F.col("_hop_values"))},
+    ]
+
+
+def _apply_stages(df: DataFrame, *parsers: list[dict[str, Column]]) -> DataFrame:
+    """Apply several parsers' steps side by side: step i of each in one projection."""
+    for i in range(max(len(p) for p in parsers)):
+        step: dict[str, Column] = {}
+        for parser in parsers:
+            if i < len(parser):
+                step.update(parser[i])
+        df = df.withColumns(step)
+    return df
+
+
+def with_normalized_path(df: DataFrame, path_col: str = "as_path") -> DataFrame:
+    """Add ``_tokens`` (hop texts) and ``as_path_list`` (normalised hops)."""
+    return _apply_stages(df, path_stages(path_col)).drop("_hop_values")
 
 
 def resolved_origin(origin: Column, hops: Column) -> Column:
@@ -84,10 +104,9 @@ def analyse_routes(feed: DataFrame) -> DataFrame:
     to the input columns.  Each intermediate is its own column, so every
     string is parsed once per row.
     """
-    df = with_prefix_analysis(feed)
-    df = with_normalized_path(df)
-    df = df.withColumn("resolved_origin",
-                       resolved_origin(F.col("origin_asn"), F.col("as_path_list")))
+    origin_stage = [{}, {}, {}, {"resolved_origin": resolved_origin(F.col("origin_asn"),
+                                                                    F.col("as_path_list"))}]
+    df = _apply_stages(feed, prefix_stages(), path_stages(), origin_stage).drop("_hop_values")
     reason = _reject_reason(
         F.col("prefix"), F.col("source"), F.col("_plen"), F.col("_pbase"), F.col("_tokens"),
         F.col("as_path_list"), F.col("resolved_origin"))
@@ -159,8 +178,10 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
     hops instead.
     """
     mitigators = asns_by_role(registry, "mitigator").distinct()
-    if mitigators.count() <= MAX_BROADCAST_MITIGATORS:
-        asns = sorted(r["asn"] for r in mitigators.collect())
+    # One bounded job: at most one row more than the limit reaches the driver.
+    found = mitigators.limit(MAX_BROADCAST_MITIGATORS + 1).collect()
+    if len(found) <= MAX_BROADCAST_MITIGATORS:
+        asns = sorted(r["asn"] for r in found)
         mset = F.lit(asns).cast("array<bigint>") if asns else F.array().cast("array<bigint>")
         first = F.get(F.array_intersect(F.col(path_col), mset), 0)
         return (routes.withColumn("mitigator_asn", first)
