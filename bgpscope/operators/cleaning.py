@@ -102,19 +102,29 @@ def analyse_routes(feed: DataFrame) -> DataFrame:
     Adds the parsed prefix parts (``_plen``, ``_poct``, ``_pbase``, ...),
     ``_tokens``, ``as_path_list``, ``resolved_origin`` and ``reject_reason``
     to the input columns.  Each intermediate is its own column, so every
-    string is parsed once per row.
+    string is parsed once per row.  The origin and the reason come out of
+    ``with_computed``: filters on them (including the not-NULL filters that
+    joins on the origin infer) stay above the parsing.
     """
-    origin_stage = [{}, {}, {}, {"resolved_origin": resolved_origin(F.col("origin_asn"),
-                                                                    F.col("as_path_list"))}]
-    df = _apply_stages(feed, prefix_stages(), path_stages(), origin_stage).drop("_hop_values")
+    df = _apply_stages(feed, prefix_stages(), path_stages()).drop("_hop_values")
+    origin = resolved_origin(F.col("origin_asn"), F.col("as_path_list"))
     reason = _reject_reason(
         F.col("prefix"), F.col("source"), F.col("_plen"), F.col("_pbase"), F.col("_tokens"),
-        F.col("as_path_list"), F.col("resolved_origin"))
-    # The reason is produced by a one-row generator.  A filter on it therefore
-    # stays above the generator instead of being pushed into the scan with
-    # every intermediate column inlined (and re-evaluated) in its condition;
-    # filters on the feed's own columns still reach the Parquet scan.
-    return df.select("*", F.inline(F.array(F.struct(reason.alias("reject_reason")))))
+        F.col("as_path_list"), origin)
+    return with_computed(df, resolved_origin=origin, reject_reason=reason)
+
+
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add derived columns that later filters must not be pushed beneath.
+
+    The columns are produced by a one-row generator.  A filter on them
+    therefore stays above the generator instead of being pushed into the
+    scan with every intermediate (the parsed prefix, the parsed path) inlined
+    and evaluated a second time in its condition; filters on the feed's own
+    columns still reach the Parquet scan.
+    """
+    fields = [col.alias(name) for name, col in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
 def validate_routes(feed: DataFrame) -> DataFrame:
@@ -125,8 +135,9 @@ def validate_routes(feed: DataFrame) -> DataFrame:
 def canonical_prefixes(feed: DataFrame) -> DataFrame:
     """Well-formed IPv4 /24 prefixes with their canonical ``a.b.c.0/24`` form."""
     df = with_prefix_analysis(feed.select("id", "prefix"))
-    return (df.filter(F.col("_plen") == 24)
-            .select("id", "prefix", canonical_slash24(F.col("_poct")).alias("network")))
+    network = F.when(F.col("_plen") == 24, canonical_slash24(F.col("_poct")))
+    return (with_computed(df, network=network).filter(F.col("network").isNotNull())
+            .select("id", "prefix", "network"))
 
 
 def drop_reserved(feed: DataFrame) -> DataFrame:
@@ -172,7 +183,7 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
     """Add ``mitigator_asn`` (first mitigator hop in path order) and ``is_mitigated``.
 
     The mitigator set is checked for size; up to ``MAX_BROADCAST_MITIGATORS``
-    entries it becomes a constant array inside the expression, shipped to
+    entries it becomes a constant set inside the expression, shipped to
     every task with the plan, and routes are tagged where they are with no
     shuffle and no join.  A larger set is matched by an equi-join on exploded
     hops instead.
@@ -182,9 +193,10 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
     found = mitigators.limit(MAX_BROADCAST_MITIGATORS + 1).collect()
     if len(found) <= MAX_BROADCAST_MITIGATORS:
         asns = sorted(r["asn"] for r in found)
-        mset = F.lit(asns).cast("array<bigint>") if asns else F.array().cast("array<bigint>")
-        first = F.get(F.array_intersect(F.col(path_col), mset), 0)
-        return (routes.withColumn("mitigator_asn", first)
+        # ``isin`` over a literal list becomes a hash-set lookup built once
+        # per task, so each hop costs O(1) whatever the size of the set.
+        first = F.get(F.filter(F.col(path_col), lambda hop: hop.isin(*asns)), 0)
+        return (with_computed(routes, mitigator_asn=first)
                 .withColumn("is_mitigated", F.col("mitigator_asn").isNotNull()))
     return _tag_by_join(routes, mitigators, path_col)
 

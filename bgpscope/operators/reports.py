@@ -68,8 +68,15 @@ def path_length_stats(routes: DataFrame) -> DataFrame:
 
 
 def top_communities(routes: DataFrame, k: int = 12) -> DataFrame:
-    """The ``k`` most frequent communities; repeats within a route count."""
-    counts = (routes.select(F.explode("communities").alias("community"))
+    """The ``k`` most frequent communities; repeats within a route count.
+
+    ``explode_outer`` plus a filter on the exploded value is used instead of
+    ``explode``: the latter makes Catalyst infer a non-empty-list filter that
+    is pushed into the scan with the community normalisation inlined, so
+    every list would be normalised twice.
+    """
+    counts = (routes.select(F.explode_outer("communities").alias("community"))
+              .filter(F.col("community").isNotNull())
               .groupBy("community").agg(F.count(F.lit(1)).alias("freq")))
     top = counts.orderBy(F.desc("freq"), F.asc("community")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("freq"), F.asc("community")))

@@ -34,3 +34,24 @@ def test_events_need_one_exchange(spark, small_dir):
     plan = _plan(detection.attack_events(jobs.snapshots(spark, small_dir)))
     # One hash exchange for the snapshot aggregate and one for the event window.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def _feed_scan_filters(plan: str) -> str:
+    scan = [l for l in plan.split("\n") if "FileScan parquet" in l and "route_feed" in l][0]
+    return scan.split("DataFilters: ")[1].split("], ")[0]
+
+
+def test_filters_on_derived_columns_stay_above_the_parsing(spark, small_dir):
+    # Filters on the tag, the resolved origin (inferred by joins) and the
+    # exploded communities must not pull the path or community parsing into
+    # the scan, where it would run a second time.
+    for name in ["top_mitigators", "owner_mitigation", "state_distribution",
+                 "top_communities", "route_listing", "canonical_prefixes"]:
+        filters = _feed_scan_filters(_plan(getattr(jobs, name)(spark, small_dir)))
+        for parsing in ["regexp", "split(", "transform(", "filter("]:
+            assert parsing not in filters, (name, filters)
+
+
+def test_mitigator_set_is_a_hash_lookup(spark, small_dir):
+    plan = _plan(jobs.clean_routes(spark, small_dir))
+    assert "INSET" in plan and "array_intersect" not in plan
