@@ -86,6 +86,10 @@ def cleaning_stats(spark, base):
     return cleaning.cleaning_stats(_t(spark, base).route_feed)
 
 
+def rejects_by_collection(spark, base):
+    return cleaning.rejects_by_collection(_t(spark, base).route_feed)
+
+
 def drop_reserved(spark, base):
     return cleaning.drop_reserved(_t(spark, base).route_feed)
 

@@ -278,3 +278,23 @@ def cleaning_stats(feed: DataFrame) -> DataFrame:
     return counts.select(
         "reason", "rows", total.cast("long").alias("total"),
         F.coalesce(pct_half_up(F.col("rows"), total), F.lit(0.0)).alias("pct"))
+
+
+def rejects_by_collection(feed: DataFrame) -> DataFrame:
+    """Per source and collection: rows per outcome (a reject reason or ``accepted``).
+
+    ``total`` is the collection's row count and ``pct`` the outcome's share of
+    it.  A collector that starts sending malformed rows shows up as a jump in
+    one reason for its newest collections.  Partial aggregation reduces each
+    task to one row per (source, collection, outcome) before the shuffle; the
+    share is a window over the at most nine outcome rows of one collection.
+    """
+    outcomes = analyse_routes(feed).select(
+        "source", "collected_at",
+        F.coalesce(F.col("reject_reason"), F.lit("accepted")).alias("reason"))
+    counts = (outcomes.groupBy("source", "collected_at", "reason")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    total = F.sum("rows").over(Window.partitionBy("source", "collected_at"))
+    return counts.select(
+        "source", "collected_at", "reason", "rows", total.cast("long").alias("total"),
+        F.coalesce(pct_half_up(F.col("rows"), total), F.lit(0.0)).alias("pct"))

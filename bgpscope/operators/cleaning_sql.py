@@ -223,3 +223,15 @@ SELECT reason, count(*) AS rows, any_value(t.total) AS total,
             AS DOUBLE) AS pct
 FROM r, t GROUP BY reason
 """
+
+REJECTS_BY_COLLECTION_SQL = f"""
+WITH r AS (SELECT source, collected_at, coalesce(reject_reason, 'accepted') AS reason
+           FROM ({FEED_ANALYSIS_SQL})),
+c AS (SELECT source, collected_at, reason, count(*) AS rows FROM r
+      GROUP BY source, collected_at, reason)
+SELECT source, collected_at, reason, rows,
+       sum(rows) OVER (PARTITION BY source, collected_at)::BIGINT AS total,
+       CAST(((2 * rows * 1000 + sum(rows) OVER (PARTITION BY source, collected_at))
+             // (2 * sum(rows) OVER (PARTITION BY source, collected_at))) / 10.0 AS DOUBLE) AS pct
+FROM c
+"""

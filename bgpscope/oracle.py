@@ -24,6 +24,7 @@ ORACLE_SQL: dict[str, str] = {
     "tag_mitigation": c.TAG_MITIGATION_SQL,
     "clean_routes": c.CLEAN_ROUTES_SQL,
     "cleaning_stats": c.CLEANING_STATS_SQL,
+    "rejects_by_collection": c.REJECTS_BY_COLLECTION_SQL,
     "mitigation_snapshots": d.MITIGATION_SNAPSHOTS_SQL,
     "attack_events": d.ATTACK_EVENTS_SQL,
     "overview_kpis": r.OVERVIEW_KPIS_SQL,

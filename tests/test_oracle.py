@@ -24,6 +24,7 @@ def test_small_scale(spark, small_dir, small_duck, name):
 
 
 @pytest.mark.parametrize("name", ["validate_routes", "clean_routes", "cleaning_stats",
+                                  "rejects_by_collection",
                                   "mitigation_snapshots", "attack_events", "collection_runs",
                                   "owner_mitigation", "top_communities"])
 def test_odd_rows(spark, odd_dir, odd_duck, name):
