@@ -26,6 +26,7 @@ from bgpscope.functions.paths import (hop_tokens, hop_values, normalized_hops,
 from bgpscope.functions.prefixes import (canonical_slash24,
                                          in_reserved_space, is_ipv6_network,
                                          prefix_stages, with_prefix_analysis)
+from bgpscope.functions.computed import with_computed
 from bgpscope.functions.numeric import pct_half_up
 from bgpscope.schemas import ROUTE_COLUMNS
 
@@ -114,19 +115,6 @@ def analyse_routes(feed: DataFrame) -> DataFrame:
     return with_computed(df, resolved_origin=origin, reject_reason=reason)
 
 
-def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add derived columns that later filters must not be pushed beneath.
-
-    The columns are produced by a one-row generator.  A filter on them
-    therefore stays above the generator instead of being pushed into the
-    scan with every intermediate (the parsed prefix, the parsed path) inlined
-    and evaluated a second time in its condition; filters on the feed's own
-    columns still reach the Parquet scan.
-    """
-    fields = [col.alias(name) for name, col in columns.items()]
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
-
-
 def validate_routes(feed: DataFrame) -> DataFrame:
     """Every feed row with the first reason it must be rejected, or NULL."""
     return analyse_routes(feed).select("id", "collected_at", "prefix", "reject_reason")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bgpscope.functions.json import (array_field, counts, field_type, is_empty_object,
                                      number_field, parse_body, resource_asn, string_field)
+from bgpscope.functions.computed import with_computed
 from bgpscope.functions.paths import strip_text
 
 
@@ -22,8 +23,13 @@ def _owners(registry: DataFrame) -> DataFrame:
 
 
 def _counted(responses: DataFrame) -> DataFrame:
-    """Counted responses with their parsed body as column ``_v``."""
-    df = responses.withColumn("_v", parse_body(F.col("body")))
+    """Counted responses with their parsed body as column ``_v``.
+
+    The status test reaches the scan; the body is parsed once, behind
+    ``with_computed``, and the test on the parsed value stays above it.
+    """
+    df = with_computed(responses.filter(F.col("http_status") == 200),
+                       _v=parse_body(F.col("body")))
     return df.filter(counts(F.col("http_status"), F.col("_v")))
 
 
