@@ -190,17 +190,21 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
 
 
 def _tag_by_join(routes: DataFrame, mitigators: DataFrame, path_col: str) -> DataFrame:
-    """Tagging for very large mitigator sets: explode hops and join.
-
-    Routes carry no natural key, so each gets a row id; the numbered routes are
-    checkpointed first so both sides of the join see the same ids.
+    """Tagging for very large mitigator sets: tag distinct paths, then join.
+
+    The tag depends only on the path, so each distinct path is tagged once:
+    its hops are exploded with their positions and joined to the mitigator
+    set, and the matching hop with the smallest position wins.  Routes take
+    their tag by an equi-join on the path.  No row ids are needed, and a path
+    carried by a third of the routes is a single key on the small side, whose
+    route-side partition adaptive execution splits as a skewed join.
     """
-    numbered = routes.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
-    hops = numbered.select("_rid", F.posexplode(path_col).alias("_pos", "_hop"))
-    hits = (hops.join(mitigators.withColumnRenamed("asn", "_hop"), "_hop")
-            .groupBy("_rid").agg(F.min_by("_hop", "_pos").alias("mitigator_asn")))
-    return (numbered.join(hits, "_rid", "left").drop("_rid")
-            .withColumn("is_mitigated", F.col("mitigator_asn").isNotNull()))
+    paths = routes.select(F.col(path_col).alias("_path")).distinct()
+    hops = paths.select("_path", F.posexplode("_path").alias("_pos", "_hop"))
+    hits = (hops.join(mitigators.select(F.col("asn").alias("_hop")), "_hop")
+            .groupBy("_path").agg(F.min_by("_hop", "_pos").alias("mitigator_asn")))
+    tagged = routes.join(hits, F.col(path_col) == F.col("_path"), "left").drop("_path")
+    return tagged.withColumn("is_mitigated", F.col("mitigator_asn").isNotNull())
 
 
 def tag_feed(feed: DataFrame, registry: DataFrame) -> DataFrame:
