@@ -41,6 +41,8 @@ REASON_CASES = [
     ({"as_path": "{1234,5678}"}, "empty_path"),
     ({"as_path": "AS64500 AS15169"}, "empty_path"),
     ({"as_path": "64500 99999999999999999999"}, "bad_path"),
+    ({"as_path": "64500 9223372036854775808"}, "bad_path"),
+    ({"as_path": "64500 9223372036854775807", "origin_asn": None}, "bad_origin"),
     ({"origin_asn": 4294967296}, "bad_origin"),
     ({"origin_asn": -1}, "bad_origin"),
     ({"origin_asn": 4294967295}, None),
@@ -65,6 +67,7 @@ PATH_CASES = [
     ("1{9}2", [12]),
     ("-5 007 7", [5, 7]),
     ("  64586\t4200001001 ", [64586, 4200001001]),
+    ("000000000000000000000064500 64500", [64500]),
     ("", []),
     (None, []),
 ]
