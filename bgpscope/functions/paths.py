@@ -16,8 +16,11 @@ HOP_RE = r"(?<![\p{L}\p{N}_])[0-9]+(?![\p{L}\p{N}_])"
 # information separators, NEL and every Unicode space separator.
 WS_CLASS = r"\s\x{1c}-\x{1f}\x{85}\p{Z}"
 STRIP_RE = rf"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
-COMMUNITY_SPLIT_RE = rf"[{WS_CLASS}:,()]+"
-ALL_DIGITS_RE = r"^[0-9]+\z"
+# Community entries are split into pieces on runs of white space, colons,
+# commas and parentheses; a piece made only of ASCII digits is one whole
+# match of DIGIT_PIECE_RE (a digit run with a separator or an end on each side).
+COMMUNITY_SEPARATORS = rf"{WS_CLASS}:,()"
+DIGIT_PIECE_RE = rf"(?<![^{COMMUNITY_SEPARATORS}])[0-9]+(?![^{COMMUNITY_SEPARATORS}])"
 # An entry that is already in ``a:b`` form and needs no rewriting.
 PLAIN_COMMUNITY_RE = r"^[0-9]+:[0-9]+\z"
 
@@ -65,8 +68,7 @@ def normalize_community(entry: Column) -> Column:
     stays as it is and a blank one becomes NULL (to be dropped).
     """
     stripped = strip_text(entry)
-    digits = F.filter(F.split(stripped, COMMUNITY_SPLIT_RE),
-                      lambda p: p.rlike(ALL_DIGITS_RE))
+    digits = F.regexp_extract_all(entry, F.lit(DIGIT_PIECE_RE), 0)
     return (F.when(entry.rlike(PLAIN_COMMUNITY_RE), entry)
             .when(F.size(digits) == 2, F.array_join(digits, ":"))
             .when(stripped != "", stripped))
