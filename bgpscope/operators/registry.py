@@ -7,7 +7,7 @@ job writes to a new location before it replaces the old one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bgpscope.functions.paths import strip_text
@@ -39,12 +39,21 @@ def normalized_edits(edits: DataFrame) -> DataFrame:
     return df.withColumn("is_valid", valid)
 
 
+EDIT_FIELDS = ["edit_id", "edited_at", "name", "type", "country", "city", "state"]
+
+
 def winning_edits(edits: DataFrame) -> DataFrame:
-    """Per ASN, the valid edit with the highest ``edit_id``."""
+    """Per ASN, the valid edit with the highest ``edit_id``.
+
+    One aggregate: the maximum of a struct led by ``edit_id`` (the later
+    fields only break ties between copies of one edit id, deterministically).
+    Each task reduces its edits per ASN before the shuffle, so an ASN with a
+    great many edits is never sorted as one group.
+    """
     valid = normalized_edits(edits).filter("is_valid")
-    w = Window.partitionBy("asn").orderBy(F.desc("edit_id"))
-    return (valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .drop("_rn", "is_valid"))
+    latest = valid.groupBy("asn").agg(F.max(F.struct(*EDIT_FIELDS)).alias("_edit"))
+    return latest.select(F.col("_edit.edit_id").alias("edit_id"), "asn",
+                         *[F.col(f"_edit.{f}").alias(f) for f in EDIT_FIELDS[1:]])
 
 
 def upsert_registry(registry: DataFrame, edits: DataFrame) -> DataFrame:

@@ -33,6 +33,19 @@ def test_upsert_registry_normalizes_and_last_valid_wins(spark):
     assert out[300]["type"] == "mitigator"
 
 
+def test_winning_edit_is_the_latest_and_ties_are_broken_the_same_way(spark):
+    t1 = T0 + dt.timedelta(days=1)
+    rows = [(1, 500, "First", "owner", None, None, None, t1),
+            (9, 500, "Copy B", "owner", None, None, None, t1),
+            (9, 500, "Copy A", "owner", None, None, None, t1),
+            (9, 500, "Invalid", "peer", None, None, None, t1),
+            (2, 500, "Older", "owner", None, None, None, t1)]
+    for order in (rows, list(reversed(rows))):
+        edits = spark.createDataFrame(order, EDIT_SCHEMA).repartition(3)
+        won = reg.winning_edits(edits).collect()
+        assert [(r["asn"], r["edit_id"], r["name"]) for r in won] == [(500, 9, "Copy B")]
+
+
 def test_register_only_absent_asns(spark):
     base = spark.createDataFrame([(100, "Owner", "owner", "BR", None, None, T0)], ASN_REGISTRY)
     found = spark.createDataFrame([(100, "X", "BR"), (13335, "Cloud", "US")],
