@@ -98,7 +98,7 @@ def ingest_feed_routes(spark: SparkSession, base: str, target: Store | None = No
 def _raw_with_ids(raw: DataFrame) -> DataFrame:
     """Give synthesised raw routes a stable id: a hash of their origin and position."""
     rid = F.xxhash64("source", "collected_at", "prefix", "origin_asn", "as_path", "_pos")
-    return raw.withColumn("id", rid).drop("_pos")
+    return raw.withColumn("id", rid).drop("_pos", "_matched")
 
 
 def _finish(spark: SparkSession, target: Store, source: str, routes: DataFrame,

@@ -62,13 +62,12 @@ def classify_dump_lines(table_dump: DataFrame, registry: DataFrame) -> DataFrame
     test is a left join against the owner set, so each dump is scanned once
     for all owners.
     """
-    v = parse_body(F.col("line"))
-    df = table_dump.select(
-        "collected_at", "line_no", "line", v.alias("_v"))
-    df = df.select(
-        "collected_at", "line_no", "line", "_v",
-        number_field(F.col("_v"), "$.ASN").alias("_asn"),
-        string_field(F.col("_v"), "$.CIDR").alias("_cidr"))
+    # Each line is parsed once; filters on the outcome (which test the parsed
+    # fields) stay above the parse instead of repeating it in the scan.
+    df = with_computed(table_dump.select("collected_at", "line_no", "line"),
+                       _v=parse_body(F.col("line")))
+    df = with_computed(df, _asn=number_field(F.col("_v"), "$.ASN"),
+                       _cidr=string_field(F.col("_v"), "$.CIDR"))
     owners = _owners(registry).select(F.col("_owner").cast("decimal(38,10)").alias("_owner"))
     df = df.join(owners, F.col("_asn") == F.col("_owner"), "left")
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
@@ -134,7 +133,8 @@ def _status_routes(matched: DataFrame, source: str) -> DataFrame:
     return df.select(
         "prefix", "origin_asn", path.alias("as_path"), F.lit(source).alias("source"),
         "collected_at", F.array().cast("array<string>").alias("communities"),
-        raw.alias("raw_data"), F.coalesce(F.col("_pos"), F.lit(0)).alias("_pos"))
+        raw.alias("raw_data"), F.coalesce(F.col("_pos"), F.lit(0)).alias("_pos"),
+        F.col("_v").isNotNull().alias("_matched"))
 
 
 def _status_table(prefix_status: DataFrame) -> DataFrame:
@@ -157,7 +157,11 @@ def routes_from_status(announced: DataFrame, prefix_status: DataFrame) -> DataFr
     A prefix without a counted, non-empty status response gives no route.
     """
     matched = _match_status(announced, prefix_status, "inner")
-    return _status_routes(matched, "ripe").drop("_pos")
+    return _status_routes(matched, "ripe").drop("_pos", "_matched")
+
+
+# Payload of an origin-only fallback route: no status response was used.
+FALLBACK_RAW_DATA = '{"bgptools":true,"response":null}'
 
 
 def routes_with_fallback(dump_prefixes: DataFrame, prefix_status: DataFrame) -> DataFrame:
@@ -166,18 +170,18 @@ def routes_with_fallback(dump_prefixes: DataFrame, prefix_status: DataFrame) ->
     Matched prefixes give routes as :func:`routes_from_status` does
     (``is_fallback`` false); an unmatched prefix gives one route whose path is
     the origin alone (``is_fallback`` true).
+
+    One left join feeds both kinds, so the dump is read and parsed once: an
+    unmatched prefix meets an empty announcer list, which already yields a
+    single origin-only route, and only its payload and flag differ.
     """
     joined = _match_status(dump_prefixes, prefix_status, "left")
-    matched = joined.filter(F.col("_v").isNotNull())
-    unmatched = joined.filter(F.col("_v").isNull())
-    found = _status_routes(matched, "bgpview").drop("_pos").withColumn("is_fallback", F.lit(False))
-    fallback = unmatched.select(
-        "prefix", "origin_asn", F.col("origin_asn").cast("string").alias("as_path"),
-        F.lit("bgpview").alias("source"), "collected_at",
-        F.array().cast("array<string>").alias("communities"),
-        F.lit('{"bgptools":true,"response":null}').alias("raw_data"),
-        F.lit(True).alias("is_fallback"))
-    return found.unionByName(fallback)
+    routes = _status_routes(joined, "bgpview")
+    unmatched = ~F.col("_matched")
+    return routes.select(
+        "prefix", "origin_asn", "as_path", "source", "collected_at", "communities",
+        F.when(unmatched, F.lit(FALLBACK_RAW_DATA)).otherwise(F.col("raw_data")).alias("raw_data"),
+        unmatched.alias("is_fallback"))
 
 
 # Neighbour lists ------------------------------------------------------------
