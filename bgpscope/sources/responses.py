@@ -106,6 +106,12 @@ def _announcer_text(elem: Column, origin_text: Column) -> Column:
     return F.coalesce(as_number, as_text, origin_text)
 
 
+def _announcers(parsed: Column) -> Column:
+    """The announcer list of a parsed status response (empty when absent)."""
+    return F.coalesce(array_field(parsed, "$.data.announcing_asns"),
+                      F.array().cast("array<variant>"))
+
+
 def _status_routes(matched: DataFrame, source: str) -> DataFrame:
     """Explode matched status responses into raw routes (one per announcer).
 
@@ -113,8 +119,7 @@ def _status_routes(matched: DataFrame, source: str) -> DataFrame:
     parsed body ``_v``.  An absent or empty announcer list gives one
     origin-only route.
     """
-    anns = F.coalesce(array_field(F.col("_v"), "$.data.announcing_asns"),
-                      F.array().cast("array<variant>"))
+    anns = _announcers(F.col("_v"))
     df = matched.select("prefix", "origin_asn", "collected_at", "_v", "body",
                         F.posexplode_outer(anns).alias("_pos", "_e"))
     origin_text = F.col("origin_asn").cast("string")
@@ -284,13 +289,15 @@ def response_health(kinds: dict[str, DataFrame]) -> DataFrame:
 
 
 def collection_coverage(announced: DataFrame, prefix_status: DataFrame) -> DataFrame:
-    """Per collection: prefixes listed, with a usable status answer, routes built."""
+    """Per collection: prefixes listed, with a usable status answer, routes built.
+
+    One aggregate over the left join.  An answered prefix builds one route per
+    announcer, or one origin-only route when its list is empty, so the route
+    count is summed from the list sizes without exploding the responses.
+    """
     matched = _match_status(announced, prefix_status, "left")
-    per_prefix = matched.withColumn("_answered", F.col("_v").isNotNull())
-    listed = per_prefix.groupBy("collected_at").agg(
-        F.count(F.lit(1)).alias("listed"), F.count_if("_answered").alias("answered"))
-    routes = (_status_routes(per_prefix.filter("_answered"), "ripe")
-              .groupBy("collected_at").agg(F.count(F.lit(1)).alias("routes")))
-    return (listed.join(routes, "collected_at", "left")
-            .select("collected_at", "listed", "answered",
-                    F.coalesce("routes", F.lit(0).cast("long")).alias("routes")))
+    answered = F.col("_v").isNotNull()
+    routes = F.when(answered, F.greatest(F.size(_announcers(F.col("_v"))), F.lit(1)))
+    return matched.groupBy("collected_at").agg(
+        F.count(F.lit(1)).alias("listed"), F.count_if(answered).alias("answered"),
+        F.coalesce(F.sum(routes), F.lit(0)).cast("long").alias("routes"))
