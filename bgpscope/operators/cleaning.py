@@ -2,7 +2,8 @@
 
 Everything here is a narrow transformation: no operator shuffles the route
 feed.  The only side input is the set of mitigator ASNs, a small dimension
-that is broadcast as a one-row array after its size has been checked.
+whose size is checked before it is shipped inside the plan as a constant set
+(a set too large for that is joined instead).
 
 Reject reasons, first applicable wins:
 
@@ -173,8 +174,8 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
     The mitigator set is checked for size; up to ``MAX_BROADCAST_MITIGATORS``
     entries it becomes a constant set inside the expression, shipped to
     every task with the plan, and routes are tagged where they are with no
-    shuffle and no join.  A larger set is matched by an equi-join on exploded
-    hops instead.
+    shuffle and no join.  A larger set is matched by a join on the hops of
+    the distinct paths instead (see ``_tag_by_join``).
     """
     mitigators = asns_by_role(registry, "mitigator").distinct()
     # One bounded job: at most one row more than the limit reaches the driver.

@@ -183,3 +183,12 @@ def test_join_tagging_matches_constant_tagging(spark, small_dir, odd_dir, monkey
     assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0
     feed_tags = cleaning.tag_feed(t.route_feed, t.asn_registry)
     assert feed_tags.count() == t.route_feed.count()
+
+
+def test_tagging_with_no_registered_mitigators(spark):
+    df = feed(spark, [{"as_path": "64500 13335"}, {"as_path": "1 2"}])
+    with_none = cleaning.clean_routes(df, registry(spark, mitigators=()))
+    assert [r["is_mitigated"] for r in with_none.collect()] == [False, False]
+    with_two = cleaning.clean_routes(df, registry(spark))
+    assert sorted((r["as_path"], r["mitigator_asn"]) for r in with_two.collect()) == [
+        ("1 2", None), ("64500 13335", 13335)]
