@@ -55,3 +55,9 @@ def test_filters_on_derived_columns_stay_above_the_parsing(spark, small_dir):
 def test_mitigator_set_is_a_hash_lookup(spark, small_dir):
     plan = _plan(jobs.clean_routes(spark, small_dir))
     assert "INSET" in plan and "array_intersect" not in plan
+
+
+def test_fallback_routes_read_the_dump_once(spark, small_dir):
+    plan = _plan(jobs.routes_with_fallback(spark, small_dir))
+    scans = [l for l in plan.split("\n") if "FileScan parquet" in l and "table_dump" in l]
+    assert len(scans) == 1
