@@ -34,6 +34,8 @@ from bgpscope.llm.components import connected_components
 #: Groups with fewer shingles make long lists; a set uses them only when it has many of them.
 GROUP_SHINGLES = 2
 HEAD_PARTS = 64
+#: A set's sketch: these columns of 64 bits tell for 512 classes of shingles whether it has an odd number.
+SKETCH = [f"odd_{i}" for i in range(8)]
 
 
 class Signatures:
@@ -109,6 +111,18 @@ class Signatures:
         return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each class, as signed 64-bit numbers."""
+    odd = np.bincount((shingles & np.uint64(64 * len(SKETCH) - 1)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(left: str, right: str, part: int, whole: int) -> F.Column:
+    """Whether two sets can be similar: they differ in at least as many shingles as their sketches in bits."""
+    bits = sum((F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in SKETCH), F.lit(0))
+    return bits * (part + whole) <= (F.col(f"{left}.n") + F.col(f"{right}.n")) * (whole - part)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are as similar as asked."""
     @F.pandas_udf("long")
@@ -140,9 +154,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
             rows.append((len(s), *sums, signatures.keys(s).view(np.int64)))
         return pd.DataFrame(rows, columns=["n", "sum_a", "sum_b", "keys"])
 
-    @F.pandas_udf("binary")
-    def shingle_bytes(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: hashing.shingle_set(t, shingle_words).tobytes())
+    @F.pandas_udf(f"shingles binary, n long, {', '.join(f'{c} long' for c in SKETCH)}")
+    def whole_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [hashing.shingle_set(text, shingle_words) for text in texts]
+        return pd.DataFrame([(s.tobytes(), len(s), *sketch(s)) for s in sets], columns=["shingles", "n", *SKETCH])
 
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     profiles = texts.select("id", profile("text").alias("p")).select("id", "p.*").checkpoint()
@@ -154,7 +169,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
     shared = entries.groupBy("key").count().where("count > 1").select("key")
     members = entries.join(shared, "key").checkpoint()
     sets = (texts.join(members.select("id").distinct(), "id", "left_semi")
-            .select("id", shingle_bytes("text").alias("shingles")).dropDuplicates(["id"]).checkpoint())
+            .select("id", whole_set("text").alias("s")).select("id", "s.*").dropDuplicates(["id"]).checkpoint())
+    sketches = sets.drop("shingles")
 
     # Compare each member with the head of its part of the list, and those heads with the first.
     dealt = members.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(HEAD_PARTS)))
@@ -163,6 +179,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
     pairs = (dealt.join(heads, ["key", "part"]).select(F.col("head").alias("a"), F.col("id").alias("b"))
              .unionByName(heads.join(tops, "key").select(F.col("top").alias("a"), F.col("head").alias("b")))
              .where("a < b").distinct())
+    pairs = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
+             .where(_may_link("x", "y", part, whole)).select("a", "b"))
     links = _verified(pairs, sets, part, whole).checkpoint()
     found = connected_components(links)
 
@@ -171,10 +189,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
               .select("key", "id", F.coalesce("component", "id").alias("component")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
-    apart = placed.join(mixed, "key").checkpoint()
-    others = apart.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (apart.withColumnRenamed("id", "a").join(others, "key").where("component < other")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    apart = placed.join(mixed, "key").join(sketches, "id").checkpoint()
+    rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
+                                  & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", part, whole))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     found = connected_components(links.unionByName(_verified(rest, sets, part, whole)))
 
     firsts = classes.select(*same, "first")
