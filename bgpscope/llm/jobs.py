@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bgpscope.llm import decontaminate, exact, packing, quality, similarity
+from bgpscope.llm import (decontaminate, exact, language, language_model, packing, privacy, quality,
+                          similarity)
 
 #: Documents whose id falls into this fifth are kept out of learning, to measure on.
 HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -49,3 +50,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality(documents, table(spark, tables_dir, "labels").where(~HELD_OUT))
     return quality.score_quality(documents, model).select(
         "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def score_by_language_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled good than the whole corpus."""
+    good = table(spark, tables_dir, "labels").where("quality = 1")
+    return language_model.cross_entropy_difference(table(spark, tables_dir, "documents"), good)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page."""
+    return language.identify_languages(table(spark, tables_dir, "pages"), table(spark, tables_dir, "documents"))
+
+
+def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data; ``SURROGATE_KEY`` holds the secret key."""
+    return privacy.replace_private_data(table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_KEY", "example key"))

@@ -33,7 +33,8 @@ from bgpscope.llm.components import connected_components
 
 #: Groups with fewer shingles make long lists; a set uses them only when it has many of them.
 GROUP_SHINGLES = 2
-HEAD_PARTS = 64
+HEAD_PARTS = 8
+HEAD_ORDERS = 4
 #: A set's sketch: these columns of 64 bits tell for 512 classes of shingles whether it has an odd number.
 SKETCH = [f"odd_{i}" for i in range(8)]
 
@@ -173,12 +174,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
     sketches = sets.drop("shingles")
 
     # Compare each member with the head of its part of the list, and those heads with the first.
-    dealt = members.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(HEAD_PARTS)))
-    heads = dealt.groupBy("key", "part").agg(F.min("id").alias("head"))
+    # Lists rank their members in a few different ways, so that one odd head doesn't part a group.
+    dealt = members.select("key", F.struct(F.xxhash64(F.pmod("key", F.lit(HEAD_ORDERS)), "id").alias("rank"), "id").alias("m"),
+                           F.pmod(F.xxhash64("id"), F.lit(HEAD_PARTS)).alias("part"))
+    heads = dealt.groupBy("key", "part").agg(F.min("m").alias("head"))
     tops = heads.groupBy("key").agg(F.min("head").alias("top"))
-    pairs = (dealt.join(heads, ["key", "part"]).select(F.col("head").alias("a"), F.col("id").alias("b"))
-             .unionByName(heads.join(tops, "key").select(F.col("top").alias("a"), F.col("head").alias("b")))
-             .where("a < b").distinct())
+    pairs = (dealt.join(heads, ["key", "part"]).select(F.col("head.id").alias("a"), F.col("m.id").alias("b"))
+             .unionByName(heads.join(tops, "key").select(F.col("top.id").alias("a"), F.col("head.id").alias("b")))
+             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
              .where(_may_link("x", "y", part, whole)).select("a", "b"))
     links = _verified(pairs, sets, part, whole).checkpoint()
