@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents the text model learns from, chosen by a hash of their ids.
+from bgpscope.llm.sampling import about
+
+#: Number of labelled documents, on average, that the text model learns from.
 MAX_LABELLED = 4000
 CELLS = 1 << 16
 #: However long a text is, it weighs less than this many independent trigrams.
@@ -35,8 +37,7 @@ def trigram_cells(text: str) -> np.ndarray:
 
 def fit_text_model(documents: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[str], np.ndarray]:
     """Languages, and the log probability of each trigram cell in each of them."""
-    rows = (documents.where("lang is not null and text <> '' and doc_id is not null").select("doc_id", "lang", "text")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).collect())
+    rows = about(documents.where("lang is not null and doc_id is not null"), max_labelled).where("text <> ''").select("lang", "text").collect()
     languages = sorted({r["lang"] for r in rows}) or ["und"]
     counts = np.full((len(languages), CELLS), 0.1)
     for r in rows:

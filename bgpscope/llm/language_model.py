@@ -97,7 +97,8 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame) -> Dat
     """
     marked = target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True))
     texts = documents.select("doc_id", "text")
-    counts = corpus_counts(texts.join(marked, "doc_id", "left"), "is_target")
+    # The target may be as long as the corpus, so neither side is ever broadcast.
+    counts = corpus_counts(texts.join(marked.hint("shuffle_merge"), "doc_id", "left"), "is_target")
     totals = counts[:, :WORD_IDS].sum(axis=1).tolist()
     shared = documents.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
 

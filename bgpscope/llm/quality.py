@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bgpscope.llm.sampling import about
+
 #: Labelled documents that are learnt from, half for dictionaries and half for the curve.
 MAX_LABELLED = 4000
 DICTIONARY_BYTES = 112_640
@@ -70,15 +72,14 @@ def logistic_weights(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Learn from at most ``max_labelled`` labelled documents, chosen by a hash of their ids.
+    """Learn from some ``max_labelled`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; rows
     without either and documents without text teach nothing.
     """
-    chosen = (labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    chosen = about(labels.where("quality in (0, 1) and doc_id is not null"), max_labelled).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text <> ''")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").collect())
+            .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").collect())
     half = len(rows) // 2
     contents = [b"".join(r["text"].encode()[:SAMPLE_BYTES] for r in rows[:half] if r["quality"] == q)[:DICTIONARY_BYTES]
                 for q in (1, 0)]
