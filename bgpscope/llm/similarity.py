@@ -33,7 +33,7 @@ from bgpscope.llm.components import connected_components
 
 #: Groups with fewer shingles make long lists; a set uses them only when it has many of them.
 GROUP_SHINGLES = 2
-HEAD_PARTS = 8
+HEAD_PARTS = 64
 HEAD_ORDERS = 4
 #: A set's sketch: these columns of 64 bits tell for 512 classes of shingles whether it has an odd number.
 SKETCH = [f"odd_{i}" for i in range(8)]
@@ -169,7 +169,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
     entries = classes.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
     shared = entries.groupBy("key").count().where("count > 1").select("key")
     members = entries.join(shared, "key").checkpoint()
-    sets = (texts.join(members.select("id").distinct(), "id", "left_semi")
+    # Dealt out by id once, so that later joins only move the pairs.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = (texts.repartition(tasks, "id").join(members.select("id").distinct(), "id", "left_semi")
             .select("id", whole_set("text").alias("s")).select("id", "s.*").dropDuplicates(["id"]).checkpoint())
     sketches = sets.drop("shingles")
 
