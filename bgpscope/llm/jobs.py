@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bgpscope.llm import (decontaminate, exact, language, language_model, packing, privacy, quality,
+from bgpscope.llm import (decontaminate, exact, language, language_model, packing, passages, privacy, quality,
                           similarity)
 
 #: Documents whose id falls into this fifth are kept out of learning, to measure on.
@@ -66,3 +66,9 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with surrogates for personal data; ``SURROGATE_KEY`` holds the secret key."""
     return privacy.replace_private_data(table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_KEY", "example key"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    cut = passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import combinations
-from math import comb, exp, factorial
+from math import comb, exp, factorial, lgamma, log
 
 import numpy as np
 import pandas as pd
@@ -72,7 +72,10 @@ class Signatures:
         for spare in range(differ + 12):
             mean = low / (differ + 1 + spare)
             weak = (differ + 1 + spare) * sum(exp(-mean) * mean**i / factorial(i) for i in range(GROUP_SHINGLES))
-            over = 1.0 - sum(exp(-weak) * weak**i / factorial(i) for i in range(min(spare, 150) + 1))
+            if weak > 100:  # nearly normal
+                over = float(spare < weak + 4 * weak**0.5)
+            else:
+                over = 1.0 - sum(exp(-weak + i * log(weak) - lgamma(i + 1)) for i in range(spare + 1)) if weak > 0 else 0.0
             if best is None or over < best[0]:
                 best = (over, differ + 1 + spare, spare)
             if over < 1e-3:
