@@ -14,12 +14,15 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int,
                   factor: int = 1) -> Column:
     """``factor * numerator / denominator`` rounded half up to ``scale`` places.
 
-    Returns a decimal with 18 fractional digits of intermediate precision
-    before rounding; NULL when the denominator is 0 or NULL.
+    Works on whole numbers, so the value is rounded exactly once, away from
+    zero.  Returns a decimal; NULL when the denominator is 0 or NULL.
     """
-    num = (numerator.cast("decimal(20,0)") * F.lit(factor).cast("decimal(20,0)"))
-    quotient = F.try_divide(num, F.nullif(denominator, F.lit(0)).cast("decimal(20,0)"))
-    return F.round(quotient, scale)
+    top = F.abs(numerator.cast("decimal(18,0)")) * F.lit(2 * factor * 10**scale).cast("decimal(10,0)")
+    bottom = F.nullif(denominator, F.lit(0)).cast("decimal(18,0)")
+    twice = top + bottom
+    units = (twice - twice % (bottom * 2)) / (bottom * 2)
+    signed = F.when(numerator < 0, -units).otherwise(units).cast("decimal(30,0)")
+    return (signed * F.lit(1).cast("decimal(1,0)") / F.lit(10**scale).cast("decimal(6,0)")).cast(f"decimal(30,{scale})")
 
 
 def pct_half_up(numerator: Column, denominator: Column, scale: int = 1) -> Column:

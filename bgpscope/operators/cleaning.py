@@ -34,8 +34,6 @@ from bgpscope.schemas import ROUTE_COLUMNS
 MAX_ASN = 4294967295
 REJECT_REASONS = ["bad_shape", "bad_cidr", "ipv6", "not_24", "reserved",
                   "empty_path", "bad_path", "bad_origin"]
-# Largest mitigator set that is shipped to every task as a constant array.
-MAX_BROADCAST_MITIGATORS = 10_000
 
 def read_raw_routes(feed: DataFrame) -> DataFrame:
     """Typed raw routes with defaults: empty path text, empty community list."""
@@ -171,41 +169,16 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
                    path_col: str = "as_path_list") -> DataFrame:
     """Add ``mitigator_asn`` (first mitigator hop in path order) and ``is_mitigated``.
 
-    The mitigator set is checked for size; up to ``MAX_BROADCAST_MITIGATORS``
-    entries it becomes a constant set inside the expression, shipped to
-    every task with the plan, and routes are tagged where they are with no
-    shuffle and no join.  A larger set is matched by a join on the hops of
-    the distinct paths instead (see ``_tag_by_join``).
+    The provider set is part of the registry, which holds at most one row per
+    allocated ASN (about a megabyte in all), so it travels to every task as a
+    constant set; routes are tagged where they are, in batch and in streams.
     """
-    mitigators = asns_by_role(registry, "mitigator").distinct()
-    # One bounded job: at most one row more than the limit reaches the driver.
-    found = mitigators.limit(MAX_BROADCAST_MITIGATORS + 1).collect()
-    if len(found) <= MAX_BROADCAST_MITIGATORS:
-        asns = sorted(r["asn"] for r in found)
-        # ``isin`` over a literal list becomes a hash-set lookup built once
-        # per task, so each hop costs O(1) whatever the size of the set.
-        first = F.get(F.filter(F.col(path_col), lambda hop: hop.isin(*asns)), 0)
-        return (with_computed(routes, mitigator_asn=first)
-                .withColumn("is_mitigated", F.col("mitigator_asn").isNotNull()))
-    return _tag_by_join(routes, mitigators, path_col)
-
-
-def _tag_by_join(routes: DataFrame, mitigators: DataFrame, path_col: str) -> DataFrame:
-    """Tagging for very large mitigator sets: tag distinct paths, then join.
-
-    The tag depends only on the path, so each distinct path is tagged once:
-    its hops are exploded with their positions and joined to the mitigator
-    set, and the matching hop with the smallest position wins.  Routes take
-    their tag by an equi-join on the path.  No row ids are needed, and a path
-    carried by a third of the routes is a single key on the small side, whose
-    route-side partition adaptive execution splits as a skewed join.
-    """
-    paths = routes.select(F.col(path_col).alias("_path")).distinct()
-    hops = paths.select("_path", F.posexplode("_path").alias("_pos", "_hop"))
-    hits = (hops.join(mitigators.select(F.col("asn").alias("_hop")), "_hop")
-            .groupBy("_path").agg(F.min_by("_hop", "_pos").alias("mitigator_asn")))
-    tagged = routes.join(hits, F.col(path_col) == F.col("_path"), "left").drop("_path")
-    return tagged.withColumn("is_mitigated", F.col("mitigator_asn").isNotNull())
+    asns = sorted(r["asn"] for r in asns_by_role(registry, "mitigator").distinct().collect())
+    # ``isin`` over a literal list becomes a hash-set lookup built once
+    # per task, so each hop costs O(1) whatever the size of the set.
+    first = F.get(F.filter(F.col(path_col), lambda hop: hop.isin(*asns)), 0)
+    return (with_computed(routes, mitigator_asn=first)
+            .withColumn("is_mitigated", F.col("mitigator_asn").isNotNull()))
 
 
 def tag_feed(feed: DataFrame, registry: DataFrame) -> DataFrame:

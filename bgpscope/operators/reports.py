@@ -347,25 +347,16 @@ def recent_runs(runs: DataFrame, as_of) -> DataFrame:
             .orderBy(F.desc("started_at"), F.asc("id")))
 
 
-# Largest run log that is broadcast to the feed scan (one row per run).
-MAX_BROADCAST_RUNS = 1_000_000
-
-
 def late_arrivals(log: DataFrame, feed: DataFrame) -> DataFrame:
     """Per run: feed rows, rows received after the run finished, largest delay.
 
-    Each feed row must meet its run's finish time, and one collection may hold
-    a large share of the feed, so a shuffle join on the collection key would
-    be skewed.  The run log (one row per run) is counted and, below
-    ``MAX_BROADCAST_RUNS``, broadcast so feed rows never move; above it the
-    join is left to the planner, whose adaptive skew handling splits hot keys.
-    The joined rows are then reduced per run with partial aggregation.
+    The join is left to the planner: a short run log is broadcast, and hot
+    collections of a long one are split by adaptive execution.  The joined
+    rows are reduced per run with partial aggregation.
     """
     runs = log.select("id", "source", "collected_at", "finished_at")
     rows = feed.select("source", "collected_at", "received_at")
     side = runs.select(F.col("id").alias("_run"), "source", "collected_at", "finished_at")
-    if runs.count() <= MAX_BROADCAST_RUNS:
-        side = F.broadcast(side)
     joined = rows.join(side, ["source", "collected_at"], "inner")
     delay = whole_seconds(F.col("received_at"), F.col("collected_at"))
     per_run = (joined.groupBy("_run")

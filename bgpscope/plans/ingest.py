@@ -55,36 +55,25 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, registry: DataFrame,
     """Validate, clean, tag and store the feed by collection.
 
     Accepted rows go to ``routes`` and rejected rows, with their first reject
-    reason, to ``quarantine``; both are partitioned by collection and replace
-    only the collections present in the input.  The per-collection counts
-    are then derived from the two written tables (partition columns only),
-    so the feed itself is read twice, never more.  Returns the accepted and
-    quarantined totals, which together equal the input rows.
+    reason, to ``quarantine``.  Both are partitioned by source and collection
+    and replace every collection present in the input, also where none of its
+    rows is left on one side.  Returns the accepted and quarantined totals,
+    which together equal the input rows.
     """
-    routes = cleaning.clean_routes(feed, registry)
+    present = feed.select("source", "collected_at")
     rejected = (cleaning.analyse_routes(feed).filter(F.col("reject_reason").isNotNull())
                 .select(*feed.columns, "reject_reason"))
-    accepted = store.append_routes(routes, target.path("routes"))
-    quarantined = _write_quarantine(rejected, target.path("quarantine"))
-    ok = (spark.read.parquet(target.path("routes"))
-          .groupBy("source", "collected_at").agg(F.count(F.lit(1)).alias("accepted")))
-    bad = (spark.read.parquet(target.path("quarantine"))
-           .groupBy("source", "collected_at").agg(F.count(F.lit(1)).alias("rejected")))
-    counts = ok.join(bad, ["source", "collected_at"], "full_outer").na.fill(0)
+    accepted = store.append_routes(cleaning.clean_routes(feed, registry), target.path("routes"), replaced=present)
+    quarantined = store.replace_partitions(rejected, present, target.path("quarantine"), "collected_at", "reject_reason")
+    ok = store.read_routes(spark, target.path("routes"), ["source", "collected_at", "prefix"])
+    bad = store.read_partitions(spark, target.path("quarantine"), rejected.schema, "reject_reason")
+    counts = (ok.select("source", "collected_at", F.lit(1).alias("accepted"), F.lit(0).alias("rejected"))
+              .unionByName(bad.select("source", "collected_at", F.lit(0).alias("accepted"), F.lit(1).alias("rejected")))
+              .groupBy("source", "collected_at").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
     counts.write.mode("overwrite").parquet(target.path("counts"))
     return {"accepted": accepted, "quarantined": quarantined}
 
 
-def _write_quarantine(rejected: DataFrame, path: str) -> int:
-    from pyspark.sql import Observation
-    obs = Observation("quarantine")
-    df = (rejected.withColumn(store.COLLECTION_KEY, F.unix_micros("collected_at"))
-          .observe(obs, F.count(F.lit(1)).alias("rows")))
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(store.COLLECTION_KEY).parquet(path))
-    return int(obs.get.get("rows", 0) or 0)
-
-
 def ingest_feed_routes(spark: SparkSession, base: str, target: Store | None = None) -> DataFrame:
     """Load the whole route feed into a store and return the stored routes."""
     t = Tables(spark, base)
@@ -102,20 +91,22 @@ def _raw_with_ids(raw: DataFrame) -> DataFrame:
 
 
 def _finish(spark: SparkSession, target: Store, source: str, routes: DataFrame,
-            log: DataFrame, snapshot_routes: DataFrame, as_of) -> None:
+            log: DataFrame, as_of) -> None:
     """Store routes, write the run table, then upsert snapshots and rebuild events.
 
     Snapshots are taken only for collections whose run finished without error,
-    so a half-delivered collection cannot open or close an event.
+    so a half-delivered collection cannot open or close an event, and from
+    the stored routes without fallbacks, so the inputs are parsed once.
     """
-    store.append_routes(routes, target.path("routes"),
-                        columns=[c for c in routes.columns])
+    ours = log.filter(F.col("source") == source).select("source", "collected_at")
+    store.append_routes(routes, target.path("routes"), routes.columns, replaced=ours)
     stored = store.read_routes(spark, target.path("routes"), routes.columns)
     runs = reports.collection_runs(log.filter(F.col("source") == source), stored)
     runs.write.mode("overwrite").parquet(target.path("runs"))
     done = spark.read.parquet(target.path("runs")).filter(F.col("status") == "done")
     done_keys = log.join(done.select("id"), "id", "left_semi").select("source", "collected_at")
-    fresh_routes = snapshot_routes.join(done_keys, ["source", "collected_at"], "left_semi")
+    seen = stored.filter(~F.col("is_fallback")) if "is_fallback" in stored.columns else stored
+    fresh_routes = seen.join(done_keys, ["source", "collected_at"], "left_semi")
     fresh = detection.mitigation_snapshots(fresh_routes)
     store.upsert_snapshots(spark, target.path("snapshots"), fresh, as_of, target.staging)
     snaps = store.read_snapshots(spark, target.path("snapshots"))
@@ -142,12 +133,12 @@ def ingest_announcements(spark: SparkSession, base: str, target: Store | None =
     target = target or new_store(spark, "ripe-store")
     cols = [c for c in ROUTE_COLUMNS if c != "id"]
     if not _owners_exist(registry):
-        return spark.createDataFrame([], cleaning_schema(spark, cols))
+        return spark.createDataFrame([], store.route_schema(cols))
     announced = responses.announced_prefixes(t.prefix_lists, registry)
     matched = responses._match_status(announced, t.prefix_status, "inner")
     raw = _raw_with_ids(responses._status_routes(matched, "ripe"))
     routes = cleaning.clean_routes(raw, registry)
-    _finish(spark, target, "ripe", routes, t.collection_log, routes, as_of)
+    _finish(spark, target, "ripe", routes, t.collection_log, as_of)
     return store.read_routes(spark, target.path("routes"), ROUTE_COLUMNS).select(
         "prefix", "origin_asn", "as_path", "as_path_list", "communities", "source",
         "collected_at", "is_mitigated", "mitigator_asn", "raw_data")
@@ -166,27 +157,18 @@ def ingest_routing_table(spark: SparkSession, base: str, target: Store | None =
     registry = t.asn_registry
     target = target or new_store(spark, "bgpview-store")
     if not _owners_exist(registry):
-        return spark.createDataFrame([], cleaning_schema(spark, ROUTE_COLUMNS + ["is_fallback"]))
+        return spark.createDataFrame([], store.route_schema(ROUTE_COLUMNS + ["is_fallback"]))
     dump_prefixes = responses.routing_table_prefixes(t.table_dump, registry)
     raw = responses.routes_with_fallback(dump_prefixes, t.prefix_status)
     raw = raw.withColumn("id", F.xxhash64("source", "collected_at", "prefix", "origin_asn",
                                           "as_path", "is_fallback", "raw_data"))
     routes = cleaning.clean_routes(raw, registry, extra_columns=("is_fallback",))
-    _finish(spark, target, "bgpview", routes, t.collection_log,
-            routes.filter(~F.col("is_fallback")), as_of)
+    _finish(spark, target, "bgpview", routes, t.collection_log, as_of)
     return store.read_routes(spark, target.path("routes"), ROUTE_COLUMNS + ["is_fallback"]).select(
         "prefix", "origin_asn", "as_path", "as_path_list", "communities", "source",
         "collected_at", "is_mitigated", "mitigator_asn", "is_fallback", "raw_data")
 
 
-def cleaning_schema(spark: SparkSession, columns: list[str]):
-    from pyspark.sql.types import BooleanType, StructField, StructType
-    from bgpscope.schemas import ROUTES
-    fields = {f.name: f for f in ROUTES.fields}
-    fields["is_fallback"] = StructField("is_fallback", BooleanType(), True)
-    return StructType([fields[c] for c in columns])
-
-
 # Discovery -------------------------------------------------------------------------
 
 def discover_and_register(spark: SparkSession, base: str, registry_root: str | None = None,

@@ -10,8 +10,12 @@ live partitions it replaces; a plan never overwrites a path it reads.
   replaces exactly its partition (dynamic partition overwrite).
 * Snapshots use the same layout; an upsert rewrites only the collections
   that received fresh rows.
-* Events are partitioned by ``source``; a rebuild overwrites the source's
-  partition statically, so an empty rebuild really empties it.
+* Events are partitioned by ``source``; a rebuild replaces the source's partition.
+
+Spark writes a replaced partition aside and moves it into place at the end,
+so a failed write leaves the stored rows as they were.  Each replaced
+partition also gets one marker row without data, so that a replay without any
+row empties it; readers skip markers.
 """
 
 from __future__ import annotations
@@ -20,11 +24,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from bgpscope.schemas import (EVENT_COLUMNS, ROUTE_COLUMNS, SNAPSHOT_KEY,
+from bgpscope.schemas import (EVENT_COLUMNS, ROUTE_COLUMNS, ROUTES, SNAPSHOTS, SNAPSHOT_KEY,
                               SNAPSHOT_MEASURES)
 
 COLLECTION_KEY = "collection_us"
+SOURCE_KEY = "source_key"
 
 
 def new_location(root: str, name: str) -> str:
@@ -37,8 +43,34 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_cols: list[str]) -> N
      .partitionBy(*partition_cols).parquet(path))
 
 
-def _with_collection_key(df: DataFrame, ts_col: str) -> DataFrame:
-    return df.withColumn(COLLECTION_KEY, F.unix_micros(F.col(ts_col)))
+def _with_keys(df: DataFrame, ts_col: str | None) -> DataFrame:
+    """Add the partition columns; ``source`` itself stays in the data."""
+    df = df.withColumn(SOURCE_KEY, F.coalesce(F.concat(F.lit("of-"), F.col("source")), F.lit("none")))
+    return df if ts_col is None else df.withColumn(COLLECTION_KEY, F.unix_micros(F.col(ts_col)))
+
+
+def replace_partitions(rows: DataFrame, replaced: DataFrame, table: str, ts_col: str | None,
+                       marked_by: str) -> int:
+    """Store ``rows`` in place of every partition named in ``replaced``; return their number.
+
+    ``replaced`` holds ``source`` and, if the table has it, the collection time
+    ``ts_col``.  ``marked_by`` is a column that no stored row leaves NULL.
+    """
+    key = ["source"] + ([ts_col] if ts_col else [])
+    markers = replaced.select(*key).distinct()
+    obs = Observation("stored")
+    both = _with_keys(rows.unionByName(markers, allowMissingColumns=True), ts_col)
+    both = both.observe(obs, F.count(F.col(marked_by)).alias("rows"))
+    parts = [SOURCE_KEY] + ([COLLECTION_KEY] if ts_col else [])
+    _dynamic_overwrite(both.hint("rebalance", *parts), table, parts)
+    return int(obs.get.get("rows", 0) or 0)
+
+
+def read_partitions(spark: SparkSession, table: str, schema: StructType, marked_by: str) -> DataFrame:
+    """Stored rows without markers; no rows where nothing has been stored yet."""
+    if not _exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).where(F.col(marked_by).isNotNull()).select(*schema.names)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,27 +82,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Routes -------------------------------------------------------------------------
 
-def append_routes(routes: DataFrame, table: str, columns: list[str] | None = None) -> int:
-    """Store routes, one partition per source and collection.
+def append_routes(routes: DataFrame, table: str, columns: list[str] | None = None,
+                  replaced: DataFrame | None = None) -> int:
+    """Store routes, one partition per source and collection; return the rows written.
 
-    Collections present in ``routes`` replace their stored partitions; other
-    collections are untouched and empty input is a no-op.  Returns the number
-    of rows written, counted while writing (no second pass over the input).
+    Collections present in ``routes``, and those named in ``replaced``
+    (``source``, ``collected_at``) even if no route of theirs is left, replace
+    what is stored of them; other collections are untouched.
     """
-    cols = columns or ROUTE_COLUMNS
-    obs = Observation("append_routes")
-    df = _with_collection_key(routes.select(*cols), "collected_at")
-    df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _dynamic_overwrite(df, table, ["source", COLLECTION_KEY])
-    return int(obs.get.get("rows", 0) or 0)
+    rows = routes.select(*(columns or ROUTE_COLUMNS))
+    none = rows.select("source", "collected_at").limit(0)
+    return replace_partitions(rows, none if replaced is None else replaced, table, "collected_at", "prefix")
+
+
+def route_schema(columns: list[str]) -> StructType:
+    fields = {f.name: f for f in ROUTES.fields}
+    fields["is_fallback"] = StructField("is_fallback", BooleanType(), True)
+    return StructType([fields[c] for c in columns])
 
 
 def read_routes(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a routes table back (partition column dropped)."""
-    if not _exists(spark, table):
-        from bgpscope.schemas import ROUTES
-        return spark.createDataFrame([], ROUTES).select(*(columns or ROUTE_COLUMNS))
-    return spark.read.parquet(table).select(*(columns or ROUTE_COLUMNS))
+    """Read a routes table back."""
+    return read_partitions(spark, table, route_schema(columns or ROUTE_COLUMNS), "prefix")
 
 
 # Snapshots ----------------------------------------------------------------------
@@ -108,57 +141,63 @@ def stamp_snapshots(snapshots: DataFrame, created_at) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, table: str) -> None:
-    _dynamic_overwrite(_with_collection_key(snapshots, "collection_ts"), table,
-                       ["source", COLLECTION_KEY])
+    _dynamic_overwrite(_with_keys(snapshots, "collection_ts"), table, [SOURCE_KEY, COLLECTION_KEY])
+
+
+STORED_SNAPSHOTS = StructType([*SNAPSHOTS.fields, StructField("id", LongType()), StructField("created_at", TimestampType())])
 
 
 def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(COLLECTION_KEY)
+    return read_partitions(spark, table, STORED_SNAPSHOTS, "collection_ts")
 
 
 def upsert_snapshots(spark: SparkSession, table: str, fresh: DataFrame, as_of,
                      staging_root: str) -> None:
     """Merge ``fresh`` into the stored snapshot table, rewriting only touched collections.
 
-    The merged partitions are written to a staging folder first, then copied
-    over the live partitions with a dynamic overwrite.
+    Fresh and merged snapshots are each written once to a staging folder; the
+    merged partitions then replace the stored ones.
     """
-    fresh = fresh.select(*SNAPSHOT_KEY, *SNAPSHOT_MEASURES)
-    touched = fresh.select("source", "collection_ts").distinct()
+    new = new_location(staging_root, "snapshots-fresh")
+    write_snapshots(fresh.select(*SNAPSHOT_KEY, *SNAPSHOT_MEASURES), new)
+    fresh = read_partitions(spark, new, SNAPSHOTS, "collection_ts")
+    touched = _with_keys(fresh, "collection_ts").select(SOURCE_KEY, COLLECTION_KEY).distinct()
+    stored = spark.createDataFrame([], STORED_SNAPSHOTS)
     if _exists(spark, table):
-        stored = read_snapshots(spark, table).join(touched, ["source", "collection_ts"], "left_semi")
-    else:
-        stored = fresh.limit(0).select(*SNAPSHOT_KEY, *SNAPSHOT_MEASURES,
-                                       F.lit(None).cast("long").alias("id"),
-                                       F.lit(None).cast("timestamp").alias("created_at"))
-    merged = merge_snapshots(stored, fresh, as_of)
+        keys = [StructField(SOURCE_KEY, StringType()), StructField(COLLECTION_KEY, LongType())]
+        # The join is on partition columns, so untouched collections are not read.
+        stored = (spark.read.schema(StructType([*STORED_SNAPSHOTS.fields, *keys])).parquet(table)
+                  .join(touched, [SOURCE_KEY, COLLECTION_KEY], "left_semi").drop(SOURCE_KEY, COLLECTION_KEY))
     staging = new_location(staging_root, "snapshots-staging")
-    write_snapshots(merged, staging)
+    write_snapshots(merge_snapshots(stored, fresh, as_of), staging)
     write_snapshots(read_snapshots(spark, staging), table)
 
 
 # Events ---------------------------------------------------------------------------
 
+EVENTS = StructType([StructField(n, t) for n, t in zip(EVENT_COLUMNS, [
+    StringType(), StringType(), LongType(), LongType(), TimestampType(), TimestampType(), LongType()])])
+
+
 def replace_events(spark: SparkSession, table: str, source: str, rebuilt: DataFrame,
                    staging_root: str) -> None:
     """Replace every stored event of ``source`` with ``rebuilt``, even if it is empty.
 
-    The rebuild is written to staging, then the source's partition folder is
-    overwritten statically from it; other sources' partitions are untouched.
+    Other sources' events are untouched.  The rebuild may read the table, so
+    it is written to staging first.
     """
-    cols = [c for c in EVENT_COLUMNS if c != "source"]
-    staging = new_location(staging_root, f"events-staging-{source}")
-    rebuilt.filter(F.col("source") == source).select(*cols).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(rebuilt.select(*cols).schema).parquet(staging)
-    staged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/source={source}")
+    staging = new_location(staging_root, "events-staging")
+    rebuilt.filter(F.col("source") == source).select(*EVENT_COLUMNS).write.parquet(staging)
+    one = spark.createDataFrame([(source,)], "source string")
+    replace_partitions(spark.read.schema(EVENTS).parquet(staging), one, table, None, "started_at")
 
 
 def write_events(events: DataFrame, table: str) -> None:
-    events.select(*EVENT_COLUMNS).write.mode("overwrite").partitionBy("source").parquet(table)
+    _dynamic_overwrite(_with_keys(events.select(*EVENT_COLUMNS), None), table, [SOURCE_KEY])
 
 
 def read_events(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*EVENT_COLUMNS)
+    return read_partitions(spark, table, EVENTS, "started_at")
 
 
 # Registry -------------------------------------------------------------------------
@@ -199,6 +238,7 @@ def export_csv(report: DataFrame, path: str) -> str:
      .option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("emptyValue", "")
      .option("nullValue", "").option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 

@@ -26,21 +26,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over the cluster's cores.
-
-    Route cleaning is CPU-bound per row.  A table stored as a few large row
-    groups scans as a few partitions, which would leave most cores idle; such
-    an input is round-robin repartitioned to the default parallelism first.
-    A large table already scans as many more partitions than there are cores,
-    and is returned unchanged (no extra shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class Tables:
     """Lazy accessors for the input tables of one folder."""
 
@@ -49,8 +34,6 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name == "route_feed":
-            return spread(read_table(self.spark, self.folder, name))
         if name in INPUT_SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)

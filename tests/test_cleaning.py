@@ -172,17 +172,13 @@ def test_cleaning_stats_counts_add_up(spark, odd_dir):
     assert all(r["total"] == total for r in rows)
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_join_tagging_matches_constant_tagging(spark, small_dir, odd_dir, monkeypatch, which):
-    from bgpscope.sources.tables import Tables
-    t = Tables(spark, small_dir if which == "small" else odd_dir)
-    cols = ["id", "as_path", "is_mitigated", "mitigator_asn"]
-    direct = cleaning.clean_routes(t.route_feed, t.asn_registry).select(*cols)
-    monkeypatch.setattr(cleaning, "MAX_BROADCAST_MITIGATORS", 0)
-    joined = cleaning.clean_routes(t.route_feed, t.asn_registry).select(*cols)
-    assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0
-    feed_tags = cleaning.tag_feed(t.route_feed, t.asn_registry)
-    assert feed_tags.count() == t.route_feed.count()
+def test_tagging_plan_does_not_depend_on_the_number_of_providers(spark):
+    routes = spark.createDataFrame([([1, 70_000, 2],), ([1, 2],)], "as_path_list array<bigint>")
+    for providers in (range(70_000, 70_005), range(50_000, 100_000)):
+        tagged = cleaning.tag_mitigation(routes, registry(spark, mitigators=providers))
+        assert {(r["mitigator_asn"], r["is_mitigated"]) for r in tagged.collect()} == {(70_000, True), (None, False)}
+        assert "Join" not in tagged._jdf.queryExecution().executedPlan().toString()
+
 
 
 def test_tagging_with_no_registered_mitigators(spark):

@@ -76,3 +76,31 @@ def test_csv_quotes_text_safely(spark):
     assert rows == [["x", "y", "z", "n", "e"], ["a,b", 'say "hi"', "line\nbreak", "", ""]]
     back = store.read_csv_text(spark, path, ["x", "y", "z", "n", "e"]).collect()[0]
     assert (back["x"], back["y"], back["z"]) == ("a,b", 'say "hi"', "line\nbreak")
+
+
+def test_feed_replay_replaces_every_collection_it_holds(spark):
+    from bgpscope.plans import ingest
+    target = ingest.new_store(spark, "t-feed")
+    good = [{"source": s, "collected_at": ts(h)} for s in ("ripe", "bgpview") for h in (1, 2)]
+    assert ingest.ingest_feed(spark, feed(spark, good), registry(spark), target) == {"accepted": 4, "quarantined": 0}
+    # The first ripe collection comes again, now with nothing but a bad prefix.
+    bad = [{"source": "ripe", "collected_at": ts(1), "prefix": "nonsense"}]
+    for _ in range(2):
+        assert ingest.ingest_feed(spark, feed(spark, bad), registry(spark), target) == {"accepted": 0, "quarantined": 1}
+    stored = {(r["source"], r["collected_at"]) for r in store.read_routes(spark, target.path("routes")).collect()}
+    assert stored == {("ripe", ts(2)), ("bgpview", ts(1)), ("bgpview", ts(2))}
+
+
+def test_upsert_of_no_snapshots_into_no_table(spark):
+    table = store.new_location(checkpoint_root(spark), "t-none")
+    store.upsert_snapshots(spark, table, spark.createDataFrame([], SNAPSHOTS), "2026-10-31 00:00:00",
+                           store.new_location(checkpoint_root(spark), "t-staging"))
+    assert store.read_snapshots(spark, table).count() == 0
+
+
+def test_ratios_are_rounded_once(spark):
+    from bgpscope.functions.numeric import pct_half_up, ratio_half_up
+    row = spark.createDataFrame([(50, 101, 50, 100_001, -1, 8, 0)], "a long, b long, c long, d long, e long, f long, z long").select(
+        ratio_half_up(F.col("a"), F.col("b"), 4), pct_half_up(F.col("c"), F.col("d")),
+        ratio_half_up(F.col("e"), F.col("f"), 2), ratio_half_up(F.col("a"), F.col("z"), 2)).first()
+    assert tuple(row) == (Decimal("0.4950"), 0.0, Decimal("-0.13"), None)
