@@ -21,13 +21,13 @@ MALE = ["Mr", "Herr", "Señor", "Sr", "Monsieur", "Господин"]
 ADDRESS = rf"(?:{'|'.join(FEMALE + MALE)})\.?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = [
-    r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     r"\bAKIA[0-9A-Z]{16}\b",
-    r"(?<=\b(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:][^\s\"']{5,}",
+    r"(?<=[=:][\s\"']{0,3})(?<=\b(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:][^\s\"']{5,}",
     rf"\b{ADDRESS} \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 ]
 ENTITY = "|".join(PATTERNS)
