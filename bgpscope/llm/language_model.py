@@ -1,18 +1,23 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both are interpolated word bigram models over one vocabulary: words are hashed
-to a fixed number of ids, and pairs of words to a fixed number of cells, so
-the models have the same bounded size for any corpus while their counts cover
-all of it.  A document's score is the mean over its words of the loss under
-the target model minus the loss under the background model; the lower it is,
-the more the document resembles the target.
+Both are interpolated word bigram models over the vocabulary of the corpus.
+Every distinct word and pair of words has its own count, however many there
+are (keys are 63-bit hashes).  A document's score is the mean over its words
+of the loss under the target model minus the loss under the background model;
+the lower it is, the more the document resembles the target.
+
+Documents are handled in chunks of a few megabytes.  Each chunk sends its
+distinct keys, with their counts, to the buckets they belong to; each bucket
+adds up the counts of its keys and answers every chunk in the order it asked.
+More text means more chunks and more buckets, not larger ones, and a frequent
+word costs a bucket one entry per chunk.
 
 NULL texts and texts without words have no losses and score 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -21,96 +26,103 @@ from pyspark.sql import functions as F
 
 from bgpscope.llm import hashing
 
-WORD_IDS = 1 << 18
-PAIR_CELLS = 1 << 21
-BLOCK = 1 << 15
-PARTS = 16
+CHUNK_BYTES = 1 << 22
 #: Weights of the pair, the word and the uniform estimate.
 WEIGHTS = (0.6, 0.39, 0.01)
+#: Key of the start of a text.  Keys of words are even, those of pairs odd.
+START = np.uint64(1)
 
 
-def word_and_pair_ids(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of the words, of the words before them and of the pairs."""
-    words = hashing.word_hashes(text)
-    before = np.concatenate([np.zeros(1, dtype=np.uint64), words[:-1]])[:len(words)]
-    pairs = hashing.mix(before * np.uint64(3) + words)
-    return ((words % np.uint64(WORD_IDS)).astype(np.int64), (before % np.uint64(WORD_IDS)).astype(np.int64),
-            (pairs % np.uint64(PAIR_CELLS)).astype(np.int64))
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers, their first bytes together, then their second ones, and so on."""
+    return zlib.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add up the count blocks of a partition, one at a time."""
-    sums: dict[tuple[int, int], np.ndarray] = {}
-    for batch in batches:
-        for block, part, counts in zip(batch["block"], batch["part"], batch["counts"]):
-            key, new = (block, part // PARTS), np.frombuffer(counts, dtype=np.int64)
-            sums[key] = sums[key] + new if key in sums else new
-    yield pd.DataFrame([(b, p, c.tobytes()) for (b, p), c in sums.items()], columns=["block", "part", "counts"])
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def corpus_counts(documents: DataFrame, is_target: str) -> np.ndarray:
-    """Word and pair counts of all documents and of the target ones, as two rows.
+class ChunkKeys:
+    """The sorted distinct keys of some texts, and where each word finds its own."""
 
-    Every task adds up its own documents; blocks of counts are then summed in
-    two steps, so that no task receives more than a share of one block.
-    """
-    cells = WORD_IDS + PAIR_CELLS
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, part = np.zeros((2, cells), dtype=np.int64), 0
-        for batch in batches:
-            for target in (0, 1):
-                ids = [word_and_pair_ids(t) for t in batch["text"][batch["target"] == bool(target)]]
-                flat = np.concatenate([np.zeros(0, dtype=np.int64), *(x for w, _, p in ids for x in (w, p + WORD_IDS))])
-                found = np.bincount(flat, minlength=cells)
-                counts[0] += found
-                counts[1] += found * target
-            part = hash(tuple(batch["text"].str.len()[:20])) % PARTS**2
-        blocks = counts.reshape(-1, BLOCK)
-        for number in np.flatnonzero(blocks.any(axis=1)):
-            yield pd.DataFrame({"block": [number], "part": [part], "counts": [blocks[number].tobytes()]})
-
-    kind = "block long, part long, counts binary"
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(is_target, F.lit(False)).alias("target"))
-    sums = texts.mapInPandas(counted, kind)
-    for _ in range(2):
-        sums = sums.repartition("block", F.floor(F.col("part") / PARTS)).mapInPandas(_summed, kind)
-    out = np.zeros((2 * cells // BLOCK, BLOCK), dtype=np.int64)
-    for row in sums.toLocalIterator():
-        out[row["block"]] += np.frombuffer(row["counts"], dtype=np.int64)
-    return out.reshape(2, cells)
-
-
-def losses(counts: np.ndarray, words: np.ndarray, before: np.ndarray, pairs: np.ndarray, total: int) -> np.ndarray:
-    """Negative log probability of each word after the one before it."""
-    pair, word, uniform = WEIGHTS
-    seen = np.maximum(counts[before], 1)
-    chance = np.minimum(counts[WORD_IDS + pairs] / seen, 1.0)
-    return -np.log(pair * chance + word * counts[words] / max(total, 1) + uniform / WORD_IDS)
-
-
-def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
+    def __init__(self, texts: list[str]):
+        words = [hashing.word_hashes(t) & ~np.uint64(1) for t in texts]
+        self.lengths = np.array([len(w) for w in words], dtype=np.int64)
+        self.document = np.repeat(np.arange(len(texts)), self.lengths)
+        flat = np.concatenate([np.zeros(0, dtype=np.uint64), *words])
+        first = np.flatnonzero(np.diff(self.document, prepend=-1))
+        before = np.roll(flat, 1)
+        before[first] = START
+        pairs = hashing.mix(before * np.uint64(3) + flat) | np.uint64(1)
+        self.keys, self.at = np.unique(np.concatenate([flat, pairs, before[first]]), return_inverse=True)
+        self.owner = np.concatenate([self.document, self.document, self.document[first]])
+        self.word, self.pair = self.at[:len(flat)], self.at[len(flat):2 * len(flat)]
+        self.before = np.roll(self.word, 1)
+        self.before[first] = self.at[2 * len(flat):]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the chosen texts."""
+        return np.bincount(self.at[chosen[self.owner]], minlength=len(self.keys))
+
+    def mean_losses(self, counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """Per text, the mean negative log probability of its words after the ones before them."""
+        pair, word, uniform = WEIGHTS
+        chance = (pair * counts[self.pair] / np.maximum(counts[self.before], 1)
+                  + word * counts[self.word] / max(total, 1) + uniform / max(vocabulary, 1))
+        return np.bincount(self.document, weights=-np.log(chance), minlength=len(self.lengths)) / np.maximum(self.lengths, 1)
+
+
+def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Score every document by how much better the target model predicts it.
 
     ``target_ids`` (``doc_id``) names the documents of the target.  Returns
     ``doc_id, n_words, target_loss, background_loss, score``.
     """
-    marked = target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    texts = documents.select("doc_id", "text")
-    # The target may be as long as the corpus, so neither side is ever broadcast.
-    counts = corpus_counts(texts.join(marked.hint("shuffle_merge"), "doc_id", "left"), "is_target")
-    totals = counts[:, :WORD_IDS].sum(axis=1).tolist()
-    shared = documents.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def mean_losses(texts: pd.Series) -> pd.DataFrame:
-        background, target = shared.value
-        rows = []
-        for text in texts:
-            ids = word_and_pair_ids(text)
-            n = len(ids[0])
-            rows.append((n, losses(target, *ids, totals[1]).sum() / max(n, 1), losses(background, *ids, totals[0]).sum() / max(n, 1)))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"])
-
-    return (texts.select("doc_id", mean_losses(F.coalesce("text", F.lit(""))).alias("m")).select("doc_id", "m.*")
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    number = size // chunk_bytes + 1
+    kind = documents.schema["doc_id"].dataType
+    # Documents and the ids of the target meet in the chunk of their id; texts without an id are spread.
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(False).alias("listed"))
+    listed = target_ids.where("doc_id is not null").select(F.col("doc_id").cast(kind), F.lit("").alias("text"), F.lit(True).alias("listed"))
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    rows = texts.unionByName(listed).select(
+        F.pmod(spread, F.lit(number)).alias("chunk"), F.coalesce("doc_id", F.lit(0).cast(kind)).alias("doc_id"),
+        F.col("doc_id").isNotNull().alias("has_id"), "text", "listed")
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = rows[~rows["listed"]]
+        target = (texts["has_id"] & texts["doc_id"].isin(rows["doc_id"][rows["listed"]])).to_numpy(dtype=bool)
+        found = ChunkKeys(texts["text"].tolist())
+        buckets = (found.keys >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)
+        cuts = np.searchsorted(buckets, np.arange(1, number, dtype=np.uint64))
+        columns = {"keys": found.keys, "n": found.counts(np.ones(len(texts), dtype=bool)), "n_target": found.counts(target)}
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[0], "bucket": np.arange(number),
+                             **{name: [pack(x) for x in np.split(values, cuts)] for name, values in columns.items()}})
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        asked = [unpack(k) for k in rows["keys"]]
+        keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+        cuts, words = np.cumsum([len(k) for k in asked])[:-1], keys % np.uint64(2) == 0
+        out = {"chunk": rows["chunk"], "bucket": rows["bucket"], "vocabulary": int(words.sum())}
+        for name in ("n", "n_target"):
+            sums = np.bincount(at, weights=np.concatenate([unpack(c) for c in rows[name]]), minlength=len(keys)).astype(np.int64)
+            out |= {name: [pack(x) for x in np.split(sums[at], cuts)], f"{name}_words": int(sums[words].sum())}
+        return pd.DataFrame(out)
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        texts, answers = rows[~rows["listed"]], answers.sort_values("bucket")
+        found = ChunkKeys(texts["text"].tolist())
+        target, background = (found.mean_losses(np.concatenate([unpack(c) for c in answers[name]]).astype(np.int64),
+                                                answers[f"{name}_words"].sum(), answers["vocabulary"].sum())
+                              for name in ("n_target", "n"))
+        return pd.DataFrame({"doc_id": texts["doc_id"], "has_id": texts["has_id"], "n_words": found.lengths,
+                             "target_loss": target, "background_loss": background})
+
+    answers = (rows.groupBy("chunk").applyInPandas(ask, "chunk long, bucket long, keys binary, n binary, n_target binary")
+               .groupBy("bucket").applyInPandas(answer, "chunk long, bucket long, vocabulary long, n binary, n_words long, "
+                                                        "n_target binary, n_target_words long"))
+    scored = rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+        score, f"doc_id {kind.simpleString()}, has_id boolean, n_words long, target_loss double, background_loss double")
+    return scored.select(F.when(F.col("has_id"), F.col("doc_id")).alias("doc_id"), "n_words", "target_loss", "background_loss",
+                         (F.col("target_loss") - F.col("background_loss")).alias("score"))

@@ -1,8 +1,10 @@
 """Text corpus operators against brute force, round trips and held-out rows."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 from itertools import combinations
 
@@ -196,3 +198,34 @@ def test_repeated_passages_are_cut_to_the_byte(spark):
         expected.add((i, len(text), len(gone), sum(a - 1 not in gone for a in gone), kept))
     found = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA))
     assert {(*r[:4], bytes(r[4])) for r in found.collect()} == expected
+
+
+def test_language_models_count_every_word_and_pair(spark):
+    # Made-up words, more than 300,000 different ones.
+    rng = random.Random(11)
+    rows = [(i, " ".join(rng.choices(WORDS, k=300) + [f"u{i}x{j}" for j in range(8000)]), "") for i in range(40)]
+    rows += [(None, "w1 W2 w3", ""), (40, None, ""), (41, " ", ""), (41, "w1 w2", "")]
+    good = {1, 2, 41}
+
+    def count(rows):
+        words, pairs = Counter(), Counter()
+        for _, text, _ in rows:
+            found = (text or "").lower().split()
+            words.update(found)
+            words[None] += bool(found)
+            pairs.update(zip([None, *found], found))
+        return words, pairs, words.total() - words[None]
+
+    def loss(text, words, pairs, total):
+        found = (text or "").lower().split()
+        chances = [0.6 * pairs[a, b] / max(words[a], 1) + 0.39 * words[b] / total + 0.01 / vocabulary for a, b in zip([None, *found], found)]
+        return -sum(map(math.log, chances)) / max(len(found), 1)
+
+    background, target = count(rows), count([r for r in rows if r[0] in good])
+    vocabulary = len(background[0]) - 1
+    expected = sorted((i or -1, len((t or "").split()), loss(t, *target), loss(t, *background)) for i, t, _ in rows)
+    scores = language_model.cross_entropy_difference(
+        spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(i,) for i in [*good, 1, None, 99]], "doc_id long"), chunk_bytes=1 << 19)
+    found = sorted((r["doc_id"] or -1, *r[1:4]) for r in scores.collect())
+    assert [r[:2] for r in found] == [r[:2] for r in expected]
+    assert [x for r in found for x in r[2:]] == pytest.approx([x for r in expected for x in r[2:]])
