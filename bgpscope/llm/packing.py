@@ -194,9 +194,14 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
             .select(*[c for c in pieces.columns if c != "part"], "place.*"))
 
 
-def packed_sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
-    """The sequences themselves: ``sequence_id, length, ids``, from pieces with ids and their places."""
-    rows = pieces.select("doc_id", "piece", "ids").join(placed.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
-    parts = F.array_sort(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
-    return (rows.groupBy("sequence_id").agg(F.unhex(F.array_join(parts["ids"], "")).alias("ids"))
-            .select("sequence_id", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids"))
+def packed_sequences(placed: DataFrame) -> DataFrame:
+    """The sequences themselves, from placed pieces that still have their ``ids``.
+
+    Returns ``sequence_id, length, ids, pieces``; ``pieces`` tells which part
+    of which document stands where (``offset, length, doc_id, piece, start``).
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
+    ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
+    return (placed.groupBy("sequence_id").agg(pieces.alias("parts"))
+            .select("sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("length"),
+                    ids.alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces")))

@@ -49,9 +49,15 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document's tokens in the training sequences."""
+    """Training sequences with the tokens of every document."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer).drop("ids"))
+    path = f"{checkpoint_root(spark)}/pieces-{uuid.uuid4().hex}"
+    # Document ids may be NULL or repeated, so tokens find their places by a number of their own.
+    numbered = packing.token_pieces(docs, tokenizer).withColumn("number", F.monotonically_increasing_id())
+    numbered.write.parquet(path, compression="zstd")
+    pieces = spark.read.parquet(path)
+    placed = packing.pack_pieces(pieces.drop("ids"))
+    return packing.packed_sequences(placed.join(pieces.select("number", "ids"), "number"))
 
 
 STAGES = [

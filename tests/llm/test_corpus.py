@@ -119,8 +119,8 @@ def test_packed_sequences_hold_every_document(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     rows = corpus()[:20] + [(50, "mark \x1e and <|endoftext|> it's", "")]
     pieces = packing.token_pieces(spark.createDataFrame(rows, SCHEMA), path, sequence_tokens=64).cache()
-    placed = packing.pack_pieces(pieces.drop("ids"), 64)
-    sequences = {r["sequence_id"]: r for r in packing.packed_sequences(pieces, placed).collect()}
+    placed = packing.pack_pieces(pieces, 64).cache()
+    sequences = {r["sequence_id"]: r for r in packing.packed_sequences(placed).collect()}
     assert all(r["length"] <= 64 for r in sequences.values())
     documents = {}
     for r in placed.orderBy("doc_id", "piece").collect():
@@ -132,6 +132,25 @@ def test_packed_sequences_hold_every_document(spark):
         assert documents[i] == b"".join(x.to_bytes(4, "little") for x in ids)
 
 
+@needs_tokenizers
+def test_pipeline_ends_in_sequences_of_tokens(spark, small_dir):
+    import corpus_pipeline
+    from tokenizers import Tokenizer
+    rows = [(1, "one two three", ""), (1, "four", ""), (None, "five six", ""), (None, None, ""), (2, " ".join(WORDS * 5), "")]
+    sequences = corpus_pipeline.packed(spark, spark.createDataFrame(rows, SCHEMA), small_dir).collect()
+    found = {}
+    for r in sequences:
+        assert len(r["ids"]) == 4 * r["length"] <= 4 * packing.SEQUENCE_TOKENS
+        for p in r["pieces"]:
+            found.setdefault((p["doc_id"], p["start"]), []).append(bytes(r["ids"])[4 * p["offset"]:4 * (p["offset"] + p["length"])])
+    tokenizer, expected = Tokenizer.from_file(os.path.join(TOKENIZERS, "word_bpe_49k.json")), {}
+    for i, text, _ in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        for a in range(0, len(ids), packing.SEQUENCE_TOKENS):
+            expected.setdefault((i, a), []).append(b"".join(x.to_bytes(4, "little") for x in ids[a:a + packing.SEQUENCE_TOKENS]))
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
 @needs_tokenizers
 def test_conversations_survive_formatting(spark):
     # Made-up turns that imitate control strings.
