@@ -8,7 +8,9 @@ time; the strings are sorted by it, and equal hashes are verified byte by byte.
 
 Pieces arrive by anchor and document, so a task only keeps those that hold a
 string seen for the first time: a passage in a third of all documents costs no
-more memory than one copy.  NULL texts are empty; other columns are ignored.
+more memory than one copy.  A common anchor in ever new surroundings would
+still fill a task; strings around such anchors are dealt out one by one, by
+their own hash.  NULL texts are empty; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from bgpscope.llm import hashing
 MATCH_BYTES = 50
 ANCHOR_BYTES = 8
 BLOCK_BYTES = 1 << 22
+#: Strings around one anchor, about, from which on they are dealt out one by one.
+COMMON_STRINGS = 1 << 20
+#: How many of that number of strings a sample holds on average.
+SAMPLED_STRINGS = 1000
 
 
 def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -34,8 +40,11 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return hashing.mix(hashing.span_hashes(hashing.prefix_hashes(data), starts, starts + size))
 
 
-def anchored_pieces(text: bytes, size: int = MATCH_BYTES) -> Iterator[tuple[int, int, bytes]]:
-    """Anchor hash, start and bytes of each run of ``size``-byte strings with one anchor."""
+def anchored_pieces(text: bytes, size: int = MATCH_BYTES, common: frozenset[int] = frozenset()) -> Iterator[tuple[int, int, bytes]]:
+    """Anchor hash, start and bytes of each run of ``size``-byte strings with one anchor.
+
+    Strings whose anchor is ``common`` come one by one, each with its own hash.
+    """
     reach = size - ANCHOR_BYTES + 1
     for at in range(0, max(len(text) - size + 1, 0), BLOCK_BYTES):
         block = text[at:at + BLOCK_BYTES + size - 1]
@@ -48,8 +57,29 @@ def anchored_pieces(text: bytes, size: int = MATCH_BYTES) -> Iterator[tuple[int,
             width += step
         edges = np.concatenate([[0], np.flatnonzero(np.diff(least)) + 1, [len(least)]])
         keys = (least[edges[:-1]] >> np.uint64(24)).tolist()
+        own = window_hashes(np.frombuffer(block, dtype=np.uint8), size) >> np.uint64(1) if not common.isdisjoint(keys) else None
         for key, a, b in zip(keys, edges[:-1].tolist(), edges[1:].tolist()):
-            yield key, at + a, block[a:b + size - 1]
+            if key in common:
+                yield from ((int(own[i]), at + i, block[i:i + size]) for i in range(a, b))
+            else:
+                yield key, at + a, block[a:b + size - 1]
+
+
+def common_anchors(texts: DataFrame, size: int, common_strings: int) -> frozenset[int]:
+    """Anchors of about ``common_strings`` strings or more, judged by a sample of the texts.
+
+    The choice only decides how strings are dealt out, not which are found.
+    """
+    share = min(1.0, SAMPLED_STRINGS / common_strings)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(k, len(b) - size + 1) for t in batch["text"] for k, _, b in anchored_pieces(t.encode(), size)]
+            yield pd.DataFrame(found, columns=["key", "n"]).groupby("key", as_index=False).sum()
+
+    counts = texts.sample(share, seed=1).select("text") if share < 1 else texts.select("text")
+    most = counts.mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= common_strings * share)
+    return frozenset(r["key"] for r in most.select("key").collect())
 
 
 def repeated_spans(pieces: pd.DataFrame, size: int) -> tuple[pd.DataFrame, np.ndarray]:
@@ -81,15 +111,18 @@ def repeated_spans(pieces: pd.DataFrame, size: int) -> tuple[pd.DataFrame, np.nd
     return pd.DataFrame({"row": row[heads], "doc_id": documents[heads], "start": starts[heads], "end": starts[tails] + size}), fresh
 
 
-def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES, common_strings: int = COMMON_STRINGS) -> DataFrame:
     """Cut every byte covered by a ``size``-byte string that also starts in a document with a smaller id.
 
     Strings are judged on the texts as given.  Returns ``doc_id, n_bytes,
     n_removed, n_spans, kept`` with the remaining bytes.
     """
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    common = common_anchors(texts, size, common_strings)
+
     @F.pandas_udf("array<struct<key: long, start: long, bytes: binary>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"key": k, "start": a, "bytes": b} for k, a, b in anchored_pieces(t.encode(), size)] for t in texts])
+        return pd.Series([[{"key": k, "start": a, "bytes": b} for k, a, b in anchored_pieces(t.encode(), size, common)] for t in texts])
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
@@ -113,7 +146,6 @@ def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES) -> D
             rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     dealt = (texts.where(F.octet_length("text") >= size).select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
              .repartition("key").sortWithinPartitions("key", "doc_id"))
     spans = (dealt.mapInPandas(repeated, "doc_id long, start long, end long")

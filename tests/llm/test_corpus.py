@@ -8,6 +8,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,7 +202,20 @@ def test_page_languages_use_all_evidence(spark, small_dir):
     assert all(got[i] == lang for i, lang in enumerate(sorted(texts) * 3))
 
 
-def test_repeated_passages_are_cut_to_the_byte(spark):
+def test_strings_around_a_common_anchor_are_spread(spark):
+    rng = random.Random(9)
+    some = ["".join(rng.choices("ijklmnop", k=8)) for _ in range(5000)]
+    word = min(some, key=lambda w: passages.window_hashes(np.frombuffer(w.encode(), dtype=np.uint8), 8)[0])  # wins as anchor
+    rows = [(i, "".join(rng.choices("abcdefgh", k=45)) + word + "".join(rng.choices("abcdefgh", k=45)), "") for i in range(400)]
+    texts = spark.createDataFrame(rows, SCHEMA)
+    common = passages.common_anchors(texts, 50, 2000)
+    dealt, plain = (Counter(k for _, t, _ in rows for k, _, b in passages.anchored_pieces(t.encode(), 50, c) for _ in range(len(b) - 49))
+                    for c in (common, frozenset()))
+    assert dealt.total() == plain.total() and max(plain.values()) >= 2000 > 20 * max(n for k, n in dealt.items() if k not in plain)
+
+
+@pytest.mark.parametrize("common_strings", [passages.COMMON_STRINGS, 100, 1])
+def test_repeated_passages_are_cut_to_the_byte(spark, common_strings):
     rng = random.Random(5)
     shared = ["".join(rng.choices("ab é", k=n)) for n in (49, 50, 51, 90, 400)]
     rows = [(i, "".join(rng.choice([*shared, "".join(rng.choices("abcdef", k=rng.randrange(60)))]) for _ in range(rng.randrange(7))), "")
@@ -215,7 +229,7 @@ def test_repeated_passages_are_cut_to_the_byte(spark):
         gone = {b for a in range(len(text) - 49) if seen[text[a:a + 50]] < i for b in range(a, a + 50)}
         kept = bytes(c for a, c in enumerate(text) if a not in gone)
         expected.add((i, len(text), len(gone), sum(a - 1 not in gone for a in gone), kept))
-    found = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA))
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), common_strings=common_strings)
     assert {(*r[:4], bytes(r[4])) for r in found.collect()} == expected
 
 
