@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bgpscope.llm.sampling import about
-
-#: Number of labelled documents, on average, that the text model learns from.
+#: Number of labelled documents, on average, that the text model learns from, shared evenly by the languages.
 MAX_LABELLED = 4000
+#: Every language has this many on average, or all it has, however many languages there are.
+LEAST_LABELLED = 30
 CELLS = 1 << 16
 #: However long a text is, it weighs less than this many independent trigrams.
 TEXT_WEIGHT = 40.0
@@ -36,9 +36,14 @@ def trigram_cells(text: str) -> np.ndarray:
 
 
 def fit_text_model(documents: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each trigram cell in each of them."""
-    rows = about(documents.where("lang is not null and doc_id is not null"), max_labelled).where("text <> ''").select("lang", "text").collect()
-    languages = sorted({r["lang"] for r in rows}) or ["und"]
+    """All languages of the documents, and the log probability of each trigram cell in each of them."""
+    draws = 1 << 30
+    labelled = documents.where("lang is not null and text <> ''").select("lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(draws)).alias("draw"))
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    each = max(max_labelled // max(len(sizes), 1), LEAST_LABELLED)
+    limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, each / n) * draws))]
+    rows = labelled.where(F.col("draw") < F.create_map(*limits)[F.col("lang")]).select("lang", "text").collect() if sizes else []
+    languages = sorted(sizes) or ["und"]
     counts = np.full((len(languages), CELLS), 0.1)
     for r in rows:
         counts[languages.index(r["lang"])] += np.bincount(trigram_cells(r["text"]), minlength=CELLS)

@@ -202,6 +202,18 @@ def test_page_languages_use_all_evidence(spark, small_dir):
     assert all(got[i] == lang for i, lang in enumerate(sorted(texts) * 3))
 
 
+def test_rare_languages_are_known(spark):
+    # Made-up texts: one language has 3 of 20,000 documents, one of them without an id.
+    rows = [(i, "the cat and the dog", "en") for i in range(19_997)] + [(i, "þetta er íslenska", "is") for i in (20_000, 20_001, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages, model = language.fit_text_model(documents, 100)
+    cells = language.trigram_cells("íslenska")
+    assert languages == ["en", "is"] and model[1, cells].sum() > model[0, cells].sum()
+    pages = spark.createDataFrame([(1, "http://a.example/", "<html lang='is'>íslenska"), (2, "http://b.example/", "<html lang='en'>the dog")],
+                                  "page_id long, url string, html string")
+    assert {r["page_id"]: r["lang"] for r in language.identify_languages(pages, documents).collect()} == {1: "is", 2: "en"}
+
+
 def test_strings_around_a_common_anchor_are_spread(spark):
     rng = random.Random(9)
     some = ["".join(rng.choices("ijklmnop", k=8)) for _ in range(5000)]
