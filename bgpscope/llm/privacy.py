@@ -125,14 +125,15 @@ def surrogates(mentions: DataFrame, key: str) -> DataFrame:
 def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     """Replace all personal data in ``doc_id, text``; adds ``n_replaced``, the number of mentions."""
     texts = documents.select("doc_id", "text")
-    found = texts.where(F.col("text").rlike(ENTITY))
-    mentions = (found.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "mention"))
+    # Ids may be NULL or repeated, so surrogates find their way back by the text itself.
+    found = texts.where(F.col("text").rlike(ENTITY)).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    mentions = (found.select("digest", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "mention"))
                 .checkpoint())
     table = surrogates(mentions.select("mention").distinct(), key)
-    new = (mentions.distinct().join(table, "mention").groupBy("doc_id")
+    new = (mentions.distinct().join(table, "mention").groupBy("digest")
            .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("new")))
     between = F.split("text", ENTITY, -1)
-    replaced = found.join(new, "doc_id").select(
+    replaced = found.join(new, "digest").select(
         "doc_id", F.array_join(F.zip_with(between, F.concat("new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "").alias("text"),
         F.size("new").cast("long").alias("n_replaced"))
     plain = texts.where(~F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))).withColumn("n_replaced", F.lit(0).cast("long"))

@@ -179,6 +179,20 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert re.search(r"Mrs\. \w+a \w+ paid", one) and re.search(r"\+1 \(\d{3}\) \d{3}-\d{4}\.", one)
 
 
+def test_surrogates_with_missing_and_repeated_ids(spark):
+    # Made-up personal data.
+    rows = [(None, "from jo@mail.example.com", ""), (None, "ip 10.1.2.3 or jo@mail.example.com!", ""), (5, "password=e3b3ed3cc8 end", ""),
+            (5, "to jo@mail.example.com and 10.1.2.3", ""), (5, "to jo@mail.example.com and 10.1.2.3", ""), (None, None, ""), (5, "plain", "")]
+    got = privacy.replace_private_data(spark.createDataFrame(rows, SCHEMA), "key").collect()
+    mail = next(r["text"] for r in got if (r["text"] or "").startswith("from "))[5:]
+    ip = next(r["text"] for r in got if (r["text"] or "").startswith("ip "))[3:].split(" ")[0]
+    secret = next(r["text"] for r in got if (r["text"] or "").startswith("password="))
+    assert mail != "jo@mail.example.com" and ip != "10.1.2.3" and re.fullmatch(r"password=(?!e3b3ed3cc8)\w{10} end", secret)
+    expected = [(None, f"from {mail}", 1), (None, f"ip {ip} or {mail}!", 2), (5, secret, 1), (5, f"to {mail} and {ip}", 2),
+                (5, f"to {mail} and {ip}", 2), (None, None, 0), (5, "plain", 0)]
+    assert Counter(map(tuple, got)) == Counter(expected)
+
+
 def test_models_tell_texts_apart_on_held_out_rows(spark, small_dir):
     documents, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.fit_quality(documents, labels.where("doc_id % 5 <> 0"))
