@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bgpscope.llm import (decontaminate, exact, language, language_model, packing, passages, privacy, quality,
                           similarity)
 
-#: Documents whose id falls into this fifth are kept out of learning, to measure on.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+def held_out() -> Column:
+    """Whether a document falls into the fifth kept out of learning, to measure on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,9 +49,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from labels outside the held-out fifth."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = quality.fit_quality(documents, table(spark, tables_dir, "labels").where(~HELD_OUT))
+    model = quality.fit_quality(documents, table(spark, tables_dir, "labels").where(~held_out()))
     return quality.score_quality(documents, model).select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def score_by_language_models(spark: SparkSession, tables_dir: str) -> DataFrame:
