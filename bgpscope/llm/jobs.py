@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bgpscope.llm import (decontaminate, exact, language, language_model, packing, passages, privacy, quality,
-                          similarity)
+from bgpscope.llm import (decontaminate, exact, fill_middle, language, language_model, mixing, packing, passages, privacy,
+                          quality, similarity)
+from bgpscope.session import checkpoint_root
 
 
 def held_out() -> Column:
@@ -74,3 +76,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     cut = passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all sources to half as many words again as there are, by the weights 3, 1, 2 in turn.
+
+    Texts are read once; the words and tickets of documents are stored for the steps after that.
+    """
+    path = f"{checkpoint_root(spark)}/mixing-{uuid.uuid4().hex}"
+    mixing.measured(table(spark, tables_dir, "documents")).write.parquet(path)
+    documents = spark.read.parquet(path)
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (place - 1) % 3 + 1)
+    sources = mixing.source_sizes(documents).withColumn("weight", weights)
+    plan = mixing.plan_mixture(documents, mixing.share_out(sources, budget=1.5, max_epochs=2))
+    return mixing.taken(documents, plan)
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents rearranged for learning to fill gaps, with digests of the output and of the text read back."""
+    cut = fill_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    restored = fill_middle.original_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
