@@ -70,25 +70,30 @@ def same_source(left: str, right: str) -> Column:
     return F.col(f"{left}.source").eqNullSafe(F.col(f"{right}.source"))
 
 
+def range_of(ticket: Column) -> Column:
+    return F.shiftright(ticket, TICKET_BITS - RANGE_BITS)
+
+
 def plan_mixture(documents: DataFrame, targets: DataFrame) -> DataFrame:
-    """How to meet each source's target: ``source, source_size, target, copies, last_ticket``.
+    """How to meet each source's target: ``source, range, source_size, target, copies, last_ticket``.
 
     Every document is taken ``copies`` times, and once more if its ticket is
     not above ``last_ticket``.  A source misses its target by at most half of
-    the document at the border.
+    the document at the border.  There is one row for each range of tickets
+    that a source has, so that documents find their row by source and range
+    and a large source is dealt out to many tasks.
     """
     copies = F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0))
     plan = (targets.select("source", "source_size", "target", copies.alias("copies"))
             .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")))
 
-    ticket_range = F.shiftright("ticket", TICKET_BITS - RANGE_BITS)
-    ranges = documents.groupBy("source", ticket_range.alias("range")).agg(F.sum("size").alias("size"))
+    ranges = documents.groupBy("source", range_of(F.col("ticket")).alias("range")).agg(F.sum("size").alias("size"))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("range"))
     borders = (ranges.withColumn("upto", upto).alias("r").join(plan.alias("p"), same_source("r", "p"))
                .where("upto - size < rest and rest <= upto")
                .select("r.source", "range", "rest", (F.col("upto") - F.col("size")).alias("before")))
 
-    at_border = (documents.withColumn("range", ticket_range).alias("d")
+    at_border = (documents.withColumn("range", range_of(F.col("ticket"))).alias("d")
                  .join(borders.alias("b"), same_source("d", "b") & (F.col("d.range") == F.col("b.range")))
                  .groupBy("d.source", "ticket", "b.range", "rest", "before").agg(F.sum("size").alias("size")))
     upto = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("ticket"))
@@ -96,23 +101,26 @@ def plan_mixture(documents: DataFrame, targets: DataFrame) -> DataFrame:
     below = F.shiftleft("range", TICKET_BITS - RANGE_BITS) - 1
     last = (at_border.withColumn("upto", upto).groupBy("source")
             .agg(F.coalesce(F.max(nearer), F.max(below)).alias("last_ticket")))
-    return (plan.alias("p").join(last.alias("l"), same_source("p", "l"), "left")
-            .select("p.source", "source_size", "target", "copies", F.coalesce("last_ticket", F.lit(-1)).alias("last_ticket")))
+    whole = (plan.alias("p").join(last.alias("l"), same_source("p", "l"), "left")
+             .select("p.source", "source_size", "target", "copies", F.coalesce("last_ticket", F.lit(-1)).alias("last_ticket")))
+    return (ranges.alias("r").join(whole.alias("w"), same_source("r", "w"))
+            .select("r.source", "range", "source_size", "target", "copies", "last_ticket"))
 
 
-def repetitions(ticket: Column) -> Column:
-    """How often a document with this ticket is taken, beside its source's plan."""
-    return F.col("copies") + (ticket <= F.col("last_ticket")).cast("long")
+def planned(documents: DataFrame, ticket: Column, plan: DataFrame) -> DataFrame:
+    """Documents with their row of the plan and ``times``, how often they are taken, in a column ``_plan``."""
+    return (documents.alias("d").join(plan.alias("p"), same_source("d", "p") & (range_of(ticket) == F.col("p.range")))
+            .select("d.*", F.struct("p.*", (F.col("copies") + (ticket <= F.col("last_ticket")).cast("long")).alias("times")).alias("_plan")))
 
 
 def taken(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """``doc_id, size, source_size, target, taken`` of every measured document."""
-    return documents.alias("d").join(plan.alias("p"), same_source("d", "p")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * repetitions(F.col("ticket"))).alias("taken"))
+    return planned(documents, F.col("d.ticket"), plan).select(
+        "doc_id", "size", "_plan.source_size", "_plan.target", (F.col("size") * F.col("_plan.times")).alias("taken"))
 
 
 def mixture(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """The documents themselves, each row as often as the plan takes it."""
-    times = repetitions(ticket_of(F.col("d.doc_id"), F.col("d.text"), seed)).cast("int")
-    copies = F.explode(F.array_repeat(F.lit(True), times))
-    return documents.alias("d").join(plan.alias("p"), same_source("d", "p")).select("d.*", copies.alias("_copy")).drop("_copy")
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("_plan.times").cast("int")))
+    return (planned(documents, ticket_of(F.col("d.doc_id"), F.col("d.text"), seed), plan)
+            .withColumn("_copy", copies).drop("_copy", "_plan"))
