@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bgpscope.operators import cleaning, detection, discovery, registry as reg, reports
-from bgpscope.plans import store
+from bgpscope.plans import registry as registry_jobs, store
 from bgpscope.session import checkpoint_root
 from bgpscope.sources import responses
 from bgpscope.sources.tables import Tables
@@ -241,8 +241,12 @@ def asns_by_role(spark, base):
 
 
 def upsert_registry(spark, base):
-    t = _t(spark, base)
-    return reg.upsert_registry(t.asn_registry, t.registry_edits)
+    return registry_jobs.apply_edits(spark, base)
+
+
+def registry_history(spark, base):
+    """Every version of every registry entry; the current registry is stored beside them."""
+    return registry_jobs.keep_history(spark, base)[0]
 
 
 def remove_asns(spark, base):
@@ -338,22 +342,17 @@ def rank_candidates(spark, base):
 
 
 def register_mitigators(spark, base, as_of=AS_OF):
-    t = _t(spark, base)
-    found = discover_mitigators(spark, base)
-    added = reg.register_mitigators(t.asn_registry, found, as_of)
-    return reg.with_mitigators(t.asn_registry, added)
+    return registry_jobs.register_discovered(spark, base, as_of).registry
 
 
 def onboard_owners(spark, base, as_of=AS_OF):
     """Apply registry edits, then register providers upstream of newly saved owners."""
-    t = _t(spark, base)
-    updated = reg.upsert_registry(t.asn_registry, t.registry_edits)
-    new_owners = reg.winning_edits(t.registry_edits).filter(F.col("type") == "owner").select(
-        F.col("asn").alias("owner_asn"))
-    edges = _edges(spark, base).join(new_owners, "owner_asn", "left_semi")
-    found = discovery.mitigators_per_owner(edges, t.asn_lookups).select("asn", "name", "country")
-    added = reg.register_mitigators(updated, found, as_of)
-    return reg.with_mitigators(updated, added)
+    return registry_jobs.onboard_owners(spark, base, as_of).registry
+
+
+def discover_and_register(spark, base, as_of=AS_OF):
+    """The providers that the weekly search added to the registry."""
+    return registry_jobs.register_discovered(spark, base, as_of).added.select("asn", "name", "country", "type")
 
 
 # Storage jobs ---------------------------------------------------------------------
@@ -387,9 +386,3 @@ def ingest_announcements(spark, base):
 def ingest_routing_table(spark, base):
     from bgpscope.plans import ingest
     return ingest.ingest_routing_table(spark, base)
-
-
-def discover_and_register(spark, base):
-    from bgpscope.plans import ingest
-    added, _path, _count = ingest.discover_and_register(spark, base)
-    return added

@@ -97,12 +97,18 @@ def _named(df: DataFrame) -> DataFrame:
                      display_country(F.col("_p_country")).alias("country"))
 
 
+def candidates_among(asns: DataFrame, lookups: DataFrame,
+                     rules: CandidateRules = DISCOVERY_RULES) -> DataFrame:
+    """Display name and country of those ``asn`` values that look like protection providers."""
+    df = _with_profile(asns, lookups)
+    df = df.filter(candidate_flag(F.col("asn"), F.col("_p_name"), F.col("_p_desc"), rules))
+    return _named(df)
+
+
 def name_candidates(edges: DataFrame, lookups: DataFrame,
                     rules: CandidateRules = DISCOVERY_RULES) -> DataFrame:
     """Display name and country of every candidate upstream."""
-    df = _with_profile(_upstreams(edges), lookups)
-    df = df.filter(candidate_flag(F.col("asn"), F.col("_p_name"), F.col("_p_desc"), rules))
-    return _named(df)
+    return candidates_among(_upstreams(edges), lookups, rules)
 
 
 def _owner_asns(registry: DataFrame) -> DataFrame:
@@ -118,10 +124,7 @@ def discover_mitigators(edges: DataFrame, lookups: DataFrame, registry: DataFram
     """
     owners = _owner_asns(registry) if owners is None else owners.select("asn")
     searched = edges.join(owners.withColumnRenamed("asn", "owner_asn"), "owner_asn", "left_semi")
-    ups = _upstreams(searched).join(owners, "asn", "left_anti")
-    df = _with_profile(ups, lookups)
-    df = df.filter(candidate_flag(F.col("asn"), F.col("_p_name"), F.col("_p_desc"), rules))
-    return _named(df)
+    return candidates_among(_upstreams(searched).join(owners, "asn", "left_anti"), lookups, rules)
 
 
 def mitigators_per_owner(edges: DataFrame, lookups: DataFrame,

@@ -167,28 +167,3 @@ def ingest_routing_table(spark: SparkSession, base: str, target: Store | None =
     return store.read_routes(spark, target.path("routes"), ROUTE_COLUMNS + ["is_fallback"]).select(
         "prefix", "origin_asn", "as_path", "as_path_list", "communities", "source",
         "collected_at", "is_mitigated", "mitigator_asn", "is_fallback", "raw_data")
-
-
-# Discovery -------------------------------------------------------------------------
-
-def discover_and_register(spark: SparkSession, base: str, registry_root: str | None = None,
-                          registry: DataFrame | None = None,
-                          as_of: str = "2026-10-31 00:00:00") -> tuple[DataFrame, str, int]:
-    """Weekly job: find new providers upstream of owners and add them to the registry.
-
-    Failed and unparsable neighbour lists are skipped.  The updated registry
-    is written to a new folder (returned) and the added rows are returned
-    with their count; running the job again on that registry adds nothing.
-    """
-    from bgpscope.operators import discovery, registry as reg
-    t = Tables(spark, base)
-    current = registry if registry is not None else t.asn_registry
-    edges = responses.upstream_edges(t.neighbour_lists)
-    found = discovery.discover_mitigators(edges, t.asn_lookups, current)
-    added = reg.register_mitigators(current, found, as_of).cache()
-    n_added = added.count()
-    root = registry_root or store.new_location(checkpoint_root(spark), "registry")
-    path = store.write_registry(reg.with_mitigators(current, added), root)
-    result = spark.read.parquet(path).join(added.select("asn"), "asn", "left_semi")
-    added.unpersist()
-    return result.select("asn", "name", "country", "type"), path, n_added

@@ -12,10 +12,14 @@ live partitions it replaces; a plan never overwrites a path it reads.
   that received fresh rows.
 * Events are partitioned by ``source``; a rebuild replaces the source's partition.
 
-Spark writes a replaced partition aside and moves it into place at the end,
-so a failed write leaves the stored rows as they were.  Each replaced
-partition also gets one marker row without data, so that a replay without any
-row empties it; readers skip markers.
+* Small tables that are replaced as a whole (the registry and its history) are
+  kept as numbered versions.  A version counts once Spark has marked its write
+  as complete, so readers see the old table until the new one is whole.
+
+Spark writes replaced partitions aside and moves them into place one by one at
+the end.  A job that dies while moving can leave some of them old; running it
+again completes them.  Each replaced partition also gets one marker row without
+data, so that a replay without any row empties it; readers skip markers.
 """
 
 from __future__ import annotations
@@ -200,13 +204,27 @@ def read_events(spark: SparkSession, table: str) -> DataFrame:
     return read_partitions(spark, table, EVENTS, "started_at")
 
 
-# Registry -------------------------------------------------------------------------
+# Versioned tables -----------------------------------------------------------------
 
-def write_registry(registry: DataFrame, root: str) -> str:
-    """Write a registry version to a new folder and return its path."""
-    path = new_location(root, "registry")
-    registry.write.mode("overwrite").parquet(path)
-    return path
+def _versions(spark: SparkSession, table: str, file: str) -> list[str]:
+    """Version folders of a table that hold ``file``, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/{file}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted({str(f.getPath().getParent().getName()) for f in found or []})
+
+
+def save_version(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Write a small table as a new version, which becomes current once complete; return it read back."""
+    last = _versions(spark, table, "*")[-1:] or ["version-000000"]
+    path = f"{table}/version-{int(last[0].split('-')[1]) + 1:06d}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
+    """The newest complete version of a table, or None before the first."""
+    complete = _versions(spark, table, "_SUCCESS")
+    return spark.read.schema(schema).parquet(f"{table}/{complete[-1]}") if complete else None
 
 
 # CSV ----------------------------------------------------------------------------------

@@ -87,3 +87,10 @@ EVENT_COLUMNS = ["source", "prefix", "origin_asn", "mitigator_asn", "started_at"
                  "ended_at", "duration_seconds"]
 
 REGISTRY_COLUMNS = ["asn", "name", "type", "country", "city", "state", "updated_at"]
+
+# Every version of every registry entry; the bounds are NULL where open.
+REGISTRY_HISTORY = _struct(
+    ("asn", LongType()), ("version", IntegerType()), ("name", StringType()), ("type", StringType()),
+    ("country", StringType()), ("city", StringType()), ("state", StringType()),
+    ("updated_at", TimestampType()), ("set_by", StringType()), ("valid_from", TimestampType()),
+    ("valid_to", TimestampType()))
