@@ -8,7 +8,7 @@ snapshots of one key in which every path was mitigated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bgpscope.functions.numeric import ratio_half_up, whole_seconds
@@ -65,3 +65,41 @@ def attack_events(snapshots: DataFrame) -> DataFrame:
 
 def events_from_routes(routes: DataFrame) -> DataFrame:
     return attack_events(mitigation_snapshots(routes)).select(*EVENT_COLUMNS)
+
+
+# One more collection ------------------------------------------------------------------
+
+def events_before(events: DataFrame, at: Column) -> DataFrame:
+    """Events of one source as they stood before the collection at ``at`` was known."""
+    ended = F.col("ended_at") < at
+    return (events.filter(F.col("started_at") < at)
+            .withColumns({"duration_seconds": F.when(ended, F.col("duration_seconds")),
+                          "ended_at": F.when(ended, F.col("ended_at"))}))
+
+
+def event_changes(before: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What the snapshots of one more collection do to the events before it.
+
+    Adds ``change`` (``opened``, ``closed``, ``ongoing`` or ``none``) and
+    ``started_at`` of the event concerned.  A key is under attack exactly when
+    it has an event without an end, so no earlier snapshot is read.
+    """
+    under_attack = before.filter(F.col("ended_at").isNull()).select(*EVENT_KEY, F.col("started_at").alias("_since"))
+    full, since = F.col("is_fully_mitigated"), F.col("_since")
+    change = (F.when(full & since.isNull(), "opened").when(full, "ongoing")
+              .when(since.isNotNull(), "closed").otherwise("none"))
+    return (snapshots.join(under_attack, EVENT_KEY, "left")
+            .withColumns({"change": change, "started_at": F.coalesce(since, F.when(full, F.col("collection_ts")))})
+            .drop("_since"))
+
+
+def events_after(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Events of one source once the changes of a collection are applied."""
+    closed = changes.filter(F.col("change") == "closed").select(*EVENT_KEY, "started_at", F.col("collection_ts").alias("_end"))
+    duration = F.coalesce("duration_seconds", whole_seconds(F.col("_end"), F.col("started_at")))
+    kept = (before.join(closed, [*EVENT_KEY, "started_at"], "left")
+            .withColumns({"duration_seconds": duration, "ended_at": F.coalesce("ended_at", "_end")}))
+    opened = changes.filter(F.col("change") == "opened").select(
+        *EVENT_KEY, "mitigator_asn", "started_at", F.lit(None).cast("timestamp").alias("ended_at"),
+        F.lit(None).cast("long").alias("duration_seconds"))
+    return kept.select(*EVENT_COLUMNS).unionByName(opened)

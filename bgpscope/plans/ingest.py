@@ -9,6 +9,7 @@ session's ``spark.checkpoint.dir``) holding these tables:
 ``runs``         the run table of the source's collections
 ``snapshots``    per-collection mitigation snapshots (done runs only)
 ``events``       attack events, partitioned by source
+``run_report``   what the newest run changed, one version per report
 
 All writes replace whole partitions, so re-running a job or replaying a
 collection leaves every table as a single run would.  A job that stops
@@ -19,12 +20,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bgpscope.operators import cleaning, detection, reports
 from bgpscope.plans import store
-from bgpscope.schemas import ROUTE_COLUMNS
+from bgpscope.schemas import ROUTE_COLUMNS, SNAPSHOTS
 from bgpscope.session import checkpoint_root
 from bgpscope.sources import responses
 from bgpscope.sources.tables import Tables
@@ -90,60 +91,112 @@ def _raw_with_ids(raw: DataFrame) -> DataFrame:
     return raw.withColumn("id", rid).drop("_pos", "_matched")
 
 
-def _finish(spark: SparkSession, target: Store, source: str, routes: DataFrame,
-            log: DataFrame, as_of) -> None:
-    """Store routes, write the run table, then upsert snapshots and rebuild events.
+def _store_runs(spark: SparkSession, target: Store, source: str, routes: DataFrame,
+                log: DataFrame, as_of) -> list[str]:
+    """Store the routes of the logged runs, their run rows and their snapshots.
 
-    Snapshots are taken only for collections whose run finished without error,
-    so a half-delivered collection cannot open or close an event, and from
-    the stored routes without fallbacks, so the inputs are parsed once.
+    Snapshots are taken only of runs that finished without error, so a
+    half-delivered collection cannot open or close an event, and from the
+    stored routes without fallbacks, so the inputs are parsed once.  Stored
+    tables are read only where these runs are.  Returns the names of the
+    collections whose snapshots are new.
     """
-    ours = log.filter(F.col("source") == source).select("source", "collected_at")
-    store.append_routes(routes, target.path("routes"), routes.columns, replaced=ours)
-    stored = store.read_routes(spark, target.path("routes"), routes.columns)
-    runs = reports.collection_runs(log.filter(F.col("source") == source), stored)
-    runs.write.mode("overwrite").parquet(target.path("runs"))
-    done = spark.read.parquet(target.path("runs")).filter(F.col("status") == "done")
-    done_keys = log.join(done.select("id"), "id", "left_semi").select("source", "collected_at")
-    seen = stored.filter(~F.col("is_fallback")) if "is_fallback" in stored.columns else stored
-    fresh_routes = seen.join(done_keys, ["source", "collected_at"], "left_semi")
-    fresh = detection.mitigation_snapshots(fresh_routes)
-    store.upsert_snapshots(spark, target.path("snapshots"), fresh, as_of, target.staging)
-    snaps = store.read_snapshots(spark, target.path("snapshots"))
-    rebuilt = detection.attack_events(snaps.filter(F.col("source") == source))
-    store.replace_events(spark, target.path("events"), source, rebuilt, target.staging)
+    log = log.filter(F.col("source") == source)
+    store.append_routes(routes, target.path("routes"), routes.columns, replaced=log)
+    names = store.collection_names(log, "collected_at")
+    stored = store.read_routes(spark, target.path("routes"), routes.columns, names)
+    runs = reports.collection_runs(log, stored).join(log.select("id", "collected_at"), "id")
+    store.write_runs(runs, target.path("runs"))
+    done = store.read_runs(spark, target.path("runs"), names).filter(F.col("status") == "done")
+    names = store.collection_names(done, "collected_at")
+    seen = store.read_routes(spark, target.path("routes"), routes.columns, names)
+    seen = seen.filter(~F.col("is_fallback")) if "is_fallback" in seen.columns else seen
+    store.upsert_snapshots(spark, target.path("snapshots"), detection.mitigation_snapshots(seen), as_of, target.staging)
+    return names
+
+
+def rebuild_events(spark: SparkSession, target: Store, source: str) -> None:
+    """Replace a source's events by those of its whole snapshot history."""
+    history = store.read_partitions(spark, target.path("snapshots"), SNAPSHOTS, "collection_ts", source=source)
+    store.replace_events(spark, target.path("events"), source, detection.attack_events(history), target.staging)
 
 
 def _owners_exist(registry: DataFrame) -> bool:
     return registry.filter(F.col("type") == "owner").limit(1).count() > 0
 
 
+def _announced_routes(t: Tables, only: Column) -> DataFrame:
+    """Clean ``ripe`` routes of the collections that ``only`` selects by ``collected_at``."""
+    announced = responses.announced_prefixes(t.prefix_lists.filter(only), t.asn_registry)
+    matched = responses._match_status(announced, t.prefix_status.filter(only), "inner")
+    return cleaning.clean_routes(_raw_with_ids(responses._status_routes(matched, "ripe")), t.asn_registry)
+
+
 def ingest_announcements(spark: SparkSession, base: str, target: Store | None = None,
-                         as_of: str = "2026-10-31 00:00:00") -> DataFrame:
+                         as_of: str = "2026-10-31 00:00:00", only: Column | None = None) -> DataFrame:
     """The ``ripe`` collection job.
 
     Announced prefixes are matched to their routing-status responses, turned
     into raw routes, cleaned and tagged with the registry as read now, and
     stored per collection (failed runs included).  Runs are summarised; done
     runs feed the snapshot upsert, and the source's events are rebuilt from
-    its whole snapshot history.  With no owners nothing is written.
+    its whole snapshot history.  With no owners nothing is written.  ``only``,
+    a condition on ``collected_at``, restricts the job to some collections.
     """
     t = Tables(spark, base)
-    registry = t.asn_registry
     target = target or new_store(spark, "ripe-store")
-    cols = [c for c in ROUTE_COLUMNS if c != "id"]
-    if not _owners_exist(registry):
-        return spark.createDataFrame([], store.route_schema(cols))
-    announced = responses.announced_prefixes(t.prefix_lists, registry)
-    matched = responses._match_status(announced, t.prefix_status, "inner")
-    raw = _raw_with_ids(responses._status_routes(matched, "ripe"))
-    routes = cleaning.clean_routes(raw, registry)
-    _finish(spark, target, "ripe", routes, t.collection_log, as_of)
+    only = F.lit(True) if only is None else only
+    if not _owners_exist(t.asn_registry):
+        return spark.createDataFrame([], store.route_schema([c for c in ROUTE_COLUMNS if c != "id"]))
+    _store_runs(spark, target, "ripe", _announced_routes(t, only), t.collection_log.filter(only), as_of)
+    rebuild_events(spark, target, "ripe")
     return store.read_routes(spark, target.path("routes"), ROUTE_COLUMNS).select(
         "prefix", "origin_asn", "as_path", "as_path_list", "communities", "source",
         "collected_at", "is_mitigated", "mitigator_asn", "raw_data")
 
 
+def newest_announcement_run(t: Tables) -> int | None:
+    """Collection time (epoch microseconds) of the newest successful ``ripe`` run with prefix lists."""
+    status = reports.run_status(F.col("finished_at"), F.col("error_msg"))
+    runs = (t.collection_log.filter((F.col("source") == "ripe") & (status == "done"))
+            .join(t.prefix_lists.select("collected_at").distinct(), "collected_at", "left_semi"))
+    return runs.agg(F.unix_micros(F.max("collected_at"))).first()[0]
+
+
+RUN_REPORT = ["collection_ts", "prefix", "origin_asn", "total_paths", "mitigated_paths", "is_fully_mitigated",
+              "mitigator_asn", "change", "started_at"]
+
+
+def collect_newest_run(spark: SparkSession, base: str, target: Store, as_of: str = "2026-10-31 00:00:00") -> DataFrame:
+    """Add the newest ``ripe`` run to a store and report which prefixes came under attack or recovered.
+
+    Inputs and stored tables are read for this run only; of the events, the
+    source's own.  An event without an end tells that its prefix was under
+    attack, so the snapshot history is read only if the store already holds a
+    later run and the events have to be rebuilt.  Running the job again changes
+    neither the store nor the report.
+    """
+    t = Tables(spark, base)
+    newest = newest_announcement_run(t)
+    at = F.timestamp_micros(F.lit(newest))
+    if newest is None or not _owners_exist(t.asn_registry):
+        names = []
+    else:
+        only = F.col("collected_at") == at
+        names = _store_runs(spark, target, "ripe", _announced_routes(t, only), t.collection_log.filter(only), as_of)
+
+    def changes() -> tuple[DataFrame, DataFrame]:
+        before = detection.events_before(store.read_events(spark, target.path("events"), "ripe"), at)
+        return before, detection.event_changes(before, store.read_snapshots(spark, target.path("snapshots"), names))
+
+    if names and store.has_later_snapshots(spark, target.path("snapshots"), "ripe", newest):
+        rebuild_events(spark, target, "ripe")
+    elif names:
+        updated = detection.events_after(*changes())
+        store.replace_events(spark, target.path("events"), "ripe", updated, target.staging)
+    return store.save_version(spark, changes()[1].select(*RUN_REPORT), target.path("run_report"))
+
+
 def ingest_routing_table(spark: SparkSession, base: str, target: Store | None = None,
                          as_of: str = "2026-10-31 00:00:00") -> DataFrame:
     """The ``bgpview`` collection job from routing-table dumps.
@@ -163,7 +216,8 @@ def ingest_routing_table(spark: SparkSession, base: str, target: Store | None =
     raw = raw.withColumn("id", F.xxhash64("source", "collected_at", "prefix", "origin_asn",
                                           "as_path", "is_fallback", "raw_data"))
     routes = cleaning.clean_routes(raw, registry, extra_columns=("is_fallback",))
-    _finish(spark, target, "bgpview", routes, t.collection_log, as_of)
+    _store_runs(spark, target, "bgpview", routes, t.collection_log, as_of)
+    rebuild_events(spark, target, "bgpview")
     return store.read_routes(spark, target.path("routes"), ROUTE_COLUMNS + ["is_fallback"]).select(
         "prefix", "origin_asn", "as_path", "as_path_list", "communities", "source",
         "collected_at", "is_mitigated", "mitigator_asn", "is_fallback", "raw_data")

@@ -26,11 +26,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from bgpscope.schemas import (EVENT_COLUMNS, ROUTE_COLUMNS, ROUTES, SNAPSHOTS, SNAPSHOT_KEY,
+from bgpscope.schemas import (EVENT_COLUMNS, ROUTE_COLUMNS, ROUTES, RUNS, SNAPSHOTS, SNAPSHOT_KEY,
                               SNAPSHOT_MEASURES)
 
 COLLECTION_KEY = "collection_us"
@@ -70,11 +70,34 @@ def replace_partitions(rows: DataFrame, replaced: DataFrame, table: str, ts_col:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def read_partitions(spark: SparkSession, table: str, schema: StructType, marked_by: str) -> DataFrame:
-    """Stored rows without markers; no rows where nothing has been stored yet."""
+def _collection_name() -> Column:
+    return F.concat(F.col(SOURCE_KEY), F.lit("/"), F.col(COLLECTION_KEY).cast("string"))
+
+
+def collection_names(rows: DataFrame, ts_col: str) -> list[str]:
+    """Names of the collections that rows belong to, for reading only those.
+
+    There is one name per collection run, however many rows a run delivered.
+    """
+    keys = _with_keys(rows.select("source", ts_col).distinct(), ts_col)
+    return sorted(name for (name,) in keys.select(_collection_name()).collect())
+
+
+def read_partitions(spark: SparkSession, table: str, schema: StructType, marked_by: str,
+                    collections: list[str] | None = None, source: str | None = None) -> DataFrame:
+    """Stored rows without markers; no rows where nothing has been stored yet.
+
+    ``collections`` (see :func:`collection_names`) and ``source`` restrict the
+    partitions that are read.
+    """
     if not _exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).where(F.col(marked_by).isNotNull()).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(table)
+    if collections is not None:
+        rows = rows.where(_collection_name().isin(collections))
+    if source is not None:
+        rows = rows.where(F.col(SOURCE_KEY) == f"of-{source}")
+    return rows.where(F.col(marked_by).isNotNull()).select(*schema.names)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -105,9 +128,21 @@ def route_schema(columns: list[str]) -> StructType:
     return StructType([fields[c] for c in columns])
 
 
-def read_routes(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a routes table back."""
-    return read_partitions(spark, table, route_schema(columns or ROUTE_COLUMNS), "prefix")
+def read_routes(spark: SparkSession, table: str, columns: list[str] | None = None,
+                collections: list[str] | None = None) -> DataFrame:
+    """Read a routes table back, or only the named collections of it."""
+    return read_partitions(spark, table, route_schema(columns or ROUTE_COLUMNS), "prefix", collections)
+
+
+# Runs ---------------------------------------------------------------------------
+
+def write_runs(runs: DataFrame, table: str) -> None:
+    """Store run rows, each with its collection."""
+    replace_partitions(runs.select(*RUNS.names), runs.select("source", "collected_at").limit(0), table, "collected_at", "id")
+
+
+def read_runs(spark: SparkSession, table: str, collections: list[str] | None = None) -> DataFrame:
+    return read_partitions(spark, table, RUNS, "id", collections)
 
 
 # Snapshots ----------------------------------------------------------------------
@@ -145,14 +180,23 @@ def stamp_snapshots(snapshots: DataFrame, created_at) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, table: str) -> None:
-    _dynamic_overwrite(_with_keys(snapshots, "collection_ts"), table, [SOURCE_KEY, COLLECTION_KEY])
+    keys = [SOURCE_KEY, COLLECTION_KEY]
+    _dynamic_overwrite(_with_keys(snapshots, "collection_ts").hint("rebalance", *keys), table, keys)
 
 
 STORED_SNAPSHOTS = StructType([*SNAPSHOTS.fields, StructField("id", LongType()), StructField("created_at", TimestampType())])
 
 
-def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
-    return read_partitions(spark, table, STORED_SNAPSHOTS, "collection_ts")
+def read_snapshots(spark: SparkSession, table: str, collections: list[str] | None = None) -> DataFrame:
+    return read_partitions(spark, table, STORED_SNAPSHOTS, "collection_ts", collections)
+
+
+def has_later_snapshots(spark: SparkSession, table: str, source: str, at_us: int) -> bool:
+    """Whether a source has snapshots of a later collection; decided by partition names."""
+    if not _exists(spark, table):
+        return False
+    rows = spark.read.schema(STORED_SNAPSHOTS).parquet(table)
+    return not rows.where((F.col(SOURCE_KEY) == f"of-{source}") & (F.col(COLLECTION_KEY) > at_us)).isEmpty()
 
 
 def upsert_snapshots(spark: SparkSession, table: str, fresh: DataFrame, as_of,
@@ -165,13 +209,7 @@ def upsert_snapshots(spark: SparkSession, table: str, fresh: DataFrame, as_of,
     new = new_location(staging_root, "snapshots-fresh")
     write_snapshots(fresh.select(*SNAPSHOT_KEY, *SNAPSHOT_MEASURES), new)
     fresh = read_partitions(spark, new, SNAPSHOTS, "collection_ts")
-    touched = _with_keys(fresh, "collection_ts").select(SOURCE_KEY, COLLECTION_KEY).distinct()
-    stored = spark.createDataFrame([], STORED_SNAPSHOTS)
-    if _exists(spark, table):
-        keys = [StructField(SOURCE_KEY, StringType()), StructField(COLLECTION_KEY, LongType())]
-        # The join is on partition columns, so untouched collections are not read.
-        stored = (spark.read.schema(StructType([*STORED_SNAPSHOTS.fields, *keys])).parquet(table)
-                  .join(touched, [SOURCE_KEY, COLLECTION_KEY], "left_semi").drop(SOURCE_KEY, COLLECTION_KEY))
+    stored = read_snapshots(spark, table, collection_names(fresh, "collection_ts"))
     staging = new_location(staging_root, "snapshots-staging")
     write_snapshots(merge_snapshots(stored, fresh, as_of), staging)
     write_snapshots(read_snapshots(spark, staging), table)
@@ -200,8 +238,8 @@ def write_events(events: DataFrame, table: str) -> None:
     _dynamic_overwrite(_with_keys(events.select(*EVENT_COLUMNS), None), table, [SOURCE_KEY])
 
 
-def read_events(spark: SparkSession, table: str) -> DataFrame:
-    return read_partitions(spark, table, EVENTS, "started_at")
+def read_events(spark: SparkSession, table: str, source: str | None = None) -> DataFrame:
+    return read_partitions(spark, table, EVENTS, "started_at", source=source)
 
 
 # Versioned tables -----------------------------------------------------------------

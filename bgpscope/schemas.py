@@ -71,6 +71,11 @@ ROUTES = _struct(
     ("is_mitigated", BooleanType()), ("mitigator_asn", LongType()),
     ("raw_data", StringType()))
 
+RUNS = _struct(
+    ("id", LongType()), ("source", StringType()), ("collected_at", TimestampType()),
+    ("status", StringType()), ("started_at", TimestampType()), ("finished_at", TimestampType()),
+    ("records_found", LongType()), ("error_msg", StringType()))
+
 SNAPSHOT_KEY = ["source", "collection_ts", "prefix", "origin_asn"]
 SNAPSHOT_MEASURES = ["total_paths", "mitigated_paths", "mitigation_ratio",
                      "is_fully_mitigated", "mitigator_asn"]

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bgpscope.operators import cleaning, detection, reports
 from bgpscope.plans import store
-from bgpscope.plans.ingest import Store
+from bgpscope.plans.ingest import Store, rebuild_events
 from bgpscope.schemas import ASN_REGISTRY, COLLECTION_LOG, ROUTE_FEED
 
 
@@ -47,18 +47,18 @@ def process_manifests(spark: SparkSession, manifests: DataFrame, feed: DataFrame
     try:
         status = reports.run_status(F.col("finished_at"), F.col("error_msg"))
         done = finished.filter(status == "done").select("source", "collected_at").distinct()
+        # One batch holds a few manifests, so their times can filter the feed's scan.
+        times = [us for (us,) in done.select(F.unix_micros("collected_at")).distinct().collect()]
         n_done = done.count()
         if n_done:
-            rows = feed.join(done, ["source", "collected_at"], "left_semi")
+            own = F.col("collected_at").isin([F.timestamp_micros(F.lit(us)) for us in times])
+            rows = feed.filter(own).join(done, ["source", "collected_at"], "left_semi")
             routes = cleaning.clean_routes(rows, registry)
             fresh = detection.mitigation_snapshots(routes)
             store.upsert_snapshots(spark, target.path("snapshots"), fresh, as_of,
                                    target.staging)
-            snaps = store.read_snapshots(spark, target.path("snapshots"))
             for (source,) in done.select("source").distinct().collect():
-                rebuilt = detection.attack_events(snaps.filter(F.col("source") == source))
-                store.replace_events(spark, target.path("events"), source, rebuilt,
-                                     target.staging)
+                rebuild_events(spark, target, source)
         finished.select("id").write.mode("append").parquet(target.path("processed_runs"))
         return n_done
     finally:
