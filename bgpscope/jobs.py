@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bgpscope.operators import cleaning, detection, discovery, registry as reg, reports
-from bgpscope.plans import registry as registry_jobs, store
+from bgpscope.operators import campaigns, cleaning, detection, discovery, hijacks, registry as reg, reports
+from bgpscope.plans import dashboard, ingest, registry as registry_jobs, store
 from bgpscope.session import checkpoint_root
 from bgpscope.sources import responses
 from bgpscope.sources.tables import Tables
@@ -140,6 +140,26 @@ def provider_daily_coverage(spark, base):
     return reports.provider_daily_coverage(routes(spark, base), _t(spark, base).asn_registry)
 
 
+def stored_events(spark, base):
+    """Attack events, written once so that several steps can read them."""
+    table = store.new_location(checkpoint_root(spark), "events")
+    store.write_events(events(spark, base), table)
+    return store.read_events(spark, table)
+
+
+def attack_campaigns(spark, base):
+    return campaigns.attack_campaigns(stored_events(spark, base))
+
+
+def attack_dossiers(spark, base):
+    return campaigns.attack_dossiers(routes(spark, base))
+
+
+def hijack_suspects(spark, base):
+    t = _t(spark, base)
+    return hijacks.hijack_suspects(routes(spark, base), announced_prefixes(spark, base), t.asn_registry)
+
+
 def mitigator_event_share(spark, base):
     return reports.mitigator_event_share(events(spark, base), _t(spark, base).asn_registry)
 
@@ -350,6 +370,13 @@ def onboard_owners(spark, base, as_of=AS_OF):
     return registry_jobs.onboard_owners(spark, base, as_of).registry
 
 
+def refresh_dashboard(spark, base):
+    """Store the clean routes, then compute every dashboard total from the stored ones."""
+    target = ingest.new_store(spark, "dashboard-store")
+    store.append_routes(routes(spark, base), target.path("routes"))
+    return dashboard.refresh_dashboard(spark, target, registry_jobs.apply_edits(spark, base))
+
+
 def discover_and_register(spark, base, as_of=AS_OF):
     """The providers that the weekly search added to the registry."""
     return registry_jobs.register_discovered(spark, base, as_of).added.select("asn", "name", "country", "type")
@@ -374,15 +401,12 @@ def export_audit_csv(spark, base):
 # Collection jobs ------------------------------------------------------------------
 
 def ingest_feed_routes(spark, base):
-    from bgpscope.plans import ingest
     return ingest.ingest_feed_routes(spark, base)
 
 
 def ingest_announcements(spark, base):
-    from bgpscope.plans import ingest
     return ingest.ingest_announcements(spark, base)
 
 
 def ingest_routing_table(spark, base):
-    from bgpscope.plans import ingest
     return ingest.ingest_routing_table(spark, base)

@@ -1,9 +1,8 @@
 """Validation, normalisation and tagging of raw routes.
 
 Everything here is a narrow transformation: no operator shuffles the route
-feed.  The only side input is the set of mitigator ASNs, a small dimension
-whose size is checked before it is shipped inside the plan as a constant set
-(a set too large for that is joined instead).
+feed.  The only side input is the set of mitigator ASNs, which travels inside
+the plan as a constant set.
 
 Reject reasons, first applicable wins:
 
@@ -19,6 +18,8 @@ Reject reasons, first applicable wins:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,9 +166,17 @@ def asns_by_role(registry: DataFrame, role: str) -> DataFrame:
     return registry.filter(F.col("type") == role).select("asn")
 
 
+def tag_providers(routes: DataFrame, is_provider: Callable[[Column], Column],
+                  path_col: str = "as_path_list") -> DataFrame:
+    """Add ``mitigator_asn`` (the first hop that is a provider) and ``is_mitigated``."""
+    first = F.get(F.filter(F.col(path_col), is_provider), 0)
+    return (with_computed(routes, mitigator_asn=first)
+            .withColumn("is_mitigated", F.col("mitigator_asn").isNotNull()))
+
+
 def tag_mitigation(routes: DataFrame, registry: DataFrame,
                    path_col: str = "as_path_list") -> DataFrame:
-    """Add ``mitigator_asn`` (first mitigator hop in path order) and ``is_mitigated``.
+    """Tag routes by the providers in the registry.
 
     The provider set is part of the registry, which holds at most one row per
     allocated ASN (about a megabyte in all), so it travels to every task as a
@@ -176,9 +185,7 @@ def tag_mitigation(routes: DataFrame, registry: DataFrame,
     asns = sorted(r["asn"] for r in asns_by_role(registry, "mitigator").distinct().collect())
     # ``isin`` over a literal list becomes a hash-set lookup built once
     # per task, so each hop costs O(1) whatever the size of the set.
-    first = F.get(F.filter(F.col(path_col), lambda hop: hop.isin(*asns)), 0)
-    return (with_computed(routes, mitigator_asn=first)
-            .withColumn("is_mitigated", F.col("mitigator_asn").isNotNull()))
+    return tag_providers(routes, lambda hop: hop.isin(*asns), path_col)
 
 
 def tag_feed(feed: DataFrame, registry: DataFrame) -> DataFrame:

@@ -234,6 +234,11 @@ def replace_events(spark: SparkSession, table: str, source: str, rebuilt: DataFr
     replace_partitions(spark.read.schema(EVENTS).parquet(staging), one, table, None, "started_at")
 
 
+def replace_all_events(events: DataFrame, old: DataFrame, table: str) -> None:
+    """Replace the events of every source that has new or ``old`` ones."""
+    replace_partitions(events.select(*EVENT_COLUMNS), old, table, None, "started_at")
+
+
 def write_events(events: DataFrame, table: str) -> None:
     _dynamic_overwrite(_with_keys(events.select(*EVENT_COLUMNS), None), table, [SOURCE_KEY])
 
