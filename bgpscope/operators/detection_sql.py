@@ -49,6 +49,7 @@ FROM islands i LEFT JOIN closers c
 
 
 def with_routes(body: str) -> str:
+    """A statement over clean routes; a body that starts with a comma adds common tables first."""
     return f"WITH clean_routes AS ({CLEAN_ROUTES_SQL}) {body}"
 
 

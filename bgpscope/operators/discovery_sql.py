@@ -102,16 +102,20 @@ def _clean(col: str) -> str:
     return f"nullif(regexp_replace({col}, '^[{_WS}]+|[{_WS}]+$', '', 'g'), '')"
 
 
+VALID_EDITS_SQL = f"""
+SELECT * FROM (
+  SELECT DISTINCT edit_id, asn, {_clean('name')} AS name,
+         regexp_replace(type, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS type,
+         upper({_clean('country')}) AS country, {_clean('city')} AS city,
+         upper({_clean('state')}) AS state, edited_at
+  FROM registry_edits)
+WHERE asn BETWEEN 1 AND 4294967295 AND name IS NOT NULL
+  AND type IN ('owner', 'mitigator', 'transit')
+"""
+
 _WINNING_EDITS = f"""
 SELECT asn, name, type, country, city, state, edited_at AS updated_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY asn ORDER BY edit_id DESC) AS rn FROM (
-    SELECT DISTINCT edit_id, asn, {_clean('name')} AS name,
-           regexp_replace(type, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS type,
-           upper({_clean('country')}) AS country, {_clean('city')} AS city,
-           upper({_clean('state')}) AS state, edited_at
-    FROM registry_edits)
-  WHERE asn BETWEEN 1 AND 4294967295 AND name IS NOT NULL
-    AND type IN ('owner', 'mitigator', 'transit'))
+  SELECT *, row_number() OVER (PARTITION BY asn ORDER BY edit_id DESC) AS rn FROM ({VALID_EDITS_SQL}))
 WHERE rn = 1
 """
 

@@ -7,10 +7,12 @@ session time zone set to UTC.
 
 from __future__ import annotations
 
+from bgpscope.operators import campaigns_sql, hijacks_sql, history_sql
 from bgpscope.operators import cleaning_sql as c
 from bgpscope.operators import detection_sql as d
 from bgpscope.operators import discovery_sql as q
 from bgpscope.operators import reports_sql as r
+from bgpscope.plans import dashboard_sql
 from bgpscope.sources import responses_sql as s
 
 ORACLE_SQL: dict[str, str] = {
@@ -84,5 +86,10 @@ ORACLE_SQL: dict[str, str] = {
     "export_route_csv": r.EXPORT_ROUTE_CSV_SQL,
     "export_audit_csv": r.EXPORT_AUDIT_CSV_SQL,
     "provider_daily_coverage": r.PROVIDER_DAILY_COVERAGE_SQL,
+    "attack_campaigns": campaigns_sql.ATTACK_CAMPAIGNS_SQL,
+    "attack_dossiers": campaigns_sql.ATTACK_DOSSIERS_SQL,
+    "hijack_suspects": hijacks_sql.HIJACK_SUSPECTS_SQL,
+    "registry_history": history_sql.REGISTRY_HISTORY_SQL,
+    "refresh_dashboard": dashboard_sql.REFRESH_DASHBOARD_SQL,
     "event_duration_stats": r.EVENT_DURATION_STATS_SQL,
 }
