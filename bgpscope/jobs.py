@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bgpscope.operators import campaigns, cleaning, detection, discovery, hijacks, registry as reg, reports
+from bgpscope.operators import campaigns, cleaning, detection, discovery, hijacks, registry as reg, reports, visibility
 from bgpscope.plans import dashboard, ingest, registry as registry_jobs, store
 from bgpscope.session import checkpoint_root
 from bgpscope.sources import responses
@@ -155,6 +155,27 @@ def attack_dossiers(spark, base):
     return campaigns.attack_dossiers(routes(spark, base))
 
 
+def stored_snapshots(spark, base):
+    """Snapshots, written once so that several steps can read them."""
+    table = store.new_location(checkpoint_root(spark), "snapshots")
+    snapshots(spark, base).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+def attack_confirmations(spark, base):
+    stored = stored_snapshots(spark, base)
+    return campaigns.attack_confirmations(stored, detection.attack_events(stored))
+
+
+def path_takeovers(spark, base):
+    return visibility.path_takeovers(routes(spark, base), _t(spark, base).asn_registry)
+
+
+def prefix_outages(spark, base):
+    t = _t(spark, base)
+    return visibility.prefix_outages(stored_snapshots(spark, base), t.collection_log, t.asn_registry)
+
+
 def hijack_suspects(spark, base):
     t = _t(spark, base)
     return hijacks.hijack_suspects(routes(spark, base), announced_prefixes(spark, base), t.asn_registry)

@@ -87,3 +87,32 @@ def attack_dossiers(routes: DataFrame) -> DataFrame:
         F.max("at").alias("last_seen"), union("providers").alias("providers"),
         F.count_if(F.col("continues") & F.col("switched")).alias("provider_switches"),
         F.array_compact(union("communities")).alias("communities"))
+
+
+def attack_confirmations(snapshots: DataFrame, events: DataFrame) -> DataFrame:
+    """Each attack event with what the other sources saw of the same prefix while it lasted.
+
+    A snapshot meets a source's events of its prefix by time, not in pairs:
+    both are put in one order, and each snapshot looks back to the event that
+    started last.  It is repeated only for the few other sources with events of
+    that prefix.  ``snapshots`` are read beside ``events``, so pass stored ones.
+    """
+    place = ["prefix", "origin_asn"]
+    event = F.struct("started_at", "ended_at", "mitigator_asn")
+    starts = events.select(*place, "source", F.col("started_at").alias("at"), F.lit(False).alias("is_witness"),
+                           event.alias("event"))
+    watched = events.select(*place, F.col("source").alias("of")).distinct()
+    witnesses = snapshots.join(watched, place).filter(F.col("source") != F.col("of")).select(
+        *place, F.col("of").alias("source"), F.col("collection_ts").alias("at"), F.lit(True).alias("is_witness"),
+        F.col("is_fully_mitigated").alias("full"), F.col("mitigator_asn").alias("seen"))
+    # An event comes before the snapshots of the moment it starts.
+    by_time = Window.partitionBy("source", *place).orderBy("at", "is_witness")
+    looked_back = (starts.unionByName(witnesses, allowMissingColumns=True)
+                   .withColumn("event", F.last("event", ignorenulls=True).over(by_time)).filter(F.col("event").isNotNull())
+                   .select("source", *place, "event.*", "at", "full", "seen", "is_witness"))
+    inside = F.col("is_witness") & (F.col("ended_at").isNull() | (F.col("at") < F.col("ended_at")))
+    agrees = inside & F.col("full")
+    return looked_back.groupBy("source", *place, "started_at", "ended_at").agg(
+        F.count_if(agrees).alias("agreeing"), F.count_if(inside & ~F.col("full")).alias("disagreeing"),
+        F.count_if(agrees & (F.col("seen") == F.col("mitigator_asn"))).alias("same_provider"),
+        F.min(F.when(agrees, F.col("at"))).alias("first_confirmed_at"))

@@ -7,7 +7,7 @@ session time zone set to UTC.
 
 from __future__ import annotations
 
-from bgpscope.operators import campaigns_sql, hijacks_sql, history_sql
+from bgpscope.operators import campaigns_sql, hijacks_sql, history_sql, visibility_sql
 from bgpscope.operators import cleaning_sql as c
 from bgpscope.operators import detection_sql as d
 from bgpscope.operators import discovery_sql as q
@@ -87,6 +87,9 @@ ORACLE_SQL: dict[str, str] = {
     "export_audit_csv": r.EXPORT_AUDIT_CSV_SQL,
     "provider_daily_coverage": r.PROVIDER_DAILY_COVERAGE_SQL,
     "attack_campaigns": campaigns_sql.ATTACK_CAMPAIGNS_SQL,
+    "attack_confirmations": campaigns_sql.ATTACK_CONFIRMATIONS_SQL,
+    "path_takeovers": visibility_sql.PATH_TAKEOVERS_SQL,
+    "prefix_outages": visibility_sql.PREFIX_OUTAGES_SQL,
     "attack_dossiers": campaigns_sql.ATTACK_DOSSIERS_SQL,
     "hijack_suspects": hijacks_sql.HIJACK_SUSPECTS_SQL,
     "registry_history": history_sql.REGISTRY_HISTORY_SQL,
