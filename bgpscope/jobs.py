@@ -35,6 +35,11 @@ def routes(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_routes(t.route_feed, t.asn_registry)
 
 
+def untagged_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Clean routes for reports that don't ask who protects them."""
+    return cleaning.accepted_routes(_t(spark, base).route_feed)
+
+
 def snapshots(spark: SparkSession, base: str) -> DataFrame:
     return detection.mitigation_snapshots(routes(spark, base))
 
@@ -44,7 +49,15 @@ def events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def runs(spark: SparkSession, base: str) -> DataFrame:
-    return reports.collection_runs(_t(spark, base).collection_log, routes(spark, base))
+    return reports.collection_runs(_t(spark, base).collection_log, untagged_routes(spark, base))
+
+
+def runs_in(spark: SparkSession, base: str, log: DataFrame) -> DataFrame:
+    """Summaries of a few runs; only feed rows of their collections are cleaned and counted."""
+    times = [F.timestamp_micros(F.lit(us)) for (us,) in log.select(F.unix_micros("collected_at")).distinct().collect()]
+    feed = _t(spark, base).route_feed
+    feed = feed.filter(F.col("collected_at").isin(times)) if times else feed.limit(0)
+    return reports.collection_runs(log, cleaning.accepted_routes(feed))
 
 
 # Cleaning -------------------------------------------------------------------------
@@ -200,15 +213,15 @@ def mitigation_by_source(spark, base):
 
 
 def routes_by_source(spark, base):
-    return reports.routes_by_source(routes(spark, base))
+    return reports.routes_by_source(untagged_routes(spark, base))
 
 
 def hourly_volume(spark, base):
-    return reports.hourly_volume(routes(spark, base))
+    return reports.hourly_volume(untagged_routes(spark, base))
 
 
 def top_communities(spark, base):
-    return reports.top_communities(routes(spark, base), 12)
+    return reports.top_communities(untagged_routes(spark, base), 12)
 
 
 def path_length_stats(spark, base):
@@ -216,7 +229,7 @@ def path_length_stats(spark, base):
 
 
 def distinct_sources(spark, base):
-    return reports.distinct_sources(routes(spark, base))
+    return reports.distinct_sources(untagged_routes(spark, base))
 
 
 def top_mitigators(spark, base):
@@ -255,11 +268,11 @@ def latest_run(spark, base):
 
 
 def run_history(spark, base):
-    return reports.run_history(runs(spark, base), 20)
+    return reports.run_history(runs_in(spark, base, reports.latest_runs(_t(spark, base).collection_log, 20)), 20)
 
 
 def recent_runs(spark, base, as_of=AS_OF):
-    return reports.recent_runs(runs(spark, base), as_of)
+    return reports.recent_runs(runs_in(spark, base, reports.started_since(_t(spark, base).collection_log, as_of)), as_of)
 
 
 def late_arrivals(spark, base):

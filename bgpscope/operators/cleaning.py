@@ -210,22 +210,21 @@ def record_json(df: DataFrame, columns: list[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def clean_routes(feed: DataFrame, registry: DataFrame,
-                 extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted feed rows as clean, tagged routes.
-
-    The prefix becomes its canonical /24, the origin is resolved, the path and
-    communities are normalised and the route is tagged.  ``raw_data`` keeps the
-    feed value unless NULL or empty, else a JSON text of the whole input row.
-    Repeated deliveries stay separate rows.  ``extra_columns`` are carried
-    through unchanged (for instance an ``is_fallback`` flag).
+def accepted_routes(feed: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted feed rows as clean routes without a mitigation tag.
+
+    The prefix becomes its canonical /24, the origin is resolved, and the path
+    and communities are normalised.  ``raw_data`` keeps the feed value unless
+    NULL or empty, else a JSON text of the whole input row.  Repeated
+    deliveries stay separate rows.  ``extra_columns`` are carried through
+    unchanged (for instance an ``is_fallback`` flag).
     """
     record_cols = [c for c in feed.columns if not c.startswith("_")]
     record = record_json(feed, record_cols)
     df = analyse_routes(feed).filter(F.col("reject_reason").isNull())
     raw = F.when(F.coalesce(F.col("raw_data"), F.lit("")) != "",
                  F.col("raw_data")).otherwise(record)
-    df = df.select(
+    return df.select(
         "id", "source", "collected_at",
         canonical_slash24(F.col("_poct")).alias("prefix"),
         F.col("resolved_origin").alias("origin_asn"),
@@ -234,7 +233,12 @@ def clean_routes(feed: DataFrame, registry: DataFrame,
         _norm_communities(F.col("communities")).alias("communities"),
         raw.alias("raw_data"),
         *extra_columns)
-    tagged = tag_mitigation(df, registry)
+
+
+def clean_routes(feed: DataFrame, registry: DataFrame,
+                 extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted feed rows as clean routes, tagged by the providers in the registry."""
+    tagged = tag_mitigation(accepted_routes(feed, extra_columns), registry)
     return tagged.select(*ROUTE_COLUMNS, *extra_columns)
 
 

@@ -331,18 +331,26 @@ def latest_run(runs: DataFrame) -> DataFrame:
     return runs.orderBy(*_run_order()).limit(1).select("status", "finished_at")
 
 
+def latest_runs(runs: DataFrame, k: int) -> DataFrame:
+    return runs.orderBy(*_run_order()).limit(k)
+
+
+def started_since(runs: DataFrame, as_of) -> DataFrame:
+    """Runs started in the 24 hours before ``as_of``, or later."""
+    return runs.filter(F.col("started_at") > _ts(as_of) - F.expr("INTERVAL 24 HOURS"))
+
+
 def run_history(runs: DataFrame, k: int = 20) -> DataFrame:
     micros = F.unix_micros("finished_at") - F.unix_micros("started_at")
     duration = ratio_half_up(micros, F.lit(1_000_000), 1).cast("double")
-    return (runs.orderBy(*_run_order()).limit(k)
+    return (latest_runs(runs, k)
             .select("id", "source", "status", "started_at", "finished_at", "records_found",
                     "error_msg", duration.alias("duration_s"))
             .orderBy(*_run_order()))
 
 
 def recent_runs(runs: DataFrame, as_of) -> DataFrame:
-    since = _ts(as_of) - F.expr("INTERVAL 24 HOURS")
-    return (runs.filter(F.col("started_at") > since)
+    return (started_since(runs, as_of)
             .select("id", "source", "status", "records_found", "started_at", "finished_at")
             .orderBy(F.desc("started_at"), F.asc("id")))
 

@@ -165,8 +165,8 @@ def routes_from_status(announced: DataFrame, prefix_status: DataFrame) -> DataFr
     return _status_routes(matched, "ripe").drop("_pos", "_matched")
 
 
-# Payload of an origin-only fallback route: no status response was used.
-FALLBACK_RAW_DATA = '{"bgptools":true,"response":null}'
+# Why an origin-only fallback route has no payload.
+FALLBACK_RAW_DATA = '{"fallback":"no usable routing status, so the path is the origin alone"}'
 
 
 def routes_with_fallback(dump_prefixes: DataFrame, prefix_status: DataFrame) -> DataFrame:
@@ -208,7 +208,8 @@ def upstream_edges(neighbour_lists: DataFrame) -> DataFrame:
 
 def lookup_rows(asn_lookups: DataFrame, endpoint: str) -> DataFrame:
     """Counted lookups of one endpoint, one per resource (copies dropped)."""
-    df = asn_lookups.filter(F.col("endpoint") == endpoint).dropDuplicates(["endpoint", "resource"])
+    answered = (F.col("endpoint") == endpoint) & (F.col("http_status") == 200)
+    df = asn_lookups.filter(answered).dropDuplicates(["endpoint", "resource"])
     return _counted(df).withColumn("asn", resource_asn(F.col("resource")))
 
 

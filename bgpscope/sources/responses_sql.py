@@ -6,6 +6,8 @@ They use DuckDB's JSON functions (``json_valid``, ``json_type``,
 
 from __future__ import annotations
 
+from bgpscope.sources.responses import FALLBACK_RAW_DATA
+
 from bgpscope.operators.cleaning_sql import _strip
 
 _OWNERS = "(SELECT asn FROM asn_registry WHERE type = 'owner')"
@@ -102,7 +104,7 @@ FROM ({ROUTING_TABLE_PREFIXES_SQL}) a JOIN ({_STATUS}) s
   ON s.resource = a.prefix AND s.collected_at = a.collected_at''', "bgpview")})
 UNION ALL
 SELECT a.prefix, a.origin_asn, CAST(a.origin_asn AS VARCHAR), 'bgpview', a.collected_at,
-       []::VARCHAR[], '{{"bgptools":true,"response":null}}', true
+       []::VARCHAR[], '{FALLBACK_RAW_DATA}', true
 FROM ({ROUTING_TABLE_PREFIXES_SQL}) a
 WHERE NOT EXISTS (SELECT 1 FROM ({_STATUS}) s
                   WHERE s.resource = a.prefix AND s.collected_at = a.collected_at)

@@ -25,13 +25,13 @@ from bgpscope.schemas import ROUTE_FEED
 WATERMARK_DELAY = "4 days"
 
 
-def hourly_counts(feed: DataFrame, registry: DataFrame,
-                  watermark_delay: str = WATERMARK_DELAY) -> DataFrame:
+def hourly_counts(feed: DataFrame, watermark_delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming (or batch) hourly route counts per source of clean routes."""
-    routes = cleaning.clean_routes(feed, registry)
+    routes = cleaning.accepted_routes(feed)
+    # Only a window carries the watermark that lets old hours go.
     return (routes.withWatermark("collected_at", watermark_delay)
-            .groupBy(F.date_trunc("hour", "collected_at").alias("hour"), "source")
-            .agg(F.count(F.lit(1)).alias("total")))
+            .groupBy(F.window("collected_at", "1 hour").alias("hour"), "source")
+            .agg(F.count(F.lit(1)).alias("total")).select(F.col("hour.start").alias("hour"), "source", "total"))
 
 
 def _write_totals(table: str):
@@ -42,15 +42,14 @@ def _write_totals(table: str):
     return write
 
 
-def start_hourly_volume(spark: SparkSession, landing: str, registry: DataFrame, table: str,
-                        checkpoint: str, available_now: bool = True,
+def start_hourly_volume(spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None,
                         processing_time: str = "1 minute") -> StreamingQuery:
     """Start the stream from ``landing`` into ``table``; returns the running query."""
     reader = spark.readStream.schema(ROUTE_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = hourly_counts(reader.parquet(landing), registry)
+    counts = hourly_counts(reader.parquet(landing))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_write_totals(table)))

@@ -10,6 +10,7 @@ from bgpscope.session import checkpoint_root
 from bgpscope.sources.tables import Tables
 from bgpscope.streaming import events as sev
 from bgpscope.streaming import volume as svol
+from rows import feed, ts
 
 
 def _rows(df):
@@ -47,16 +48,30 @@ def test_event_changes_match_batch_events(spark, small_dir):
 
 
 def test_hourly_volume_stream_counts_late_rows(spark, small_dir):
-    t = Tables(spark, small_dir)
-    feed = t.route_feed
+    arrived = Tables(spark, small_dir).route_feed
     root = store.new_location(checkpoint_root(spark), "t-vol")
     landing, table, ckpt = f"{root}/in", f"{root}/t", f"{root}/ck"
-    cut = feed.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).collect()[0][0]
-    first = feed.filter(F.unix_micros("received_at") <= cut)
-    rest = feed.filter(F.unix_micros("received_at") > cut)
+    cut = arrived.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).collect()[0][0]
+    first = arrived.filter(F.unix_micros("received_at") <= cut)
+    rest = arrived.filter(F.unix_micros("received_at") > cut)
     first.write.mode("append").parquet(landing)
-    svol.start_hourly_volume(spark, landing, t.asn_registry, table, ckpt).awaitTermination()
+    svol.start_hourly_volume(spark, landing, table, ckpt).awaitTermination()
     rest.write.mode("append").parquet(landing)
-    svol.start_hourly_volume(spark, landing, t.asn_registry, table, ckpt).awaitTermination()
+    svol.start_hourly_volume(spark, landing, table, ckpt).awaitTermination()
     from bgpscope import jobs
     assert _rows(svol.read_hourly_volume(spark, table)) == _rows(jobs.hourly_volume(spark, small_dir))
+
+
+def test_old_hours_leave_the_state_while_late_rows_count(spark):
+    root = store.new_location(checkpoint_root(spark), "t-state")
+    landing, table, ckpt = f"{root}/in", f"{root}/t", f"{root}/ck"
+    held = []
+    # Hours since the first collection: 72 hours late is in time, ten days is not.
+    for hours in ([0, 0], [240], [240 - 72, 1], [241]):
+        feed(spark, [{"collected_at": ts(h)} for h in hours]).coalesce(1).write.mode("append").parquet(landing)
+        query = svol.start_hourly_volume(spark, landing, table, ckpt)
+        query.awaitTermination()
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    counts = {r["hour"]: r["total"] for r in svol.read_hourly_volume(spark, table).collect()}
+    assert counts == {ts(0): 2, ts(240): 1, ts(168): 1, ts(241): 1}
+    assert held[-1] == 3  # the first hour is gone
