@@ -25,7 +25,7 @@ from math import comb, exp, factorial, lgamma, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bgpscope.llm import hashing
@@ -149,14 +149,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
     """
     signatures = Signatures(part, whole)
 
-    @F.pandas_udf("n long, sum_a long, sum_b long, keys array<long>")
+    @F.pandas_udf("n long, sum_a long, sum_b long")
     def profile(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             s = hashing.shingle_set(text, shingle_words)
-            sums = [hashing.mix(s + np.uint64(i)).sum(dtype=np.uint64).astype(np.int64) for i in (1, 2)]
-            rows.append((len(s), *sums, signatures.keys(s).view(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "sum_a", "sum_b", "keys"])
+            rows.append((len(s), *[hashing.mix(s + np.uint64(i)).sum(dtype=np.uint64).astype(np.int64) for i in (1, 2)]))
+        return pd.DataFrame(rows, columns=["n", "sum_a", "sum_b"])
+
+    @F.pandas_udf("array<long>")
+    def list_keys(texts: pd.Series) -> pd.Series:
+        return pd.Series([signatures.keys(hashing.shingle_set(text, shingle_words)).view(np.int64) for text in texts])
 
     @F.pandas_udf(f"shingles binary, n long, {', '.join(f'{c} long' for c in SKETCH)}")
     def whole_set(texts: pd.Series) -> pd.DataFrame:
@@ -168,10 +171,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, part: int = 8,
 
     # Equal sets count once from here on.
     same = ["n", "sum_a", "sum_b"]
-    classes = profiles.where("n > 0").groupBy(*same).agg(F.min_by("keys", "id").alias("keys"), F.min("id").alias("first"))
-    entries = classes.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").count().where("count > 1").select("key")
-    members = entries.join(shared, "key").checkpoint()
+    classes = profiles.where("n > 0").groupBy(*same).agg(F.min("id").alias("first")).checkpoint()
+    entries = (texts.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+               .select("id", F.explode(list_keys("text")).alias("key")))
+    # Most keys belong to one set; sorted by key, the others have a neighbour.  So entries move only once.
+    in_list = Window.partitionBy("key").orderBy("id")
+    members = (entries.withColumn("shared", F.coalesce(F.lag("id").over(in_list), F.lead("id").over(in_list)).isNotNull())
+               .where("shared").select("id", "key").checkpoint())
     # Dealt out by id once, so that later joins only move the pairs.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = (texts.repartition(tasks, "id").join(members.select("id").distinct(), "id", "left_semi")
