@@ -5,7 +5,8 @@ passwords, tokens and access keys, and names after a form of address.  A
 replacement depends only on a secret key and on the entity's normal form, so
 every mention of one entity gets the same surrogate in all documents.  Before
 anything is replaced, the surrogates of all entities are compared: where two
-entities share one, or one is itself an entity of the corpus, another is drawn.
+entities share one, or one is itself an entity of the corpus, another is drawn, which
+gets longer where too few of the same length are left.
 
 Everything is built from DataFrame functions.  NULL texts stay NULL; texts
 without personal data are returned as they are.
@@ -80,29 +81,40 @@ def with_check_digit(card: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def lengthened(value: Column, attempt: Column) -> Column:
+    """The value with one more of its last letter or digit for every second attempt.
+
+    Short values have few surrogates of their length; so there is always one left.
+    """
+    last = F.regexp_extract(value, r"([\p{L}\p{N}])[^\p{L}\p{N}]*$", 1)
+    return F.concat(value, F.repeat(F.when(last == "", "a").otherwise(last), F.floor(attempt / 2).cast("int")))
+
+
 def surrogate(mention: Column, kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     stream = keyed_hex(key, kind, entity, attempt)
     local, domain = F.substring_index(mention, "@", 1), F.lower(F.substring_index(mention, "@", -1))
     ending = F.regexp_extract(domain, r"\.[^.]+$", 0)
     site = F.regexp_replace(domain, r"\.[^.]+$", "")
-    email = F.concat(in_format(local, stream), F.lit("@"), in_format(site, keyed_hex(key, F.lit("site"), site)), ending)
+    email = F.concat(in_format(lengthened(local, attempt), stream), F.lit("@"), in_format(site, keyed_hex(key, F.lit("site"), site)), ending)
 
     octets = [F.conv(F.substring(stream, i, 2), 16, 10) for i in (1, 3, 5)]
+    # Private addresses first; if they run short, all others.
+    network = F.when(attempt < 4, "10").otherwise(F.conv(F.substring(stream, 7, 2), 16, 10))
     code = F.regexp_extract(mention, r"^\+\d{1,3}(?=[ (.-])", 0)
-    phone = F.concat(code, F.regexp_replace(in_format(F.substring(mention, F.length(code) + 1, F.lit(99)), stream), r"^(\D*)[01]", "$12"))
+    phone = F.concat(code, F.regexp_replace(in_format(lengthened(F.substring(mention, F.length(code) + 1, F.lit(99)), attempt), stream), r"^(\D*)[01]", "$12"))
     card = with_check_digit(F.concat(F.substring(mention, 1, 1), F.substring(in_format(mention, stream), 2, 99)))
 
     address = F.regexp_extract(mention, rf"^{ADDRESS} ", 0)
     words = F.split(F.regexp_replace(mention, rf"^{ADDRESS} ", ""), " ")
-    new = F.transform(words, lambda w: in_format(w, keyed_hex(key, F.lit("name"), F.lower(w), attempt)))
+    new = F.transform(words, lambda w: in_format(lengthened(w, attempt), keyed_hex(key, F.lit("name"), F.lower(w), attempt)))
     female = address.rlike(rf"^(?:{'|'.join(FEMALE)})\b")
     endings = F.lit("")
     for letters, _, _, woman, man in reversed(SCRIPTS):
         endings = F.when(F.element_at(words, 1).rlike(letters), F.when(female, woman).otherwise(man)).otherwise(endings)
     given = F.concat(F.element_at(new, 1), endings)
     name = F.concat(address, F.when(F.size(new) == 1, F.element_at(new, 1)).otherwise(F.concat_ws(" ", given, F.element_at(new, -1))))
-    return (F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", F.lit("10"), *octets)).when(kind == "phone", phone)
-            .when(kind == "card", card).when(kind == "name", name).otherwise(in_format(mention, stream)))
+    return (F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", network, *octets)).when(kind == "phone", phone)
+            .when(kind == "card", card).when(kind == "name", name).otherwise(in_format(lengthened(mention, attempt), stream)))
 
 
 def surrogates(mentions: DataFrame, key: str) -> DataFrame:

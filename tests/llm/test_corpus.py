@@ -193,6 +193,14 @@ def test_surrogates_with_missing_and_repeated_ids(spark):
     assert Counter(map(tuple, got)) == Counter(expected)
 
 
+def test_short_entities_get_distinct_surrogates(spark):
+    # Made-up mailboxes of one letter: there are fewer surrogates of that length than mailboxes.
+    boxes = [f"{letter}@mail.example.com" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    got = privacy.replace_private_data(spark.createDataFrame([(i, box, "") for i, box in enumerate(boxes)], SCHEMA), "key").collect()
+    new = {r["text"] for r in got}
+    assert len(new) == 26 and not new & set(boxes) and len({box.split("@")[1] for box in new}) == 1
+
+
 def test_models_tell_texts_apart_on_held_out_rows(spark, small_dir):
     documents, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.fit_quality(documents, labels.where("doc_id % 5 <> 0"))
