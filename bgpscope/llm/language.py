@@ -69,8 +69,8 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     def text_evidence(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            cells = trigram_cells(text)
-            total = model[:, cells].sum(axis=1, dtype=np.float64) / (1 + len(cells) / TEXT_WEIGHT)
+            cells, times = np.unique(trigram_cells(text), return_counts=True)  # bounded, however long the page is
+            total = model[:, cells] @ times.astype(np.float64) / (1 + times.sum() / TEXT_WEIGHT)
             chance = np.exp(total - total.max())
             out.append(chance / chance.sum())
         return pd.Series(out)
