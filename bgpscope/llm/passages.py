@@ -10,7 +10,12 @@ Pieces arrive by anchor and document, so a task only keeps those that hold a
 string seen for the first time: a passage in a third of all documents costs no
 more memory than one copy.  A common anchor in ever new surroundings would
 still fill a task; strings around such anchors are dealt out one by one, by
-their own hash.  NULL texts are empty; other columns are ignored.
+their own hash.
+
+NULL texts are empty; other columns are ignored.  Rows that repeat an id count
+as one document: they lose what stands in documents with smaller ids, not what
+they share.  An id of NULL is neither smaller nor larger than others, so those
+rows stay whole and cut nothing.
 """
 
 from __future__ import annotations
@@ -92,14 +97,21 @@ def repeated_spans(pieces: pd.DataFrame, size: int) -> tuple[pd.DataFrame, np.nd
     where = np.repeat(np.cumsum(lengths) - lengths, windows) + inside
     documents = pieces["doc_id"].to_numpy(dtype=np.int64)[row]
     hashes = window_hashes(data, size)[where]
-    order = np.lexsort((documents, hashes))
-    new = np.concatenate([[True], np.diff(hashes[order]) != 0])
-    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    again = documents[order] > documents[first]
-    left, right = where[order[again]], where[first[again]]
-    for i in range(size):
-        if not np.array_equal(data[left + i], data[right + i]):
-            raise ArithmeticError("two different strings share a hash; choose another hashing.BASE")
+    while True:
+        order = np.lexsort((documents, hashes))
+        new = np.concatenate([[True], np.diff(hashes[order]) != 0])
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        again = documents[order] > documents[first]
+        left, right = where[order[again]], where[first[again]]
+        differ = np.zeros(len(left), dtype=bool)
+        for i in range(size):
+            differ |= data[left + i] != data[right + i]
+        if not differ.any():
+            break
+        # Different strings share a hash: their rank among each other tells them apart.
+        mixed = np.flatnonzero(np.isin(hashes, hashes[order[again][differ]]))
+        rank = np.unique(data[where[mixed][:, None] + np.arange(size)], axis=0, return_inverse=True)[1].reshape(-1)
+        hashes[mixed] = hashing.mix(hashes[mixed] + rank.astype(np.uint64))
     removed = np.zeros(len(row), dtype=bool)
     removed[order[again]] = True
     fresh = np.zeros(len(pieces), dtype=bool)
@@ -108,7 +120,7 @@ def repeated_spans(pieces: pd.DataFrame, size: int) -> tuple[pd.DataFrame, np.nd
     at = np.flatnonzero(removed)
     cut = np.flatnonzero((np.diff(at) != 1) | (np.diff(row[at]) != 0)) + 1
     heads, tails = (at[np.concatenate([[0], cut])], at[np.concatenate([cut - 1, [len(at) - 1]])]) if len(at) else (at, at)
-    return pd.DataFrame({"row": row[heads], "doc_id": documents[heads], "start": starts[heads], "end": starts[tails] + size}), fresh
+    return pd.DataFrame({"row": row[heads], "doc_id": documents[heads], "version": pieces["version"].to_numpy()[row[heads]], "start": starts[heads], "end": starts[tails] + size}), fresh
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES, common_strings: int = COMMON_STRINGS) -> DataFrame:
@@ -117,7 +129,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES, comm
     Strings are judged on the texts as given.  Returns ``doc_id, n_bytes,
     n_removed, n_spans, kept`` with the remaining bytes.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("version", F.xxhash64("text")))  # tells rows with the same id apart
     common = common_anchors(texts, size, common_strings)
 
     @F.pandas_udf("array<struct<key: long, start: long, bytes: binary>>")
@@ -131,7 +144,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES, comm
             rows = batch if not old else pd.concat([kept, batch], ignore_index=True)
             spans, fresh = repeated_spans(rows, size)
             kept = rows[fresh & (rows["key"] == rows["key"].iloc[-1]).to_numpy()]
-            yield spans[spans["row"] >= old][["doc_id", "start", "end"]]
+            yield spans[spans["row"] >= old][["doc_id", "version", "start", "end"]]
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -146,10 +159,11 @@ def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES, comm
             rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    dealt = (texts.where(F.octet_length("text") >= size).select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
+    dealt = (texts.where((F.octet_length("text") >= size) & F.col("doc_id").isNotNull())
+             .select("doc_id", "version", F.explode(pieces("text")).alias("p")).select("doc_id", "version", "p.*")
              .repartition("key").sortWithinPartitions("key", "doc_id"))
-    spans = (dealt.mapInPandas(repeated, "doc_id long, start long, end long")
-             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    spans = (dealt.mapInPandas(repeated, "doc_id long, version long, start long, end long")
+             .groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     none = F.array().cast("array<long>")
-    return (texts.join(spans, "doc_id", "left")
+    return (texts.join(spans, ["doc_id", "version"], "left")
             .select("doc_id", cut("text", F.coalesce("starts", none), F.coalesce("ends", none)).alias("c")).select("doc_id", "c.*"))

@@ -9,6 +9,7 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,47 @@ def test_benchmark_hits_point_at_the_original_text(spark):
     assert none.agg(F.sum("hits.n_hit")).first()[0] == 0
 
 
+def benchmark_case(seed):
+    """Made-up items and documents over few words, so that parts of windows repeat everywhere."""
+    rng = random.Random(seed)
+    words = ["a", "B", "é", "dd"]
+    items = [(i % 37, " ".join(rng.choices(words, k=rng.choice([2, 5, 9, 10, 11, 14, 23, 60])))) for i in range(60)]
+    items += [(None, " ".join(words * 3)), (99, None), (98, "?"), (97, items[9][1] + "!")]
+    texts = []
+    for _ in range(80):
+        parts = [rng.choice([" ".join(rng.choices([*words, "x"], k=rng.randrange(1, 20))), rng.choice(items)[1] or "", "zz, "]) for _ in range(6)]
+        texts.append(rng.choice([" ", " - ", "\n"]).join(parts))
+    return items, [*texts, None, "", " ?", "x " * 50_000 + items[12][1]]
+
+
+@pytest.mark.parametrize("pass_bytes", [decontaminate.PASS_BYTES, 700])
+def test_benchmark_hits_equal_brute_force(spark, pass_bytes):
+    items, texts = benchmark_case(4)
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    windows = {}
+    for item, text in items:
+        found = split(text)
+        for a in range(max(1, len(found) - 9) if found else 0):
+            windows.setdefault(tuple(found[a:a + 10]), set()).add(item)
+    sizes, expected = {len(w) for w in windows}, {}
+    for i, text in enumerate(texts):
+        found, hit, of = split(text), set(), set()
+        for size in sizes:
+            for a in range(len(found) - size + 1):
+                if tuple(found[a:a + size]) in windows:
+                    hit.update(range(a, a + size))
+                    of |= windows[tuple(found[a:a + size])]
+        expected[i] = (len(found), len(hit), sorted(of - {None}))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontaminate.benchmark_hits(rows, spark.createDataFrame(items, "item_id long, text string"), pass_bytes=pass_bytes)
+    assert {r["doc_id"]: tuple(r["hits"])[:3] for r in got.collect()} == expected
+    assert 0 < sum(n > 0 for _, n, _ in expected.values()) and decontaminate.benchmark_hits(rows.limit(0), rows.select(
+        F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
 def test_packing_plan_is_best_fit_decreasing():
     rng = random.Random(3)
     for _ in range(30):
@@ -267,6 +309,26 @@ def test_repeated_passages_are_cut_to_the_byte(spark, common_strings):
     assert {(*r[:4], bytes(r[4])) for r in found.collect()} == expected
 
 
+def test_repeated_passages_with_missing_and_repeated_ids(spark):
+    rng = random.Random(6)
+    a, b, c = ("".join(rng.choices("abcdefgh", k=70)) for _ in range(3))
+    rows = [(None, a, ""), (1, b, ""), (2, a + b, ""), (2, "-" + b + a, ""), (2, "-" + b + a, ""), (None, b + c, ""), (3, c + a, ""), (None, None, "")]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    expected = [(None, a), (1, b), (2, a), (2, "-" + a), (2, "-" + a), (None, b + c), (3, c), (None, "")]
+    assert Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in got) == Counter(expected)
+    assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_strings_that_share_a_hash_stay_apart(monkeypatch):
+    rng = random.Random(8)
+    texts = [rng.randbytes(60) for _ in range(5)]
+    rows = [(i, 0, 0, t) for i, t in enumerate([*texts, texts[3], texts[1][6:]])]
+    monkeypatch.setattr(passages, "window_hashes", lambda data, size: np.arange(len(data), dtype=np.uint64) % np.uint64(3))
+    spans, _ = passages.repeated_spans(pd.DataFrame(rows, columns=["doc_id", "version", "start", "bytes"]), 50)
+    covered = {(r.doc_id, b) for r in spans.itertuples() for b in range(r.start, r.end)}
+    assert covered == {(5, b) for b in range(60)} | {(6, b) for b in range(54)}
+
+
 def test_language_models_count_every_word_and_pair(spark):
     # Made-up words, more than 300,000 different ones.
     rng = random.Random(11)
