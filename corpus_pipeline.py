@@ -26,10 +26,18 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """The name, or a longer one where the documents have such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the compression classifier doesn't reject."""
     model = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model, into="quality_score").where(F.col("quality_score") >= MIN_QUALITY).select(docs.columns)
+    score = unused(docs, "quality_score")
+    return quality.score_quality(docs, model, into=score).where(F.col(score) >= MIN_QUALITY).select(docs.columns)
 
 
 def first_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +52,9 @@ def first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def free_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    hits = decontaminate.benchmark_hits(docs, table(spark, sf_dir, "benchmark"), into="benchmark_hits")
-    return hits.where("benchmark_hits.n_hit = 0").select(docs.columns)
+    hits = unused(docs, "benchmark_hits")
+    found = decontaminate.benchmark_hits(docs, table(spark, sf_dir, "benchmark"), into=hits)
+    return found.where(F.col(hits)["n_hit"] == 0).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
