@@ -278,20 +278,8 @@ def test_rare_languages_are_known(spark):
     assert {r["page_id"]: r["lang"] for r in language.identify_languages(pages, documents).collect()} == {1: "is", 2: "en"}
 
 
-def test_strings_around_a_common_anchor_are_spread(spark):
-    rng = random.Random(9)
-    some = ["".join(rng.choices("ijklmnop", k=8)) for _ in range(5000)]
-    word = min(some, key=lambda w: passages.window_hashes(np.frombuffer(w.encode(), dtype=np.uint8), 8)[0])  # wins as anchor
-    rows = [(i, "".join(rng.choices("abcdefgh", k=45)) + word + "".join(rng.choices("abcdefgh", k=45)), "") for i in range(400)]
-    texts = spark.createDataFrame(rows, SCHEMA)
-    common = passages.common_anchors(texts, 50, 2000)
-    dealt, plain = (Counter(k for _, t, _ in rows for k, _, b in passages.anchored_pieces(t.encode(), 50, c) for _ in range(len(b) - 49))
-                    for c in (common, frozenset()))
-    assert dealt.total() == plain.total() and max(plain.values()) >= 2000 > 20 * max(n for k, n in dealt.items() if k not in plain)
-
-
-@pytest.mark.parametrize("common_strings", [passages.COMMON_STRINGS, 100, 1])
-def test_repeated_passages_are_cut_to_the_byte(spark, common_strings):
+@pytest.mark.parametrize("block,bucket", [(passages.BLOCK_BYTES, passages.BUCKET_BYTES), (300, 1000), (60, 40)])
+def test_repeated_passages_are_cut_to_the_byte(spark, block, bucket):
     rng = random.Random(5)
     shared = ["".join(rng.choices("ab é", k=n)) for n in (49, 50, 51, 90, 400)]
     rows = [(i, "".join(rng.choice([*shared, "".join(rng.choices("abcdef", k=rng.randrange(60)))]) for _ in range(rng.randrange(7))), "")
@@ -305,7 +293,7 @@ def test_repeated_passages_are_cut_to_the_byte(spark, common_strings):
         gone = {b for a in range(len(text) - 49) if seen[text[a:a + 50]] < i for b in range(a, a + 50)}
         kept = bytes(c for a, c in enumerate(text) if a not in gone)
         expected.add((i, len(text), len(gone), sum(a - 1 not in gone for a in gone), kept))
-    found = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), common_strings=common_strings)
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), block_bytes=block, bucket_bytes=bucket)
     assert {(*r[:4], bytes(r[4])) for r in found.collect()} == expected
 
 
@@ -322,10 +310,11 @@ def test_repeated_passages_with_missing_and_repeated_ids(spark):
 def test_strings_that_share_a_hash_stay_apart(monkeypatch):
     rng = random.Random(8)
     texts = [rng.randbytes(60) for _ in range(5)]
-    rows = [(i, 0, 0, t) for i, t in enumerate([*texts, texts[3], texts[1][6:]])]
+    texts += [texts[3], texts[1][6:]]
+    pieces = pd.DataFrame([(i, 0, 0, len(t)) for i, t in enumerate(texts)], columns=passages.FIELDS)
     monkeypatch.setattr(passages, "window_hashes", lambda data, size: np.arange(len(data), dtype=np.uint64) % np.uint64(3))
-    spans, _ = passages.repeated_spans(pd.DataFrame(rows, columns=["doc_id", "version", "start", "bytes"]), 50)
-    covered = {(r.doc_id, b) for r in spans.itertuples() for b in range(r.start, r.end)}
+    spans = passages.repeated_spans(pieces, np.frombuffer(b"".join(texts), dtype=np.uint8), 50)
+    covered = {(r.doc_id, b) for r in spans.itertuples() for b in range(r.start, r.start + r.length)}
     assert covered == {(5, b) for b in range(60)} | {(6, b) for b in range(54)}
 
 
