@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, exact to the byte.
 
 Every 50-byte string is found wherever it occurs.  The strings are dealt out
-by an anchor inside them, the twelve bytes with the least hash, so equal strings
+by an anchor inside them, the eight bytes with the least hash, so equal strings
 meet in one task and neighbours that share an anchor travel as one piece of
 text.  There, prefix polynomial hashes give each string's hash in constant
 time; strings with equal hashes are sorted and verified byte by byte.
@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 from bgpscope.llm import hashing
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 8
 #: Text that is searched for anchors at a time; less than 2**24.
 BLOCK_BYTES = 1 << 21
 #: Text, about, whose strings meet in one task, and the strings that are compared at a time.
-BUCKET_BYTES = 1 << 22
+BUCKET_BYTES = 1 << 23
 SLOT_BITS = 24
+#: Ids with several texts that are sent to all tasks; more of them are joined.
+BROADCAST_IDS = 100_000
 FIELDS = ("doc_id", "version", "start", "length")
 
 
@@ -61,14 +63,27 @@ def same_bytes(data: np.ndarray, left: np.ndarray, right: np.ndarray, lengths: n
 
 
 def pack(fields: pd.DataFrame, data: bytes = b"") -> bytes:
-    return zstandard.compress(b"".join([len(fields).to_bytes(8, "little"), *(fields[f].to_numpy(dtype="<i8").tobytes() for f in FIELDS), data]), 3)
+    """Compress pieces and their bytes: of each field the steps from row to row, their first bytes together, and so on."""
+    steps = np.diff(fields[list(FIELDS)].to_numpy(dtype="<i8").T, axis=1, prepend=0).astype("<i8")
+    planes = np.ascontiguousarray(steps).reshape(-1).view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(len(fields).to_bytes(8, "little") + planes.tobytes() + data, 3)
 
 
 def unpack(packed: bytes) -> tuple[pd.DataFrame, bytes]:
     raw = zstandard.decompress(packed)
     n = int.from_bytes(raw[:8], "little")
-    numbers = np.frombuffer(raw, dtype="<i8", count=n * len(FIELDS), offset=8).reshape(len(FIELDS), n)
-    return pd.DataFrame(dict(zip(FIELDS, numbers))), raw[8 + numbers.nbytes:]
+    end = 8 + 8 * n * len(FIELDS)
+    steps = np.ascontiguousarray(np.frombuffer(raw[8:end], dtype=np.uint8).reshape(8, -1).T).view("<i8").reshape(len(FIELDS), n)
+    return pd.DataFrame(dict(zip(FIELDS, np.cumsum(steps, axis=1)))), raw[end:]
+
+
+def versions(texts: DataFrame) -> DataFrame:
+    """Add ``version``, which tells apart different texts with the same id; 0 where an id has one text."""
+    digest = F.xxhash64("text")
+    several = (texts.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low < high")
+               .select("doc_id", F.lit(True).alias("several")).checkpoint())
+    return (texts.join(F.broadcast(several) if several.count() <= BROADCAST_IDS else several, "doc_id", "left")
+            .select("doc_id", "text", F.when(F.col("several"), digest).otherwise(F.lit(0)).alias("version")))
 
 
 def anchored_pieces(data: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,9 +195,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES, bloc
     Strings are judged on the texts as given.  Returns ``doc_id, n_bytes,
     n_removed, n_spans, kept`` with the remaining bytes.
     """
-    texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .withColumn("version", F.xxhash64("text")))  # tells rows with the same id apart
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    texts = versions(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    buckets = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, filled = [], 0
