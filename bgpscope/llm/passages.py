@@ -36,6 +36,8 @@ ANCHOR_BYTES = 8
 BLOCK_BYTES = 1 << 21
 #: Text, about, whose strings meet in one task, and the strings that are compared at a time.
 BUCKET_BYTES = 1 << 22
+#: Strings that are hashed at a time.
+HASHED_STRINGS = 1 << 19
 SLOT_BITS = 24
 #: Ids with several texts that are sent to all tasks; more of them are joined.
 BROADCAST_IDS = 100_000
@@ -44,8 +46,8 @@ FIELDS = ("doc_id", "version", "start", "length")
 
 def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes from every position on."""
-    starts = np.arange(max(len(data) - size + 1, 0))
-    return hashing.mix(hashing.span_hashes(hashing.prefix_hashes(data), starts, starts + size))
+    n, prefix = max(len(data) - size + 1, 0), hashing.prefix_hashes(data)
+    return hashing.mix((prefix[size:] - prefix[:n]) * hashing.powers(hashing.BASE_INVERSE, len(prefix))[:n])
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -148,7 +150,7 @@ def repeated_spans(pieces: pd.DataFrame, data: np.ndarray, size: int, at_a_time:
     document = pieces["doc_id"].to_numpy()
     removed = np.zeros(len(row), dtype=bool)
     ends = np.cumsum(counts)
-    parts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(BLOCK_BYTES, len(row), BLOCK_BYTES)), [len(pieces)]]))
+    parts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(HASHED_STRINGS, len(row), HASHED_STRINGS)), [len(pieces)]]))
     turns = len(row) // (2 * at_a_time) + 1
     for turn in range(turns):
         chosen, found = [], []
@@ -162,8 +164,14 @@ def repeated_spans(pieces: pd.DataFrame, data: np.ndarray, size: int, at_a_time:
         string, hashes = np.concatenate(chosen), np.concatenate(found)
         # Most strings occur once, which a table of slots shows without sorting them.
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        several = np.bincount(slots, minlength=1 << SLOT_BITS)[slots] > 1
+        number = np.arange(len(slots), dtype=np.int32)
+        last = np.empty(1 << SLOT_BITS, dtype=np.int32)
+        last[slots] = number
+        shared = np.zeros(1 << SLOT_BITS, dtype=bool)
+        shared[slots[last[slots] != number]] = True
+        several = shared[slots]
         string, hashes = string[several], hashes[several]
+        del slots, number, last, shared, several
         where, owner = string + row[string].astype(np.int64) * (size - 1), document[row[string]]
         while len(string):
             order = np.lexsort((owner, hashes))
