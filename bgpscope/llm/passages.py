@@ -34,7 +34,7 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 8
 #: Text that is searched for anchors at a time; less than 2**24.
 BLOCK_BYTES = 1 << 21
-#: Text, about, whose strings meet in one task, and the strings that are compared at a time.
+#: Text, about, whose strings meet in one task; half as many strings are compared at a time.
 BUCKET_BYTES = 1 << 22
 #: Strings that are hashed at a time.
 HASHED_STRINGS = 1 << 19
@@ -143,7 +143,7 @@ def deal_out(texts: list[tuple[int, int, int, bytes]], size: int, buckets: int)
             yield int(bucket[some[0]]), False, pack(pieces.iloc[some], data[ranges(starts[some], spans[some])].tobytes())
 
 
-def repeated_spans(pieces: pd.DataFrame, data: np.ndarray, size: int, at_a_time: int = BUCKET_BYTES) -> pd.DataFrame:
+def repeated_spans(pieces: pd.DataFrame, data: np.ndarray, size: int, at_a_time: int = BUCKET_BYTES // 2) -> pd.DataFrame:
     """Spans of the pieces whose ``size``-byte strings stand in an earlier document; ``data`` holds their bytes."""
     counts = pieces["length"].to_numpy() - size + 1
     row = np.repeat(np.arange(len(pieces), dtype=np.int32), counts)
@@ -151,7 +151,7 @@ def repeated_spans(pieces: pd.DataFrame, data: np.ndarray, size: int, at_a_time:
     removed = np.zeros(len(row), dtype=bool)
     ends = np.cumsum(counts)
     parts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(HASHED_STRINGS, len(row), HASHED_STRINGS)), [len(pieces)]]))
-    turns = len(row) // (2 * at_a_time) + 1
+    turns = len(row) // at_a_time + 1
     for turn in range(turns):
         chosen, found = [], []
         for a, b in zip(parts[:-1], parts[1:]):
@@ -225,7 +225,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = MATCH_BYTES, bloc
         open_pieces = [unpack(p) for p in rows["pieces"][~rows["settled"]]]
         if open_pieces:
             data = np.frombuffer(b"".join(d for _, d in open_pieces), dtype=np.uint8)
-            spans.append(repeated_spans(pd.concat([p for p, _ in open_pieces], ignore_index=True), data, size, bucket_bytes))
+            spans.append(repeated_spans(pd.concat([p for p, _ in open_pieces], ignore_index=True), data, size, bucket_bytes // 2))
         return pd.concat(spans)[list(FIELDS)]
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
