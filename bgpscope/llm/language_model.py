@@ -10,7 +10,9 @@ Documents are handled in chunks of a few megabytes.  Each chunk sends its
 distinct keys, with their counts, to the buckets they belong to; each bucket
 adds up the counts of its keys and answers every chunk in the order it asked.
 More text means more chunks and more buckets, not larger ones, and a frequent
-word costs a bucket one entry per chunk.
+word costs a bucket one entry per chunk.  Chunks and buckets that have no key
+in common exchange nothing, so there are never more rows than distinct keys in
+the chunks.
 
 NULL texts and texts without words have no losses and score 0.
 """
@@ -95,34 +97,38 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, chunk_
         target = (texts["has_id"] & texts["doc_id"].isin(rows["doc_id"][rows["listed"]])).to_numpy(dtype=bool)
         found = ChunkKeys(texts["text"].tolist())
         buckets = (found.keys >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)
-        cuts = np.searchsorted(buckets, np.arange(1, number, dtype=np.uint64))
+        asked, starts = np.unique(buckets, return_index=True)
         columns = {"keys": found.keys, "n": found.counts(np.ones(len(texts), dtype=bool)), "n_target": found.counts(target)}
-        return pd.DataFrame({"chunk": rows["chunk"].iloc[0], "bucket": np.arange(number),
-                             **{name: [pack(x) for x in np.split(values, cuts)] for name, values in columns.items()}})
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[0], "bucket": asked.astype(np.int64),
+                             **{name: [pack(x) for x in np.split(values, starts)[1:]] for name, values in columns.items()}})
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         asked = [unpack(k) for k in rows["keys"]]
         keys, at = np.unique(np.concatenate(asked), return_inverse=True)
         cuts, words = np.cumsum([len(k) for k in asked])[:-1], keys % np.uint64(2) == 0
-        out = {"chunk": rows["chunk"], "bucket": rows["bucket"], "vocabulary": int(words.sum())}
+        # The first answer carries what the bucket adds to the totals of the corpus.
+        once = np.arange(len(asked)) == 0
+        out = {"chunk": rows["chunk"], "bucket": rows["bucket"], "vocabulary": words.sum() * once}
         for name in ("n", "n_target"):
             sums = np.bincount(at, weights=np.concatenate([unpack(c) for c in rows[name]]), minlength=len(keys)).astype(np.int64)
-            out |= {name: [pack(x) for x in np.split(sums[at], cuts)], f"{name}_words": int(sums[words].sum())}
+            out |= {name: [pack(x) for x in np.split(sums[at], cuts)], f"{name}_words": sums[words].sum() * once}
         return pd.DataFrame(out)
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         texts, answers = rows[~rows["listed"]], answers.sort_values("bucket")
         found = ChunkKeys(texts["text"].tolist())
-        target, background = (found.mean_losses(np.concatenate([unpack(c) for c in answers[name]]).astype(np.int64),
-                                                answers[f"{name}_words"].sum(), answers["vocabulary"].sum())
-                              for name in ("n_target", "n"))
+        counts = {name: np.concatenate([np.zeros(0, dtype=np.uint64), *map(unpack, answers[name])]).astype(np.int64)
+                  for name in ("n_target", "n")}
+        target, background = (found.mean_losses(counts[name], totals[f"{name}_words"], totals["vocabulary"]) for name in counts)
         return pd.DataFrame({"doc_id": texts["doc_id"], "has_id": texts["has_id"], "n_words": found.lengths,
                              "target_loss": target, "background_loss": background})
 
     answers = (rows.groupBy("chunk").applyInPandas(ask, "chunk long, bucket long, keys binary, n binary, n_target binary")
                .groupBy("bucket").applyInPandas(answer, "chunk long, bucket long, vocabulary long, n binary, n_words long, "
-                                                        "n_target binary, n_target_words long"))
-    scored = rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+                                                        "n_target binary, n_target_words long")
+               .checkpoint())
+    totals = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("vocabulary", "n_words", "n_target_words")]).first().asDict()
+    scored = rows.groupBy("chunk").cogroup(answers.select("chunk", "bucket", "n", "n_target").groupBy("chunk")).applyInPandas(
         score, f"doc_id {kind.simpleString()}, has_id boolean, n_words long, target_loss double, background_loss double")
     return scored.select(F.when(F.col("has_id"), F.col("doc_id")).alias("doc_id"), "n_words", "target_loss", "background_loss",
                          (F.col("target_loss") - F.col("background_loss")).alias("score"))
