@@ -105,30 +105,35 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, chunk_
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         asked = [unpack(k) for k in rows["keys"]]
         keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-        cuts, words = np.cumsum([len(k) for k in asked])[:-1], keys % np.uint64(2) == 0
-        # The first answer carries what the bucket adds to the totals of the corpus.
-        once = np.arange(len(asked)) == 0
-        out = {"chunk": rows["chunk"], "bucket": rows["bucket"], "vocabulary": words.sum() * once}
+        cuts = np.cumsum([len(k) for k in asked])[:-1]
+        out = {"chunk": rows["chunk"], "bucket": rows["bucket"]}
         for name in ("n", "n_target"):
             sums = np.bincount(at, weights=np.concatenate([unpack(c) for c in rows[name]]), minlength=len(keys)).astype(np.int64)
-            out |= {name: [pack(x) for x in np.split(sums[at], cuts)], f"{name}_words": sums[words].sum() * once}
+            out[name] = [pack(x) for x in np.split(sums[at], cuts)]
         return pd.DataFrame(out)
 
+    def count_words(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n, n_target = (np.concatenate([unpack(x) for x in rows[name]]) for name in ("keys", "n", "n_target"))
+        words = keys % np.uint64(2) == 0
+        return pd.DataFrame({"vocabulary": [len(np.unique(keys[words]))], "n": [int(n[words].sum())], "n_target": [int(n_target[words].sum())]})
+
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         texts, answers = rows[~rows["listed"]], answers.sort_values("bucket")
         found = ChunkKeys(texts["text"].tolist())
         counts = {name: np.concatenate([np.zeros(0, dtype=np.uint64), *map(unpack, answers[name])]).astype(np.int64)
                   for name in ("n_target", "n")}
-        target, background = (found.mean_losses(counts[name], totals[f"{name}_words"], totals["vocabulary"]) for name in counts)
+        totals = answers["totals"].iloc[0] if len(answers) else {"n": 0, "n_target": 0, "vocabulary": 0}
+        target, background = (found.mean_losses(counts[name], totals[name], totals["vocabulary"]) for name in counts)
         return pd.DataFrame({"doc_id": texts["doc_id"], "has_id": texts["has_id"], "n_words": found.lengths,
                              "target_loss": target, "background_loss": background})
 
-    answers = (rows.groupBy("chunk").applyInPandas(ask, "chunk long, bucket long, keys binary, n binary, n_target binary")
-               .groupBy("bucket").applyInPandas(answer, "chunk long, bucket long, vocabulary long, n binary, n_words long, "
-                                                        "n_target binary, n_target_words long")
-               .checkpoint())
-    totals = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("vocabulary", "n_words", "n_target_words")]).first().asDict()
-    scored = rows.groupBy("chunk").cogroup(answers.select("chunk", "bucket", "n", "n_target").groupBy("chunk")).applyInPandas(
+    asked = rows.groupBy("chunk").applyInPandas(ask, "chunk long, bucket long, keys binary, n binary, n_target binary").groupBy("bucket")
+    # A subquery of the same plan, so that Spark moves texts and keys only once.
+    totals = (asked.applyInPandas(count_words, "vocabulary long, n long, n_target long")
+              .agg(F.struct(*[F.sum(c).alias(c) for c in ("vocabulary", "n", "n_target")])))
+    answers = (asked.applyInPandas(answer, "chunk long, bucket long, n binary, n_target binary")
+               .withColumn("totals", totals.scalar()))
+    scored = rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         score, f"doc_id {kind.simpleString()}, has_id boolean, n_words long, target_loss double, background_loss double")
     return scored.select(F.when(F.col("has_id"), F.col("doc_id")).alias("doc_id"), "n_words", "target_loss", "background_loss",
                          (F.col("target_loss") - F.col("background_loss")).alias("score"))
