@@ -16,9 +16,21 @@ from pyspark.sql import functions as F
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def is_one_value(body: Column) -> Column:
+    """Whether the text is exactly one JSON value, with nothing after it.
+
+    Spark's parsers stop after the first complete value.  Inside an array the
+    rest is read too; a stray ``]`` would end both arrays at the same length.
+    """
+    def length(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), body, F.lit(end)))
+
+    return (length("]") == 1) & (length(",0]") == 2)
+
+
 def parse_body(body: Column) -> Column:
     """The body as a variant; NULL if it is not valid JSON text."""
-    return F.try_parse_json(body)
+    return F.when(is_one_value(body), F.try_parse_json(body))
 
 
 def counts(status: Column, parsed: Column) -> Column:

@@ -5,6 +5,7 @@ All response bodies below are made up for the tests.
 
 import datetime as dt
 
+from bgpscope.functions.json import parse_body
 from bgpscope.schemas import ASN_LOOKUPS, RESPONSES, TABLE_DUMP
 from bgpscope.sources import responses
 from rows import T0, registry
@@ -69,6 +70,14 @@ def test_dump_lines(spark):
     assert [(r["origin_asn"], r["prefix"]) for r in kept] == [(100, "1.0.0.0/24")] * 2
 
 
+def test_text_after_a_json_value_makes_a_body_invalid(spark):
+    valid = ['{"a": 1}', ' {"a": [1, 2]}\n', "[]", "1", '"]"', "null"]
+    invalid = ['{"a": 1} x', '{"a": 1}{"b": 2}', "1, 2", "1] x", "1, 2]", "1], [2", '{"a": 1', "", " ", "x", None]
+    df = resp(spark, [(str(i), 200, body) for i, body in enumerate(valid + invalid)])
+    parsed = {int(r["resource"]) for r in df.where(parse_body(df["body"]).isNotNull()).collect()}
+    assert parsed == set(range(len(valid)))
+
+
 def test_upstream_edges(spark):
     df = resp(spark, [
         ("AS100", 200, '{"data": {"neighbours": [{"asn": 13335, "type": "left"}, '
