@@ -25,6 +25,8 @@ from tokenizers import Tokenizer
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNT_ROLE = "assistant"
 FORMATTED = "text string, token_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
+ENCODED = ["text", "token_ids", "token_starts", "token_ends", "loss_mask"]
+PIECE_CHARS = 1 << 20
 
 
 def escape(text: str) -> str:
@@ -62,6 +64,26 @@ def learnt_texts(text: str, starts, ends, mask) -> list[str]:
     return [unescape(text[a:b]) for a, b in zip(edges[::2], edges[1::2])]
 
 
+def encode(tokenizer: Tokenizer, roles: pd.Series, texts: pd.Series) -> Iterator[pd.DataFrame]:
+    """Render and encode conversations, a piece of about ``PIECE_CHARS`` characters at a time.
+
+    Tokens take many times the room of their text, so a batch is never held encoded as a whole.
+    """
+    rows, chars = [], 0
+    for text, spans in map(render, roles, texts):
+        coded = tokenizer.encode(text, add_special_tokens=False)
+        tokens = np.array(coded.offsets, dtype=np.int32).reshape(-1, 2)
+        borders = np.array([(-1, -1), *spans], dtype=np.int32)
+        span = np.searchsorted(borders[:, 0], tokens[:, 0], side="right") - 1
+        rows.append((text, np.array(coded.ids, dtype=np.int32), tokens[:, 0], tokens[:, 1], tokens[:, 1] <= borders[span, 1]))
+        chars += len(text)
+        if chars >= PIECE_CHARS:
+            yield pd.DataFrame(rows, columns=ENCODED)
+            rows, chars = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=ENCODED)
+
+
 def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
     """Render and encode each conversation of ``conv_id, turn, role, text`` rows.
 
@@ -76,14 +98,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataF
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.add_special_tokens([TURN, TEXT, END])
         for roles, texts in batches:
-            rows = []
-            for text, spans in map(render, roles, texts):
-                coded = tokenizer.encode(text, add_special_tokens=False)
-                tokens = np.array(coded.offsets, dtype=np.int64).reshape(-1, 2)
-                borders = np.array([(-1, -1), *spans], dtype=np.int64)
-                span = np.searchsorted(borders[:, 0], tokens[:, 0], side="right") - 1
-                rows.append((text, coded.ids, tokens[:, 0], tokens[:, 1], tokens[:, 1] <= borders[span, 1]))
-            yield pd.DataFrame(rows, columns=["text", "token_ids", "token_starts", "token_ends", "loss_mask"])
+            yield from encode(tokenizer, roles, texts)
 
     turns = (conversations.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                                                       F.coalesce("text", F.lit("")).alias("text")).alias("t"))

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bgpscope.llm import chat, decontaminate, exact, language, language_model, packing, passages, privacy, quality, similarity
 
@@ -206,6 +207,15 @@ def test_conversations_survive_formatting(spark):
     assert learnt == ["漢字 é\n", "<|turn|>assistant<|text|>"]
 
 
+@needs_tokenizers
+def test_a_batch_of_conversations_is_encoded_in_pieces():
+    # Made-up turns, more than one piece holds.
+    roles, texts = pd.Series([["user", "assistant"]] * 40), pd.Series([["a question " * 4000, f"answer {i}"] for i in range(40)])
+    pieces = list(chat.encode(Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json")), roles, texts))
+    assert len(pieces) > 1 and all(piece["text"].str.len().sum() < chat.PIECE_CHARS + 50_000 for piece in pieces)
+    assert [chat.read_turns(text)[1][1] for piece in pieces for text in piece["text"]] == [f"answer {i}" for i in range(40)]
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     # Made-up personal data.
     rows = [(1, "Mail jo.12@mail7.example.com, call +1 (988) 555-2485. Mrs. Anna Weber paid with 4041894974608795", ""),
