@@ -11,7 +11,7 @@ session's ``spark.checkpoint.dir``) holding these tables:
 ``events``       attack events, partitioned by source
 ``run_report``   what the newest run changed, one version per report
 
-All writes replace whole partitions, so re-running a job or replaying a
+All writes replace whole collections or sources, so re-running a job or replaying a
 collection leaves every table as a single run would.  A job that stops
 midway is resumed by running it again.
 """
@@ -65,9 +65,9 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, registry: DataFrame,
     rejected = (cleaning.analyse_routes(feed).filter(F.col("reject_reason").isNotNull())
                 .select(*feed.columns, "reject_reason"))
     accepted = store.append_routes(cleaning.clean_routes(feed, registry), target.path("routes"), replaced=present)
-    quarantined = store.replace_partitions(rejected, present, target.path("quarantine"), "collected_at", "reject_reason")
-    ok = store.read_routes(spark, target.path("routes"), ["source", "collected_at", "prefix"])
-    bad = store.read_partitions(spark, target.path("quarantine"), rejected.schema, "reject_reason")
+    quarantined = store.replace_collections(rejected, target.path("quarantine"), "collected_at", present)
+    ok = store.read_routes(spark, target.path("routes"), ["source", "collected_at"])
+    bad = store.read_collections(spark, target.path("quarantine"), rejected.select("source", "collected_at").schema, "collected_at")
     counts = (ok.select("source", "collected_at", F.lit(1).alias("accepted"), F.lit(0).alias("rejected"))
               .unionByName(bad.select("source", "collected_at", F.lit(0).alias("accepted"), F.lit(1).alias("rejected")))
               .groupBy("source", "collected_at").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
@@ -92,14 +92,14 @@ def _raw_with_ids(raw: DataFrame) -> DataFrame:
 
 
 def _store_runs(spark: SparkSession, target: Store, source: str, routes: DataFrame,
-                log: DataFrame, as_of) -> list[str]:
+                log: DataFrame, as_of) -> DataFrame:
     """Store the routes of the logged runs, their run rows and their snapshots.
 
     Snapshots are taken only of runs that finished without error, so a
     half-delivered collection cannot open or close an event, and from the
     stored routes without fallbacks, so the inputs are parsed once.  Stored
-    tables are read only where these runs are.  Returns the names of the
-    collections whose snapshots are new.
+    tables are read only where these runs are.  Returns the collections whose
+    snapshots are new.
     """
     log = log.filter(F.col("source") == source)
     store.append_routes(routes, target.path("routes"), routes.columns, replaced=log)
@@ -117,7 +117,7 @@ def _store_runs(spark: SparkSession, target: Store, source: str, routes: DataFra
 
 def rebuild_events(spark: SparkSession, target: Store, source: str) -> None:
     """Replace a source's events by those of its whole snapshot history."""
-    history = store.read_partitions(spark, target.path("snapshots"), SNAPSHOTS, "collection_ts", source=source)
+    history = store.read_collections(spark, target.path("snapshots"), SNAPSHOTS, "collection_ts", source=source)
     store.replace_events(spark, target.path("events"), source, detection.attack_events(history), target.staging)
 
 
@@ -180,7 +180,7 @@ def collect_newest_run(spark: SparkSession, base: str, target: Store, as_of: str
     newest = newest_announcement_run(t)
     at = F.timestamp_micros(F.lit(newest))
     if newest is None or not _owners_exist(t.asn_registry):
-        names = []
+        names = store.collection_names(t.collection_log.limit(0), "collected_at")
     else:
         only = F.col("collected_at") == at
         names = _store_runs(spark, target, "ripe", _announced_routes(t, only), t.collection_log.filter(only), as_of)
@@ -189,9 +189,10 @@ def collect_newest_run(spark: SparkSession, base: str, target: Store, as_of: str
         before = detection.events_before(store.read_events(spark, target.path("events"), "ripe"), at)
         return before, detection.event_changes(before, store.read_snapshots(spark, target.path("snapshots"), names))
 
-    if names and store.has_later_snapshots(spark, target.path("snapshots"), "ripe", newest):
+    added = not names.isEmpty()
+    if added and store.has_later_snapshots(spark, target.path("snapshots"), "ripe", newest):
         rebuild_events(spark, target, "ripe")
-    elif names:
+    elif added:
         updated = detection.events_after(*changes())
         store.replace_events(spark, target.path("events"), "ripe", updated, target.staging)
     return store.save_version(spark, changes()[1].select(*RUN_REPORT), target.path("run_report"))

@@ -47,7 +47,7 @@ def fold_late_routes(spark: SparkSession, feed: DataFrame, log: DataFrame, regis
     routes = routes_of_runs(feed, log, registry)
     report = store.save_version(spark, corrections(routes), target.path("corrections"))
     names = store.collection_names(report, "collection_ts")
-    if not names:
+    if names.isEmpty():
         return report
     touched = report.select("source", F.col("collection_ts").alias("collected_at")).distinct()
     store.append_routes(routes.join(touched, ["source", "collected_at"], "left_semi"), target.path("routes"))

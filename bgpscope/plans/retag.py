@@ -94,9 +94,9 @@ def retag_history(spark: SparkSession, target: Store, registry: DataFrame, as_of
     tagged = cleaning.tag_mitigation(narrow.select("source", "collected_at", "as_path_list", old_tag), registry)
     changed = tagged.filter(F.col("old_tag") != F.struct("is_mitigated", "mitigator_asn"))
     changed = store.collection_names(changed, "collected_at")
-    if changed:
+    if not changed.isEmpty():
         routes = store.read_routes(spark, table, collections=changed)
-        # Spark moves the new partitions into place only when all are written.
+        # The new rows count only when all are written.
         store.append_routes(cleaning.tag_mitigation(routes.drop(*TAGS), registry).select(*ROUTE_COLUMNS), table)
 
     snapshots = detection.mitigation_snapshots(store.read_routes(spark, table))

@@ -1,40 +1,42 @@
 """Replay-safe storage of routes, snapshots and events on plain Parquet.
 
-Tables are folders of Parquet partitions.  No table format with
-transactions is assumed, so every merge is a pure DataFrame function whose
-result is first written to a staging folder and only then copied over the
-live partitions it replaces; a plan never overwrites a path it reads.
-
-* Routes are partitioned by ``source`` and collection (``collection_us``,
-  the collection time in epoch microseconds).  Writing a collection again
-  replaces exactly its partition (dynamic partition overwrite).
-* Snapshots use the same layout; an upsert rewrites only the collections
-  that received fresh rows.
+Tables are folders of Parquet files.  No table format with transactions is
+assumed, so a plan never overwrites a path it reads.
+
+* Routes, runs and snapshots are stored by ``source`` and collection.  Every
+  write adds one folder, which holds its rows in one partition per source and UTC
+  day, and then a list of the collections it replaces, with their numbers of rows.  A write counts once that
+  list is complete.  Of each collection only the rows of its newest write are
+  read, so writing a collection again replaces exactly its rows, also by none,
+  and touches no other collection.  A run brings a few hundred routes; with a
+  folder for each of them, opening and moving files would take most of the time.
 * Events are partitioned by ``source``; a rebuild replaces the source's partition.
-
+  Spark writes replaced partitions aside and moves them into place one by one at
+  the end.  A job that dies while moving can leave some of them old; running it
+  again completes them.  Each replaced partition also gets one marker row without
+  data, so that a rebuild without any row empties it; readers skip markers.
 * Small tables that are replaced as a whole (the registry and its history) are
   kept as numbered versions.  A version counts once Spark has marked its write
   as complete, so readers see the old table until the new one is whole.
-
-Spark writes replaced partitions aside and moves them into place one by one at
-the end.  A job that dies while moving can leave some of them old; running it
-again completes them.  Each replaced partition also gets one marker row without
-data, so that a replay without any row empties it; readers skip markers.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from bgpscope.schemas import (EVENT_COLUMNS, ROUTE_COLUMNS, ROUTES, RUNS, SNAPSHOTS, SNAPSHOT_KEY,
                               SNAPSHOT_MEASURES)
 
-COLLECTION_KEY = "collection_us"
+WRITE_KEY = "write"
 SOURCE_KEY = "source_key"
+DAY_KEY = "collection_us_day"
+COLLECTION = [SOURCE_KEY, "collection"]
+DAY_US = 24 * 60 * 60 * 1_000_000
+NO_TIME = -2**63
 
 
 def new_location(root: str, name: str) -> str:
@@ -42,62 +44,106 @@ def new_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+# Collections --------------------------------------------------------------------
 
+def _source_key() -> Column:
+    return F.coalesce(F.concat(F.lit("of-"), F.col("source")), F.lit("none")).alias(SOURCE_KEY)
 
-def _with_keys(df: DataFrame, ts_col: str | None) -> DataFrame:
-    """Add the partition columns; ``source`` itself stays in the data."""
-    df = df.withColumn(SOURCE_KEY, F.coalesce(F.concat(F.lit("of-"), F.col("source")), F.lit("none")))
-    return df if ts_col is None else df.withColumn(COLLECTION_KEY, F.unix_micros(F.col(ts_col)))
 
+def _collection(ts_col: str) -> Column:
+    """The collection time in epoch microseconds; never NULL, so that it can be joined on."""
+    return F.coalesce(F.unix_micros(F.col(ts_col)), F.lit(NO_TIME)).alias("collection")
 
-def replace_partitions(rows: DataFrame, replaced: DataFrame, table: str, ts_col: str | None,
-                       marked_by: str) -> int:
-    """Store ``rows`` in place of every partition named in ``replaced``; return their number.
 
-    ``replaced`` holds ``source`` and, if the table has it, the collection time
-    ``ts_col``.  ``marked_by`` is a column that no stored row leaves NULL.
-    """
-    key = ["source"] + ([ts_col] if ts_col else [])
-    markers = replaced.select(*key).distinct()
-    obs = Observation("stored")
-    both = _with_keys(rows.unionByName(markers, allowMissingColumns=True), ts_col)
-    both = both.observe(obs, F.count(F.col(marked_by)).alias("rows"))
-    parts = [SOURCE_KEY] + ([COLLECTION_KEY] if ts_col else [])
-    _dynamic_overwrite(both.hint("rebalance", *parts), table, parts)
-    return int(obs.get.get("rows", 0) or 0)
+def _day(us: Column) -> Column:
+    return F.when(us == NO_TIME, us).otherwise(us - F.pmod(us, F.lit(DAY_US))).alias(DAY_KEY)
 
 
-def _collection_name() -> Column:
-    return F.concat(F.col(SOURCE_KEY), F.lit("/"), F.col(COLLECTION_KEY).cast("string"))
+def _complete_writes(spark: SparkSession, table: str) -> list[str]:
+    return [name.split("=")[1] for name in _folders(spark, f"{table}/collections/{WRITE_KEY}=*/_SUCCESS")]
 
 
-def collection_names(rows: DataFrame, ts_col: str) -> list[str]:
-    """Names of the collections that rows belong to, for reading only those.
+def _replaced_collections(spark: SparkSession, table: str, writes: list[str]) -> DataFrame:
+    """One row per write and collection that it replaced."""
+    listed = spark.read.schema(f"{SOURCE_KEY} string, collection long, {WRITE_KEY} string").parquet(f"{table}/collections")
+    return listed.where(F.col(WRITE_KEY).isin(writes))
 
-    There is one name per collection run, however many rows a run delivered.
+
+def replace_collections(rows: DataFrame, table: str, ts_col: str, replaced: DataFrame | None = None) -> int:
+    """Store ``rows`` in place of what is stored of their collections; return their number.
+
+    ``replaced`` (``source`` and ``ts_col``) names collections that are replaced
+    even if ``rows`` has none of their rows.
     """
-    keys = _with_keys(rows.select("source", ts_col).distinct(), ts_col)
-    return sorted(name for (name,) in keys.select(_collection_name()).collect())
+    spark = rows.sparkSession
+    last = _folders(spark, f"{table}/*/{WRITE_KEY}=*")[-1:] or ["=0"]
+    write = f"{WRITE_KEY}={int(last[0].split('=')[1].split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:8]}"
+    keyed = rows.select("*", _source_key(), _day(_collection(ts_col)))
+    keyed.hint("rebalance", SOURCE_KEY, DAY_KEY).write.partitionBy(SOURCE_KEY, DAY_KEY).parquet(f"{table}/rows/{write}")
+    stored = spark.read.schema(rows.select("source", ts_col).schema).parquet(f"{table}/rows/{write}")
+    counts = stored.select(_source_key(), _collection(ts_col), F.lit(1).alias("n"))
+    if replaced is not None:
+        counts = counts.union(collection_keys(replaced, ts_col).withColumn("n", F.lit(0)))
+    counts.groupBy(*COLLECTION).agg(F.sum("n").alias("stored")).write.parquet(f"{table}/collections/{write}")
+    listed = spark.read.schema("stored long").parquet(f"{table}/collections/{write}")
+    return listed.agg(F.coalesce(F.sum("stored"), F.lit(0))).first()[0]
+
+
+def collection_keys(rows: DataFrame, ts_col: str) -> DataFrame:
+    """One row per collection that ``rows`` belong to."""
+    return rows.select(_source_key(), _collection(ts_col)).distinct()
 
 
-def read_partitions(spark: SparkSession, table: str, schema: StructType, marked_by: str,
-                    collections: list[str] | None = None, source: str | None = None) -> DataFrame:
-    """Stored rows without markers; no rows where nothing has been stored yet.
+def collection_names(rows: DataFrame, ts_col: str) -> DataFrame:
+    """The collections that rows belong to, computed once, for reading only those."""
+    return collection_keys(rows, ts_col).checkpoint()
+
+
+def read_collections(spark: SparkSession, table: str, schema: StructType, ts_col: str,
+                     collections: DataFrame | None = None, source: str | None = None) -> DataFrame:
+    """Stored rows; none where nothing has been stored yet.
 
     ``collections`` (see :func:`collection_names`) and ``source`` restrict the
-    partitions that are read.
+    partitions that are read.  Lists of collections have one short row per run,
+    so they go to the rows, which stay where they are.
     """
-    if not _exists(spark, table):
+    writes = _complete_writes(spark, table)
+    if not writes:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(table)
-    if collections is not None:
-        rows = rows.where(_collection_name().isin(collections))
+    names = schema.names + [ts_col] * (ts_col not in schema.names)
+    keys = [StructField(WRITE_KEY, StringType()), StructField(SOURCE_KEY, StringType()), StructField(DAY_KEY, LongType())]
+    fields = [*schema.fields, *[StructField(n, TimestampType()) for n in names[len(schema.names):]], *keys]
+    rows = spark.read.schema(StructType(fields)).parquet(f"{table}/rows")
+    rows = rows.where(F.col(WRITE_KEY).isin(writes))
     if source is not None:
         rows = rows.where(F.col(SOURCE_KEY) == f"of-{source}")
-    return rows.where(F.col(marked_by).isNotNull()).select(*schema.names)
+    if collections is not None:
+        # One value per day, however many collections a day has.
+        days = [day for (day,) in collections.select(_day(F.col("collection"))).distinct().collect()]
+        rows = rows.where(F.col(DAY_KEY).isin(days))
+    if collections is not None or len(writes) > 1:
+        rows = rows.withColumn("collection", _collection(ts_col))
+    if collections is not None:
+        rows = rows.join(F.broadcast(collections), COLLECTION, "left_semi")
+    if len(writes) > 1:
+        listed = _replaced_collections(spark, table, writes)
+        newest = listed.groupBy(*COLLECTION).agg(F.max(WRITE_KEY).alias("newest"), F.count(F.lit(1)).alias("times"))
+        old = listed.join(newest.where("times > 1"), COLLECTION).where(F.col(WRITE_KEY) < F.col("newest"))
+        rows = rows.join(F.broadcast(old.select(WRITE_KEY, *COLLECTION)), [WRITE_KEY, *COLLECTION], "left_anti")
+    return rows.select(*schema.names)
+
+
+# Sources ------------------------------------------------------------------------
+
+def _dynamic_overwrite(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(SOURCE_KEY).parquet(path))
+
+
+def replace_sources(rows: DataFrame, replaced: DataFrame, table: str) -> None:
+    """Store events in place of all events of their sources and of those in ``replaced``."""
+    both = rows.unionByName(replaced.select("source").distinct(), allowMissingColumns=True)
+    _dynamic_overwrite(both.select("*", _source_key()).hint("rebalance", SOURCE_KEY), table)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -107,19 +153,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the ``write`` or ``version`` folders in the paths that match, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted({part for f in found or [] for part in f.getPath().toString().split("/")[-2:] if part.startswith((f"{WRITE_KEY}=", "version-"))})
+
+
 # Routes -------------------------------------------------------------------------
 
 def append_routes(routes: DataFrame, table: str, columns: list[str] | None = None,
                   replaced: DataFrame | None = None) -> int:
-    """Store routes, one partition per source and collection; return the rows written.
+    """Store routes by source and collection; return the rows written.
 
     Collections present in ``routes``, and those named in ``replaced``
     (``source``, ``collected_at``) even if no route of theirs is left, replace
     what is stored of them; other collections are untouched.
     """
-    rows = routes.select(*(columns or ROUTE_COLUMNS))
-    none = rows.select("source", "collected_at").limit(0)
-    return replace_partitions(rows, none if replaced is None else replaced, table, "collected_at", "prefix")
+    return replace_collections(routes.select(*(columns or ROUTE_COLUMNS)), table, "collected_at", replaced)
 
 
 def route_schema(columns: list[str]) -> StructType:
@@ -129,20 +180,20 @@ def route_schema(columns: list[str]) -> StructType:
 
 
 def read_routes(spark: SparkSession, table: str, columns: list[str] | None = None,
-                collections: list[str] | None = None) -> DataFrame:
+                collections: DataFrame | None = None) -> DataFrame:
     """Read a routes table back, or only the named collections of it."""
-    return read_partitions(spark, table, route_schema(columns or ROUTE_COLUMNS), "prefix", collections)
+    return read_collections(spark, table, route_schema(columns or ROUTE_COLUMNS), "collected_at", collections)
 
 
 # Runs ---------------------------------------------------------------------------
 
 def write_runs(runs: DataFrame, table: str) -> None:
     """Store run rows, each with its collection."""
-    replace_partitions(runs.select(*RUNS.names), runs.select("source", "collected_at").limit(0), table, "collected_at", "id")
+    replace_collections(runs.select(*RUNS.names), table, "collected_at")
 
 
-def read_runs(spark: SparkSession, table: str, collections: list[str] | None = None) -> DataFrame:
-    return read_partitions(spark, table, RUNS, "id", collections)
+def read_runs(spark: SparkSession, table: str, collections: DataFrame | None = None) -> DataFrame:
+    return read_collections(spark, table, RUNS, "collected_at", collections)
 
 
 # Snapshots ----------------------------------------------------------------------
@@ -180,39 +231,41 @@ def stamp_snapshots(snapshots: DataFrame, created_at) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, table: str) -> None:
-    keys = [SOURCE_KEY, COLLECTION_KEY]
-    _dynamic_overwrite(_with_keys(snapshots, "collection_ts").hint("rebalance", *keys), table, keys)
+    replace_collections(snapshots, table, "collection_ts")
 
 
 STORED_SNAPSHOTS = StructType([*SNAPSHOTS.fields, StructField("id", LongType()), StructField("created_at", TimestampType())])
 
 
-def read_snapshots(spark: SparkSession, table: str, collections: list[str] | None = None) -> DataFrame:
-    return read_partitions(spark, table, STORED_SNAPSHOTS, "collection_ts", collections)
+def read_snapshots(spark: SparkSession, table: str, collections: DataFrame | None = None) -> DataFrame:
+    return read_collections(spark, table, STORED_SNAPSHOTS, "collection_ts", collections)
 
 
 def has_later_snapshots(spark: SparkSession, table: str, source: str, at_us: int) -> bool:
-    """Whether a source has snapshots of a later collection; decided by partition names."""
-    if not _exists(spark, table):
+    """Whether a source has snapshots of a later collection; decided by the lists of collections."""
+    writes = _complete_writes(spark, table)
+    if not writes:
         return False
-    rows = spark.read.schema(STORED_SNAPSHOTS).parquet(table)
-    return not rows.where((F.col(SOURCE_KEY) == f"of-{source}") & (F.col(COLLECTION_KEY) > at_us)).isEmpty()
+    listed = _replaced_collections(spark, table, writes)
+    return not listed.where((F.col(SOURCE_KEY) == f"of-{source}") & (F.col("collection") > at_us)).isEmpty()
 
 
 def upsert_snapshots(spark: SparkSession, table: str, fresh: DataFrame, as_of,
                      staging_root: str) -> None:
     """Merge ``fresh`` into the stored snapshot table, rewriting only touched collections.
 
-    Fresh and merged snapshots are each written once to a staging folder; the
-    merged partitions then replace the stored ones.
+    Into an empty table fresh snapshots go as they are.  Otherwise they are
+    computed once, into a staging folder, and then merged.
     """
+    fresh = fresh.select(*SNAPSHOT_KEY, *SNAPSHOT_MEASURES)
+    if not _complete_writes(spark, table):
+        write_snapshots(stamp_snapshots(fresh, as_of), table)
+        return
     new = new_location(staging_root, "snapshots-fresh")
-    write_snapshots(fresh.select(*SNAPSHOT_KEY, *SNAPSHOT_MEASURES), new)
-    fresh = read_partitions(spark, new, SNAPSHOTS, "collection_ts")
+    fresh.write.parquet(new)
+    fresh = spark.read.schema(SNAPSHOTS).parquet(new)
     stored = read_snapshots(spark, table, collection_names(fresh, "collection_ts"))
-    staging = new_location(staging_root, "snapshots-staging")
-    write_snapshots(merge_snapshots(stored, fresh, as_of), staging)
-    write_snapshots(read_snapshots(spark, staging), table)
+    write_snapshots(merge_snapshots(stored, fresh, as_of), table)
 
 
 # Events ---------------------------------------------------------------------------
@@ -231,34 +284,33 @@ def replace_events(spark: SparkSession, table: str, source: str, rebuilt: DataFr
     staging = new_location(staging_root, "events-staging")
     rebuilt.filter(F.col("source") == source).select(*EVENT_COLUMNS).write.parquet(staging)
     one = spark.createDataFrame([(source,)], "source string")
-    replace_partitions(spark.read.schema(EVENTS).parquet(staging), one, table, None, "started_at")
+    replace_sources(spark.read.schema(EVENTS).parquet(staging), one, table)
 
 
 def replace_all_events(events: DataFrame, old: DataFrame, table: str) -> None:
     """Replace the events of every source that has new or ``old`` ones."""
-    replace_partitions(events.select(*EVENT_COLUMNS), old, table, None, "started_at")
+    replace_sources(events.select(*EVENT_COLUMNS), old, table)
 
 
 def write_events(events: DataFrame, table: str) -> None:
-    _dynamic_overwrite(_with_keys(events.select(*EVENT_COLUMNS), None), table, [SOURCE_KEY])
+    _dynamic_overwrite(events.select(*EVENT_COLUMNS, _source_key()), table)
 
 
 def read_events(spark: SparkSession, table: str, source: str | None = None) -> DataFrame:
-    return read_partitions(spark, table, EVENTS, "started_at", source=source)
+    """Stored events without markers; none where nothing has been stored yet."""
+    if not _exists(spark, table):
+        return spark.createDataFrame([], EVENTS)
+    rows = spark.read.schema(StructType([*EVENTS.fields, StructField(SOURCE_KEY, StringType())])).parquet(table)
+    if source is not None:
+        rows = rows.where(F.col(SOURCE_KEY) == f"of-{source}")
+    return rows.where(F.col("started_at").isNotNull()).select(*EVENT_COLUMNS)
 
 
 # Versioned tables -----------------------------------------------------------------
 
-def _versions(spark: SparkSession, table: str, file: str) -> list[str]:
-    """Version folders of a table that hold ``file``, oldest first."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/{file}")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted({str(f.getPath().getParent().getName()) for f in found or []})
-
-
 def save_version(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Write a small table as a new version, which becomes current once complete; return it read back."""
-    last = _versions(spark, table, "*")[-1:] or ["version-000000"]
+    last = _folders(spark, f"{table}/version-*/*")[-1:] or ["version-000000"]
     path = f"{table}/version-{int(last[0].split('-')[1]) + 1:06d}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -266,7 +318,7 @@ def save_version(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
 
 def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
     """The newest complete version of a table, or None before the first."""
-    complete = _versions(spark, table, "_SUCCESS")
+    complete = _folders(spark, f"{table}/version-*/_SUCCESS")
     return spark.read.schema(schema).parquet(f"{table}/{complete[-1]}") if complete else None
 
 

@@ -104,3 +104,17 @@ def test_ratios_are_rounded_once(spark):
         ratio_half_up(F.col("a"), F.col("b"), 4), pct_half_up(F.col("c"), F.col("d")),
         ratio_half_up(F.col("e"), F.col("f"), 2), ratio_half_up(F.col("a"), F.col("z"), 2)).first()
     assert tuple(row) == (Decimal("0.4950"), 0.0, Decimal("-0.13"), None)
+
+
+def test_files_do_not_multiply_with_collections(spark):
+    # Two days of runs, one every ten minutes.
+    rows = [{"collected_at": ts(0, 10 * n)} for n in range(288)]
+    table = store.new_location(checkpoint_root(spark), "t-files")
+    routes = cleaning.clean_routes(feed(spark, rows), registry(spark))
+    assert store.append_routes(routes, table) == 288
+    assert len(glob.glob(f"{table}/**/*.parquet", recursive=True)) < 20
+    # One run comes again; the rest of its day stays.
+    again = feed(spark, [{"collected_at": ts(0, 10), "prefix": "9.9.9.0/24"}] * 2)
+    assert store.append_routes(cleaning.clean_routes(again, registry(spark)), table) == 2
+    back = store.read_routes(spark, table)
+    assert back.count() == 289 and {r["prefix"] for r in back.filter(F.col("collected_at") == ts(0, 10)).collect()} == {"9.9.9.0/24"}
