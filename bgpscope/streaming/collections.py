@@ -47,12 +47,12 @@ def process_manifests(spark: SparkSession, manifests: DataFrame, feed: DataFrame
     try:
         status = reports.run_status(F.col("finished_at"), F.col("error_msg"))
         done = finished.filter(status == "done").select("source", "collected_at").distinct()
-        # One batch holds a few manifests, so their times can filter the feed's scan.
-        times = [us for (us,) in done.select(F.unix_micros("collected_at")).distinct().collect()]
-        n_done = done.count()
+        at = F.unix_micros("collected_at")
+        n_done, first, last = done.agg(F.count(F.lit(1)), F.min(at), F.max(at)).first()
         if n_done:
-            own = F.col("collected_at").isin([F.timestamp_micros(F.lit(us)) for us in times])
-            rows = feed.filter(own).join(done, ["source", "collected_at"], "left_semi")
+            # The span of the batch filters the feed's scan; the runs, a short row each, go to the routes.
+            span = F.col("collected_at").between(*[F.timestamp_micros(F.lit(us)) for us in (first, last)])
+            rows = feed.filter(span).join(F.broadcast(done), ["source", "collected_at"], "left_semi")
             routes = cleaning.clean_routes(rows, registry)
             fresh = detection.mitigation_snapshots(routes)
             store.upsert_snapshots(spark, target.path("snapshots"), fresh, as_of,
@@ -68,9 +68,13 @@ def process_manifests(spark: SparkSession, manifests: DataFrame, feed: DataFrame
 def start_collections(spark: SparkSession, landing: str, feed_path: str, registry_path: str,
                       target: Store, checkpoint: str, as_of="2026-10-31 00:00:00",
                       available_now: bool = True,
-                      max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream run manifests from ``landing`` and keep ``target`` up to date.
 
+    A micro-batch takes all manifests that have arrived, unless
+    ``max_files_per_trigger`` limits it: events are rebuilt once per batch, so
+    a backlog of many runs costs little more than one run.
+
     The feed and the registry are read again in every micro-batch, so a
     registry change applies to the next collection processed.
     """

@@ -75,3 +75,21 @@ def test_old_hours_leave_the_state_while_late_rows_count(spark):
     counts = {r["hour"]: r["total"] for r in svol.read_hourly_volume(spark, table).collect()}
     assert counts == {ts(0): 2, ts(240): 1, ts(168): 1, ts(241): 1}
     assert held[-1] == 3  # the first hour is gone
+
+
+def test_a_backlog_of_runs_is_one_batch(spark):
+    from bgpscope.plans import ingest
+    from bgpscope.schemas import COLLECTION_LOG
+    from bgpscope.streaming import collections as scol
+    from rows import registry
+    root = store.new_location(checkpoint_root(spark), "t-backlog")
+    feed(spark, [{"collected_at": ts(h)} for h in range(5)]).write.parquet(f"{root}/feed")
+    registry(spark).write.parquet(f"{root}/registry")
+    for h in range(4):
+        run = (h, "ripe", ts(h), ts(h), ts(h, 10), "timeout" if h == 3 else None)
+        spark.createDataFrame([run], COLLECTION_LOG).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    target = ingest.Store(f"{root}/store")
+    query = scol.start_collections(spark, f"{root}/in", f"{root}/feed", f"{root}/registry", target, f"{root}/ck")
+    query.awaitTermination()
+    assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
+    assert {r["collection_ts"] for r in store.read_snapshots(spark, target.path("snapshots")).collect()} == {ts(0), ts(1), ts(2)}
