@@ -3,7 +3,7 @@
 Every job writes into a *store* folder (by default a fresh folder under the
 session's ``spark.checkpoint.dir``) holding these tables:
 
-``routes``       clean routes, partitioned by source and collection
+``routes``       clean routes, stored by source and collection
 ``quarantine``   rejected feed rows with their reason (feed job only)
 ``counts``       accepted and rejected rows per collection (feed job only)
 ``runs``         the run table of the source's collections
@@ -56,7 +56,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, registry: DataFrame,
     """Validate, clean, tag and store the feed by collection.
 
     Accepted rows go to ``routes`` and rejected rows, with their first reject
-    reason, to ``quarantine``.  Both are partitioned by source and collection
+    reason, to ``quarantine``.  Both are stored by source and collection
     and replace every collection present in the input, also where none of its
     rows is left on one side.  Returns the accepted and quarantined totals,
     which together equal the input rows.
