@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 RANK_PARTS = 1024
 #: Words whose tokens a worker keeps; it starts anew beyond that.
 KEPT_WORDS = 1_000_000
+#: New words that are encoded as one text; the tokenizer takes more time per word in long ones.
+JOINED_WORDS = 100
 #: A control character that the tokenizer gives a token of its own.
 MARK = "\x1e"
 
@@ -46,15 +49,16 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if MARK not in w]
-        for at in range(0, len(plain), 5000):
-            some = plain[at:at + 5000]
-            ids = self._ids(f" {MARK} ".join(some))
-            cuts = np.flatnonzero(ids == self.mark[0])
-            if len(self.mark) != 1 or len(cuts) != len(some) - 1:
+        groups = [plain[at:at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
+        coded = self.tokenizer.encode_batch_fast([f" {MARK} ".join(some) for some in groups], add_special_tokens=False)
+        for some, code in zip(groups, coded):
+            ids = np.array(code.ids, dtype="<u4")
+            cuts = np.flatnonzero(ids == self.mark[0]).tolist() if len(self.mark) == 1 else []
+            if len(cuts) != len(some) - 1:
                 self.known.update((w, self._ids(w).tobytes()) for w in some)
                 continue
-            raw, starts = ids.tobytes(), [0, *(cuts + 1).tolist()]
-            self.known.update((w, raw[4 * s:4 * e]) for w, s, e in zip(some, starts, [*cuts.tolist(), len(ids)]))
+            raw, starts = ids.tobytes(), [0, *(cut + 1 for cut in cuts)]
+            self.known.update((w, raw[4 * s:4 * e]) for w, s, e in zip(some, starts, [*cuts, len(ids)]))
         self.known.update((w, self._ids(w).tobytes()) for w in words if MARK in w)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -63,7 +67,7 @@ class WordEncoder:
         out = []
         for at in range(0, len(texts), 500):
             words = [t.replace("\n", " ").split(" ") for t in texts[at:at + 500]]
-            self._learn(list(set().union(*words) - self.known.keys()))
+            self._learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(words)))))
             out += [b"".join(map(self.known.__getitem__, w)) for w in words]
         return out
 
