@@ -47,6 +47,26 @@ def test_event_changes_match_batch_events(spark, small_dir):
     snaps.unpersist()
 
 
+def test_event_state_is_kept_for_groups_of_keys(spark):
+    from bgpscope.schemas import SNAPSHOTS
+    root = store.new_location(checkpoint_root(spark), "t-groups")
+    keys = sev.KEY_GROUPS + 500
+    for hour, full in ((0, True), (1, False)):
+        rows = spark.range(keys).select(
+            F.lit("ripe").alias("source"), F.lit(ts(hour)).alias("collection_ts"), F.concat(F.lit("p"), "id").alias("prefix"),
+            F.when(F.col("id") > 0, F.col("id")).alias("origin_asn"), F.lit(full).alias("is_fully_mitigated"),
+            F.when(F.col("id") % 2 == 0, F.lit(7)).cast("long").alias("mitigator_asn"))
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        query = sev.start_event_changes(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= sev.KEY_GROUPS
+    changes = sev.read_changes(spark, f"{root}/out")
+    assert _rows(changes.groupBy("change", "at", "started_at").count()) == [
+        ("close", ts(1), ts(0), keys), ("open", ts(0), ts(0), keys)]
+    assert _rows(changes.filter("prefix in ('p0', 'p1')").select("prefix", "change", "origin_asn", "mitigator_asn").orderBy("prefix", "change")
+                 .fillna(-1)) == [("p0", "close", -1, 7), ("p0", "open", -1, 7), ("p1", "close", 1, -1), ("p1", "open", 1, -1)]
+
+
 def test_hourly_volume_stream_counts_late_rows(spark, small_dir):
     arrived = Tables(spark, small_dir).route_feed
     root = store.new_location(checkpoint_root(spark), "t-vol")
