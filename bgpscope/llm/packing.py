@@ -12,64 +12,116 @@ NULL and empty texts are one piece that holds only the end marker.
 
 from __future__ import annotations
 
+import json
+import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from bgpscope.llm.passages import ranges
+
 SEQUENCE_TOKENS = 2048
 RANK_PARTS = 1024
-#: Words whose tokens a worker keeps; it starts anew beyond that.
-KEPT_WORDS = 1_000_000
 #: New words that are encoded as one text; the tokenizer takes more time per word in long ones.
 JOINED_WORDS = 100
+#: Words that the tokenizer holds at a time, which takes it far more memory than their ids do.
+GIVEN_WORDS = 100 * JOINED_WORDS
+#: Texts whose ids are laid out at a time.
+JOINED_TEXTS = 500
 #: A control character that the tokenizer gives a token of its own.
 MARK = "\x1e"
+#: Letters, then perhaps punctuation.
+SIMPLE_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:;?]*)$"
+#: Tokenizers with these rules take a simple word as two, its letters in lower case and its punctuation.
+SIMPLE_RULES = [
+    [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    [{"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]]
+
+
+def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each word's number among them, and where each text's words start and end."""
+    split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    words = split.flatten().dictionary_encode()
+    return words.dictionary, np.asarray(words.indices), np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(split)))])
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
-    Each distinct word is encoded once; its token ids are kept as little-endian
-    unsigned 32-bit numbers.
+    Each distinct word of a batch is encoded once.  Where the tokenizer ignores
+    case and splits off punctuation, the spellings of a word count as one.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.mark = self._ids(MARK)
-        self.known: dict[str, bytes] = {"": b""}
+        self.normalizer = self.tokenizer.normalizer
+        vocabulary = self.tokenizer.get_vocab()
+        self.marks, self.ends = np.zeros((2, max(vocabulary.values()) + 1), dtype=bool)
+        if len(mark := self._ids(MARK)) == 1:
+            self.marks[mark] = True
+        parts = json.loads(tokenizer_json)
+        rules = [(parts["normalizer"] or {}).get("normalizers"), (parts["pre_tokenizer"] or {}).get("pretokenizers")]
+        end = parts["model"].get("end_of_word_suffix")
+        self.letters = False
+        if rules == SIMPLE_RULES and end and all("<" in token["content"] for token in parts["added_tokens"]):
+            self.letters = True
+            self.ends[[number for token, number in vocabulary.items() if token.endswith(end)]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if MARK not in w]
-        groups = [plain[at:at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
-        coded = self.tokenizer.encode_batch_fast([f" {MARK} ".join(some) for some in groups], add_special_tokens=False)
-        for some, code in zip(groups, coded):
-            ids = np.array(code.ids, dtype="<u4")
-            cuts = np.flatnonzero(ids == self.mark[0]).tolist() if len(self.mark) == 1 else []
-            if len(cuts) != len(some) - 1:
-                self.known.update((w, self._ids(w).tobytes()) for w in some)
-                continue
-            raw, starts = ids.tobytes(), [0, *(cut + 1 for cut in cuts)]
-            self.known.update((w, raw[4 * s:4 * e]) for w, s, e in zip(some, starts, [*cuts, len(ids)]))
-        self.known.update((w, self._ids(w).tobytes()) for w in words if MARK in w)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > KEPT_WORDS:
-            self.known = {"": b""}
-        out = []
-        for at in range(0, len(texts), 500):
-            words = [t.replace("\n", " ").split(" ") for t in texts[at:at + 500]]
-            self._learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(words)))))
-            out += [b"".join(map(self.known.__getitem__, w)) for w in words]
-        return out
+    def _coded(self, words: pa.Array, letters: bool = False) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of the words, and how many each has."""
+        last, between = (self.ends, " ") if letters else (self.marks, f" {MARK} ")
+        found, lengths = [], []
+        # Letters in lower case need no normalisation, which takes half of the time.
+        self.tokenizer.normalizer = None if letters else self.normalizer
+        for start in range(0, len(words), GIVEN_WORDS):
+            given = words[start:start + GIVEN_WORDS].to_pylist()
+            groups = [given[at:at + JOINED_WORDS] for at in range(0, len(given), JOINED_WORDS)]
+            for some, code in zip(groups, self.tokenizer.encode_batch_fast([between.join([*g, ""]) for g in groups], add_special_tokens=False)):
+                ids = np.array(code.ids, dtype="<u4")
+                cuts = np.flatnonzero(last[ids])
+                if len(cuts) != len(some):
+                    each = [self._ids(word) for word in some]
+                    found.append(np.concatenate(each))
+                    lengths.append(np.array([len(ids) for ids in each]))
+                    continue
+                found.append(ids if letters else ids[~last[ids]])
+                lengths.append(np.diff(cuts, prepend=-1) - (not letters))
+        return found, lengths
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some texts at a time: their ids, each text's followed by ``end_id``, and where each text starts and ends."""
+        known, codes, bounds = distinct_words(texts)
+        simple = pc.extract_regex(known, SIMPLE_WORD) if self.letters else pa.nulls(len(known), pa.struct({"letters": pa.string(), "tail": pa.string()}))
+        letters = pc.utf8_lower(pc.struct_field(simple, "letters")).dictionary_encode()
+        tails = pc.struct_field(simple, "tail").dictionary_encode()
+        parts = [self._coded(letters.dictionary, letters=True), self._coded(tails.dictionary), self._coded(known.filter(simple.is_null()))]
+        # Part 0 is nothing, part 1 the end of a text; then come letters, punctuation and all other words.
+        ids = np.concatenate([np.array([end_id], dtype="<u4"), *(x for found, _ in parts for x in found)])
+        lengths = np.concatenate([[0, 1], *(x for _, n in parts for x in n)]).astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        other = np.asarray(simple.is_null())
+        of_word = np.zeros((len(known), 2), dtype=np.int64)
+        of_word[~other, 0] = np.asarray(letters.indices.drop_null()) + 2
+        of_word[~other, 1] = np.asarray(tails.indices.drop_null()) + 2 + len(letters.dictionary)
+        of_word[other, 0] = np.arange(other.sum()) + 2 + len(letters.dictionary) + len(tails.dictionary)
+        del parts, simple, letters, tails
+        for at in range(0, len(texts), JOINED_TEXTS):
+            until = bounds[at:at + JOINED_TEXTS + 1]
+            ends = 2 * (until[1:] - until[0])
+            laid = np.insert(of_word[codes[until[0]:until[-1]]].reshape(-1), ends, 1)
+            sums = np.concatenate([[0], np.cumsum(lengths[laid])])
+            yield ids[ranges(starts[laid], lengths[laid])], sums[np.concatenate([[0], ends + np.arange(1, len(until))])]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -84,16 +136,23 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens: int
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    end, size = np.array([end_id], dtype="<u4").tobytes(), 4 * sequence_tokens
 
-    @F.pandas_udf("array<binary>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<binary>")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Tasks already keep all cores busy, and each thread of the tokenizer would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash(tokenizer_json)
         if key not in _encoders:
             _encoders[key] = WordEncoder(tokenizer_json)
         for texts in batches:
-            coded = [ids + end for ids in _encoders[key].encode(texts.tolist())]
-            yield pd.Series([[ids[i:i + size] for i in range(0, len(ids), size)] for ids in coded])
+            for ids, bounds in _encoders[key].encode(texts, end_id):
+                counts = -(-np.diff(bounds) // sequence_tokens)
+                first = np.cumsum(counts) - counts
+                cuts = np.repeat(bounds[:-1], counts) + (np.arange(counts.sum()) - np.repeat(first, counts)) * sequence_tokens
+                offsets = (4 * np.append(cuts, bounds[-1])).astype(np.int32)
+                cut = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+                yield pa.ListArray.from_arrays(pa.array(np.append(first, len(cuts)), pa.int32()), cut)
+            pa.default_memory_pool().release_unused()
 
     return (documents.select(F.col(id_column).alias("doc_id"),
                              F.posexplode(pieces(F.coalesce(F.col(text_column), F.lit("")))).alias("piece", "ids"))

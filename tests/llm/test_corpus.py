@@ -176,6 +176,26 @@ def test_packed_sequences_hold_every_document(spark):
         assert documents[i] == b"".join(x.to_bytes(4, "little") for x in ids)
 
 
+@needs_tokenizers
+def test_encoding_keeps_no_words():
+    # Made-up words: all spellings, accents, marks and control strings must come out as the tokenizer has them.
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    path, rng = os.path.join(TOKENIZERS, "word_bpe_49k.json"), random.Random(5)
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    letters = [*"abcABZéÉßÿŸÀØ.,;:!?'\"()-*&#%$/<|> 12\t\nΣş\x1e\u0301", "'s ", "<|endoftext|>"]
+    texts = ["", " ", "\u212b \u212a \u0130 \u1e9e <|ENDOFTEXT|> it's DON'T a.b,c", *("".join(rng.choices(letters, k=200)) for _ in range(600)),
+             *(" ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(1000)) for _ in range(60))]
+    tokenizer, found = Tokenizer.from_file(path), []
+    for ids, bounds in encoder.encode(pa.array(texts), 0):
+        assert len(bounds) <= packing.JOINED_TEXTS + 1
+        found += [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts]
+    # Sixty thousand words later, nothing in the encoder is larger than its vocabulary.
+    assert all(len(held) <= tokenizer.get_vocab_size() for held in vars(encoder).values() if hasattr(held, "__len__"))
+
+
 @needs_tokenizers
 def test_pipeline_ends_in_sequences_of_tokens(spark, small_dir):
     import corpus_pipeline
