@@ -4,12 +4,14 @@ Tables are folders of Parquet files.  No table format with transactions is
 assumed, so a plan never overwrites a path it reads.
 
 * Routes, runs and snapshots are stored by ``source`` and collection.  Every
-  write adds one folder, which holds its rows in one partition per source and UTC
-  day, and then a list of the collections it replaces, with their numbers of rows.  A write counts once that
+  write adds one folder, which holds its rows in one partition per source, and
+  then a list of the collections it replaces, with their numbers of rows.  A write counts once that
   list is complete.  Of each collection only the rows of its newest write are
   read, so writing a collection again replaces exactly its rows, also by none,
   and touches no other collection.  A run brings a few hundred routes; with a
-  folder for each of them, opening and moving files would take most of the time.
+  folder for each run or day, opening, moving and listing files would take most
+  of the time once a store holds years.  Instead every file is in the order of
+  its collections, so Parquet's statistics lead a reader to the ones it wants.
 * Events are partitioned by ``source``; a rebuild replaces the source's partition.
   Spark writes replaced partitions aside and moves them into place one by one at
   the end.  A job that dies while moving can leave some of them old; running it
@@ -33,9 +35,7 @@ from bgpscope.schemas import (EVENT_COLUMNS, ROUTE_COLUMNS, ROUTES, RUNS, SNAPSH
 
 WRITE_KEY = "write"
 SOURCE_KEY = "source_key"
-DAY_KEY = "collection_us_day"
 COLLECTION = [SOURCE_KEY, "collection"]
-DAY_US = 24 * 60 * 60 * 1_000_000
 NO_TIME = -2**63
 
 
@@ -55,10 +55,6 @@ def _collection(ts_col: str) -> Column:
     return F.coalesce(F.unix_micros(F.col(ts_col)), F.lit(NO_TIME)).alias("collection")
 
 
-def _day(us: Column) -> Column:
-    return F.when(us == NO_TIME, us).otherwise(us - F.pmod(us, F.lit(DAY_US))).alias(DAY_KEY)
-
-
 def _complete_writes(spark: SparkSession, table: str) -> list[str]:
     return [name.split("=")[1] for name in _folders(spark, f"{table}/collections/{WRITE_KEY}=*/_SUCCESS")]
 
@@ -78,8 +74,8 @@ def replace_collections(rows: DataFrame, table: str, ts_col: str, replaced: Data
     spark = rows.sparkSession
     last = _folders(spark, f"{table}/*/{WRITE_KEY}=*")[-1:] or ["=0"]
     write = f"{WRITE_KEY}={int(last[0].split('=')[1].split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:8]}"
-    keyed = rows.select("*", _source_key(), _day(_collection(ts_col)))
-    keyed.hint("rebalance", SOURCE_KEY, DAY_KEY).write.partitionBy(SOURCE_KEY, DAY_KEY).parquet(f"{table}/rows/{write}")
+    keyed = rows.select("*", _source_key()).sortWithinPartitions(SOURCE_KEY, ts_col)
+    keyed.write.partitionBy(SOURCE_KEY).parquet(f"{table}/rows/{write}")
     stored = spark.read.schema(rows.select("source", ts_col).schema).parquet(f"{table}/rows/{write}")
     counts = stored.select(_source_key(), _collection(ts_col), F.lit(1).alias("n"))
     if replaced is not None:
@@ -103,24 +99,26 @@ def read_collections(spark: SparkSession, table: str, schema: StructType, ts_col
                      collections: DataFrame | None = None, source: str | None = None) -> DataFrame:
     """Stored rows; none where nothing has been stored yet.
 
-    ``collections`` (see :func:`collection_names`) and ``source`` restrict the
-    partitions that are read.  Lists of collections have one short row per run,
+    ``collections`` (see :func:`collection_names`) and ``source`` restrict what
+    is read of the files.  Lists of collections have one short row per run,
     so they go to the rows, which stay where they are.
     """
     writes = _complete_writes(spark, table)
     if not writes:
         return spark.createDataFrame([], schema)
     names = schema.names + [ts_col] * (ts_col not in schema.names)
-    keys = [StructField(WRITE_KEY, StringType()), StructField(SOURCE_KEY, StringType()), StructField(DAY_KEY, LongType())]
+    keys = [StructField(WRITE_KEY, StringType()), StructField(SOURCE_KEY, StringType())]
     fields = [*schema.fields, *[StructField(n, TimestampType()) for n in names[len(schema.names):]], *keys]
     rows = spark.read.schema(StructType(fields)).parquet(f"{table}/rows")
     rows = rows.where(F.col(WRITE_KEY).isin(writes))
     if source is not None:
         rows = rows.where(F.col(SOURCE_KEY) == f"of-{source}")
     if collections is not None:
-        # One value per day, however many collections a day has.
-        days = [day for (day,) in collections.select(_day(F.col("collection"))).distinct().collect()]
-        rows = rows.where(F.col(DAY_KEY).isin(days))
+        # Their span filters the scan; without a time there is nothing to compare.
+        timed = F.when(F.col("collection") != NO_TIME, F.col("collection"))
+        span = collections.agg(F.min(timed), F.max(timed)).first()
+        within = F.col(ts_col).between(*[F.timestamp_micros(F.lit(us).cast("long")) for us in span])
+        rows = rows.where(within | F.col(ts_col).isNull())
     if collections is not None or len(writes) > 1:
         rows = rows.withColumn("collection", _collection(ts_col))
     if collections is not None:

@@ -118,3 +118,22 @@ def test_files_do_not_multiply_with_collections(spark):
     assert store.append_routes(cleaning.clean_routes(again, registry(spark)), table) == 2
     back = store.read_routes(spark, table)
     assert back.count() == 289 and {r["prefix"] for r in back.filter(F.col("collected_at") == ts(0, 10)).collect()} == {"9.9.9.0/24"}
+
+
+def test_files_do_not_multiply_with_days(spark):
+    rows = [{"collected_at": ts(24 * day), "source": source} for day in range(200) for source in ("ripe", "bgpview")]
+    rows += [{"collected_at": None}, {"collected_at": ts(0), "source": "bgptools"}]
+    table = store.new_location(checkpoint_root(spark), "t-days")
+    routes = cleaning.clean_routes(feed(spark, rows), registry(spark))
+    assert store.append_routes(routes, table) == 402
+    assert len(glob.glob(f"{table}/rows/**/*.parquet", recursive=True)) < 20
+
+    def named(*times):
+        wanted = spark.createDataFrame([("ripe", at) for at in times], "source string, collected_at timestamp")
+        return store.read_routes(spark, table, collections=store.collection_names(wanted, "collected_at"))
+    found = named(ts(24 * 3), ts(24 * 150))
+    assert sorted((r.source, r.collected_at) for r in found.collect()) == [("ripe", ts(24 * 3)), ("ripe", ts(24 * 150))]
+    assert [r.collected_at for r in named(None).collect()] == [None] and named().count() == 0
+    assert named(None, ts(0)).count() == 2
+    # The collections' span reaches the scan, where it skips parts of files.
+    assert "GreaterThanOrEqual(collected_at" in found._jdf.queryExecution().toString()
