@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bgpscope.functions.numeric import whole_seconds
 from bgpscope.operators import cleaning, detection
 from bgpscope.plans import store
 from bgpscope.plans.ingest import Store
@@ -80,6 +81,14 @@ def compare_events(old: DataFrame, new: DataFrame) -> DataFrame:
         *key, change.alias("change"), *[f"{side}_{value}" for value in values for side in ("old", "new")])
 
 
+def events_of(report: DataFrame) -> DataFrame:
+    """The new events that a comparison (see :func:`compare_events`) holds."""
+    ended, started = F.col("new_ended_at"), F.col("started_at")
+    return report.filter(F.col("change") != "removed").select(
+        *EVENT_KEY, F.col("new_mitigator_asn").alias("mitigator_asn"), "started_at", ended.alias("ended_at"),
+        whole_seconds(ended, started).cast("long").alias("duration_seconds"))
+
+
 def retag_history(spark: SparkSession, target: Store, registry: DataFrame, as_of) -> DataFrame:
     """Tag all stored routes by the providers in ``registry``; return how the attack events change.
 
@@ -87,6 +96,7 @@ def retag_history(spark: SparkSession, target: Store, registry: DataFrame, as_of
     events then follow from the stored routes, and the comparison is stored
     before the old events are replaced: a job that dies anywhere reports the
     same when it is run again, and once it has finished nothing changes any more.
+    The new events are taken from the comparison, so snapshots are searched for them once.
     """
     table = target.path("routes")
     old_tag = F.struct("is_mitigated", "mitigator_asn").alias("old_tag")
@@ -103,5 +113,5 @@ def retag_history(spark: SparkSession, target: Store, registry: DataFrame, as_of
     store.upsert_snapshots(spark, target.path("snapshots"), snapshots, as_of, target.staging)
     old = store.read_events(spark, target.path("events"))
     report = store.save_version(spark, compare_events(old, _events(spark, target)), target.path("retagging"))
-    store.replace_all_events(_events(spark, target), report, target.path("events"))
+    store.replace_all_events(events_of(report), report, target.path("events"))
     return report

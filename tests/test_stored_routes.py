@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from bgpscope.operators import cleaning
+from bgpscope.operators import cleaning, detection
 from bgpscope.plans import dashboard, ingest, late, retag, store
-from bgpscope.schemas import COLLECTION_LOG, REGISTRY_HISTORY
+from bgpscope.schemas import COLLECTION_LOG, EVENT_COLUMNS, REGISTRY_HISTORY
 from rows import feed, registry, ts
 
 
@@ -58,12 +58,16 @@ def test_retagging(spark):
     retag.store_tagged(spark, routes, target, ts(9))
     before = {r.id: r.as_path for r in routes.collect()}
     today = registry(spark, mitigators=(10, 30))
-    changes = retag.retag_history(spark, target, today, ts(9)).collect()
+    report = retag.retag_history(spark, target, today, ts(9))
+    changes = report.collect()
     assert {(r.prefix[4], r.started_at): (r.change, r.old_ended_at, r.new_ended_at, r.old_mitigator_asn, r.new_mitigator_asn) for r in changes} == {
         ("1", ts(0)): ("changed", None, None, 20, 30), ("2", ts(0)): ("removed", ts(2), None, 20, None),
         ("3", ts(0)): ("same", None, None, 10, 10), ("4", ts(0)): ("added", None, None, None, 30),
         ("4", ts(1)): ("removed", None, None, 30, None)}
     after = stored(spark, target)
+    rebuilt = detection.attack_events(store.read_snapshots(spark, target.path("snapshots")))
+    assert after["events"] == sorted(map(repr, rebuilt.select(*EVENT_COLUMNS).collect()))
+    assert after["events"] == sorted(map(repr, retag.events_of(report).collect()))
     assert {r.id: r.as_path for r in store.read_routes(spark, target.path("routes")).collect()} == before
     again = retag.retag_history(spark, target, today, ts(9))
     assert {r.change for r in again.collect()} == {"same"} and again.count() == 3
