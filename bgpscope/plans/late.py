@@ -16,11 +16,12 @@ def routes_of_runs(feed: DataFrame, log: DataFrame, registry: DataFrame) -> Data
     """Clean routes of successful runs, each with ``is_late``: whether it came after its run had finished.
 
     Runs that share source and collection count as one, with the latest finish.
+    They have one short row each, so they go to the routes.
     """
     done = log.filter(run_status(F.col("finished_at"), F.col("error_msg")) == "done")
     runs = done.groupBy("source", "collected_at").agg(F.max("finished_at").alias("finished_at"))
     routes = cleaning.clean_routes(feed, registry, extra_columns=("received_at",))
-    return (routes.join(runs, ["source", "collected_at"])
+    return (routes.join(F.broadcast(runs), ["source", "collected_at"])
             .select(*ROUTE_COLUMNS, (F.col("received_at") > F.col("finished_at")).alias("is_late")))
 
 
@@ -50,7 +51,7 @@ def fold_late_routes(spark: SparkSession, feed: DataFrame, log: DataFrame, regis
     if names.isEmpty():
         return report
     touched = report.select("source", F.col("collection_ts").alias("collected_at")).distinct()
-    store.append_routes(routes.join(touched, ["source", "collected_at"], "left_semi"), target.path("routes"))
+    store.append_routes(routes.join(F.broadcast(touched), ["source", "collected_at"], "left_semi"), target.path("routes"))
 
     stored = store.read_routes(spark, target.path("routes"), collections=names)
     keys = report.select("source", F.col("collection_ts").alias("collected_at"), "prefix", "origin_asn")
