@@ -4,7 +4,7 @@ Tables are folders of Parquet files.  No table format with transactions is
 assumed, so a plan never overwrites a path it reads.
 
 * Routes, runs and snapshots are stored by ``source`` and collection.  Every
-  write adds one folder, which holds its rows in one partition per source, and
+  write adds one folder, which holds its rows in one partition per source and year, and
   then a list of the collections it replaces, with their numbers of rows.  A write counts once that
   list is complete.  Of each collection only the rows of its newest write are
   read, so writing a collection again replaces exactly its rows, also by none,
@@ -35,7 +35,9 @@ from bgpscope.schemas import (EVENT_COLUMNS, ROUTE_COLUMNS, ROUTES, RUNS, SNAPSH
 
 WRITE_KEY = "write"
 SOURCE_KEY = "source_key"
+PERIOD_KEY = "collection_us_year"
 COLLECTION = [SOURCE_KEY, "collection"]
+YEAR_US = 365 * 24 * 60 * 60 * 1_000_000
 NO_TIME = -2**63
 
 
@@ -55,6 +57,10 @@ def _collection(ts_col: str) -> Column:
     return F.coalesce(F.unix_micros(F.col(ts_col)), F.lit(NO_TIME)).alias("collection")
 
 
+def _period(us: Column) -> Column:
+    return F.when(us == NO_TIME, us).otherwise(us - F.pmod(us, F.lit(YEAR_US))).alias(PERIOD_KEY)
+
+
 def _complete_writes(spark: SparkSession, table: str) -> list[str]:
     return [name.split("=")[1] for name in _folders(spark, f"{table}/collections/{WRITE_KEY}=*/_SUCCESS")]
 
@@ -74,8 +80,8 @@ def replace_collections(rows: DataFrame, table: str, ts_col: str, replaced: Data
     spark = rows.sparkSession
     last = _folders(spark, f"{table}/*/{WRITE_KEY}=*")[-1:] or ["=0"]
     write = f"{WRITE_KEY}={int(last[0].split('=')[1].split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:8]}"
-    keyed = rows.select("*", _source_key()).sortWithinPartitions(SOURCE_KEY, ts_col)
-    keyed.write.partitionBy(SOURCE_KEY).parquet(f"{table}/rows/{write}")
+    keyed = rows.select("*", _source_key(), _period(_collection(ts_col))).sortWithinPartitions(SOURCE_KEY, PERIOD_KEY, ts_col)
+    keyed.write.partitionBy(SOURCE_KEY, PERIOD_KEY).parquet(f"{table}/rows/{write}")
     stored = spark.read.schema(rows.select("source", ts_col).schema).parquet(f"{table}/rows/{write}")
     counts = stored.select(_source_key(), _collection(ts_col), F.lit(1).alias("n"))
     if replaced is not None:
@@ -107,7 +113,7 @@ def read_collections(spark: SparkSession, table: str, schema: StructType, ts_col
     if not writes:
         return spark.createDataFrame([], schema)
     names = schema.names + [ts_col] * (ts_col not in schema.names)
-    keys = [StructField(WRITE_KEY, StringType()), StructField(SOURCE_KEY, StringType())]
+    keys = [StructField(WRITE_KEY, StringType()), StructField(SOURCE_KEY, StringType()), StructField(PERIOD_KEY, LongType())]
     fields = [*schema.fields, *[StructField(n, TimestampType()) for n in names[len(schema.names):]], *keys]
     rows = spark.read.schema(StructType(fields)).parquet(f"{table}/rows")
     rows = rows.where(F.col(WRITE_KEY).isin(writes))
@@ -118,7 +124,8 @@ def read_collections(spark: SparkSession, table: str, schema: StructType, ts_col
         timed = F.when(F.col("collection") != NO_TIME, F.col("collection"))
         span = collections.agg(F.min(timed), F.max(timed)).first()
         within = F.col(ts_col).between(*[F.timestamp_micros(F.lit(us).cast("long")) for us in span])
-        rows = rows.where(within | F.col(ts_col).isNull())
+        years = [year for (year,) in collections.select(_period(F.col("collection"))).distinct().collect()]
+        rows = rows.where(F.col(PERIOD_KEY).isin(years)).where(within | F.col(ts_col).isNull())
     if collections is not None or len(writes) > 1:
         rows = rows.withColumn("collection", _collection(ts_col))
     if collections is not None:
