@@ -102,7 +102,7 @@ def _store_runs(spark: SparkSession, target: Store, source: str, routes: DataFra
     snapshots are new.
     """
     log = log.filter(F.col("source") == source)
-    store.append_routes(routes, target.path("routes"), routes.columns, replaced=log)
+    store.append_routes(routes, target.path("routes"), routes.columns, replaced=log, as_they_come=False)
     names = store.collection_names(log, "collected_at")
     stored = store.read_routes(spark, target.path("routes"), routes.columns, names)
     runs = reports.collection_runs(log, stored).join(log.select("id", "collected_at"), "id")

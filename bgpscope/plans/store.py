Stored routes (append_routes): write rows as they come instead of sorting them

Symptom: append_routes spilled its routes to disk as soon as a task read more than fits its memory.
Evidence: the only spill was in the sort before the write, which held all of a task's cleaned rows with their raw data: 1256 MB on disk for a feed of 502 MB (9.7 million rows, local mode, 4 tasks on a heap of 3.6 GB).
Fix: routes of a feed or a stored table already follow each other in time, so a task now fills up to 8 files at once, with small buffers, and sorts only if it meets more partitions. Routes that come out of joins are still sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 885 -> 830 s, shuffle 0.00 -> 0.00 GB, spill 3.08 -> 0.00 GB, read 2.76 -> 2.75 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 906 -> 73 MB; at 6 GB of input CPU 3935 -> 3557 s, shuffle 0.01 -> 0.01 GB, spill 14.45 -> 0.00 GB, read 16.82 -> 16.52 GB, longest task 67 -> 52 s, peak JVM execution memory of a task 1141 -> 126 MB; with hot keys, at 1 GB of input CPU 851 -> 839 s, shuffle 0.00 -> 0.00 GB, spill 3.07 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 906 -> 73 MB.

@@ -10,8 +10,10 @@ assumed, so a plan never overwrites a path it reads.
   read, so writing a collection again replaces exactly its rows, also by none,
   and touches no other collection.  A run brings a few hundred routes; with a
   folder for each run or day, opening, moving and listing files would take most
-  of the time once a store holds years.  Instead every file is in the order of
-  its collections, so Parquet's statistics lead a reader to the ones it wants.
+  of the time once a store holds years.  Instead the collections of a file follow
+  each other, so Parquet's statistics lead a reader to the ones it wants.  Feeds
+  and stored tables come in that order, but for late rows, and are written as
+  they come; rows in no order are sorted first.
 * Events are partitioned by ``source``; a rebuild replaces the source's partition.
   Spark writes replaced partitions aside and moves them into place one by one at
   the end.  A job that dies while moving can leave some of them old; running it
@@ -25,6 +27,8 @@ assumed, so a plan never overwrites a path it reads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,9 @@ PERIOD_KEY = "collection_us_year"
 COLLECTION = [SOURCE_KEY, "collection"]
 YEAR_US = 365 * 24 * 60 * 60 * 1_000_000
 NO_TIME = -2**63
+# Files that a task fills at the same time; together they buffer as much as one file does by default (128 MB).
+OPEN_FILES = 8
+FILE_BUFFER = 16 * 1024 * 1024
 
 
 def new_location(root: str, name: str) -> str:
@@ -71,17 +78,39 @@ def _replaced_collections(spark: SparkSession, table: str, writes: list[str]) ->
     return listed.where(F.col(WRITE_KEY).isin(writes))
 
 
-def replace_collections(rows: DataFrame, table: str, ts_col: str, replaced: DataFrame | None = None) -> int:
+@contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes fill several files at once instead of sorting a task's rows by partition.
+
+    Should a task meet more than ``OPEN_FILES`` partitions, Spark sorts the rest of its rows.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def replace_collections(rows: DataFrame, table: str, ts_col: str, replaced: DataFrame | None = None,
+                        as_they_come: bool = False) -> int:
     """Store ``rows`` in place of what is stored of their collections; return their number.
 
     ``replaced`` (``source`` and ``ts_col``) names collections that are replaced
-    even if ``rows`` has none of their rows.
+    even if ``rows`` has none of their rows.  Rows that already come more or less in the
+    order of their collections, like those of a feed or a stored table, can be written
+    ``as_they_come``, so that no task has to hold its rows; others are sorted first.
     """
     spark = rows.sparkSession
     last = _folders(spark, f"{table}/*/{WRITE_KEY}=*")[-1:] or ["=0"]
     write = f"{WRITE_KEY}={int(last[0].split('=')[1].split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:8]}"
-    keyed = rows.select("*", _source_key(), _period(_collection(ts_col))).sortWithinPartitions(SOURCE_KEY, PERIOD_KEY, ts_col)
-    keyed.write.partitionBy(SOURCE_KEY, PERIOD_KEY).parquet(f"{table}/rows/{write}")
+    keyed = rows.select("*", _source_key(), _period(_collection(ts_col)))
+    if as_they_come:
+        with _files_kept_open(spark):
+            keyed.write.partitionBy(SOURCE_KEY, PERIOD_KEY).option("parquet.block.size", FILE_BUFFER).parquet(f"{table}/rows/{write}")
+    else:
+        keyed.sortWithinPartitions(SOURCE_KEY, PERIOD_KEY, ts_col).write.partitionBy(SOURCE_KEY, PERIOD_KEY).parquet(f"{table}/rows/{write}")
     stored = spark.read.schema(rows.select("source", ts_col).schema).parquet(f"{table}/rows/{write}")
     counts = stored.select(_source_key(), _collection(ts_col), F.lit(1).alias("n"))
     if replaced is not None:
@@ -168,14 +197,15 @@ def _folders(spark: SparkSession, pattern: str) -> list[str]:
 # Routes -------------------------------------------------------------------------
 
 def append_routes(routes: DataFrame, table: str, columns: list[str] | None = None,
-                  replaced: DataFrame | None = None) -> int:
+                  replaced: DataFrame | None = None, as_they_come: bool = True) -> int:
     """Store routes by source and collection; return the rows written.
 
     Collections present in ``routes``, and those named in ``replaced``
     (``source``, ``collected_at``) even if no route of theirs is left, replace
-    what is stored of them; other collections are untouched.
+    what is stored of them; other collections are untouched.  Routes in no order
+    of collections should be sorted (``as_they_come=False``).
     """
-    return replace_collections(routes.select(*(columns or ROUTE_COLUMNS)), table, "collected_at", replaced)
+    return replace_collections(routes.select(*(columns or ROUTE_COLUMNS)), table, "collected_at", replaced, as_they_come)
 
 
 def route_schema(columns: list[str]) -> StructType:

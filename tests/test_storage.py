@@ -137,3 +137,25 @@ def test_files_do_not_multiply_with_days(spark):
     assert named(None, ts(0)).count() == 2
     # The collections' span reaches the scan, where it skips parts of files.
     assert "GreaterThanOrEqual(collected_at" in found._jdf.queryExecution().toString()
+
+
+def test_routes_are_written_as_they_come(spark):
+    times = [ts(2), ts(0), None, ts(1), ts(24 * 400), ts(0)]
+    rows = [{"collected_at": at, "source": source} for at in times for source in ("ripe", "bgpview")]
+    table = store.new_location(checkpoint_root(spark), "t-unsorted")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert store.append_routes(cleaning.clean_routes(feed(spark, rows).coalesce(1), registry(spark)), table) == 12
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    files = glob.glob(f"{table}/rows/**/*.parquet", recursive=True)
+    # A sort by time would put the third collection before the first.
+    stored = sorted([r.id for r in spark.read.parquet(f).collect()] for f in files)
+    assert stored == [[1, 3, 7, 11], [2, 4, 8, 12], [5], [6], [9], [10]]
+
+
+def test_a_task_with_more_partitions_than_open_files(spark):
+    rows = [{"source": f"s{n % 20}", "collected_at": ts(n % 3)} for n in range(200)]
+    table = store.new_location(checkpoint_root(spark), "t-many")
+    routes = cleaning.clean_routes(feed(spark, rows).coalesce(1), registry(spark))
+    assert store.append_routes(routes, table) == 200
+    assert store.read_routes(spark, table).exceptAll(routes).isEmpty()
+    assert len(glob.glob(f"{table}/rows/**/*.parquet", recursive=True)) == 20
