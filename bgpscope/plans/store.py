Retagging (retag_history): write merged snapshots without sorting them again

Symptom: retag_history spilled to disk while it rewrote routes and merged snapshots.
Evidence: on a feed of 502 MB (9.7 million rows, local mode, 4 tasks on a heap of 3.6 GB) it spilled 2550 MB, 2509 MB of it in sorts of whole routes before they were written. Those sorts went with the change to stored routes; 42 MB were left where snapshots are merged, in tasks that held both sides of the join and then its result for one more sort.
Fix: the join already leaves snapshots in order of source and collection, so they are written as they come.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2636 -> 2644 s, shuffle 2.68 -> 2.65 GB, spill 3.08 -> 0.00 GB, read 4.32 -> 4.31 GB, longest task 78 -> 78 s, peak JVM execution memory of a task 906 -> 470 MB; at 6 GB of input CPU 9947 -> 9486 s, shuffle 16.75 -> 16.53 GB, spill 13.87 -> 0.00 GB, read 27.80 -> 26.85 GB, longest task 75 -> 97 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 2657 -> 1930 s, shuffle 2.72 -> 2.70 GB, spill 3.07 -> 0.00 GB, read 4.30 -> 4.31 GB, longest task 78 -> 55 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -265,8 +265,8 @@ def stamp_snapshots(snapshots: DataFrame, created_at) -> DataFrame:
                             _ts(created_at).alias("created_at"))
 
 
-def write_snapshots(snapshots: DataFrame, table: str) -> None:
-    replace_collections(snapshots, table, "collection_ts")
+def write_snapshots(snapshots: DataFrame, table: str, as_they_come: bool = False) -> None:
+    replace_collections(snapshots, table, "collection_ts", as_they_come=as_they_come)
 
 
 STORED_SNAPSHOTS = StructType([*SNAPSHOTS.fields, StructField("id", LongType()), StructField("created_at", TimestampType())])
@@ -300,7 +300,8 @@ def upsert_snapshots(spark: SparkSession, table: str, fresh: DataFrame, as_of,
     fresh.write.parquet(new)
     fresh = spark.read.schema(SNAPSHOTS).parquet(new)
     stored = read_snapshots(spark, table, collection_names(fresh, "collection_ts"))
-    write_snapshots(merge_snapshots(stored, fresh, as_of), table)
+    # A merge join on the snapshot key leaves the rows in order of source and collection.
+    write_snapshots(merge_snapshots(stored, fresh, as_of), table, as_they_come=True)
 
 
 # Events ---------------------------------------------------------------------------

@@ -159,3 +159,20 @@ def test_a_task_with_more_partitions_than_open_files(spark):
     assert store.append_routes(routes, table) == 200
     assert store.read_routes(spark, table).exceptAll(routes).isEmpty()
     assert len(glob.glob(f"{table}/rows/**/*.parquet", recursive=True)) == 20
+
+
+def test_merged_snapshots_are_not_sorted_again(spark, monkeypatch):
+    def snaps(hours):
+        rows = [(source, ts(h), f"8.8.{n}.0/24", 1, 1, 0, Decimal(0), False, None)
+                for source in ("ripe", "bgpview") for h in hours for n in range(20)]
+        return spark.createDataFrame(rows, SNAPSHOTS).repartition(5)
+    table = store.new_location(checkpoint_root(spark), "t-merged")
+    staging = store.new_location(checkpoint_root(spark), "t-staging")
+    store.upsert_snapshots(spark, table, snaps([5, 1, 3, 2]), "2026-10-31 00:00:00", staging)
+    monkeypatch.delattr(type(spark.range(0)), "sortWithinPartitions")
+    store.upsert_snapshots(spark, table, snaps([4, 3, 1, 0]), "2026-10-31 00:00:00", staging)
+    assert store.read_snapshots(spark, table).count() == 2 * 6 * 20
+    newest = sorted(glob.glob(f"{table}/rows/write=*"))[-1]
+    for file in glob.glob(f"{newest}/**/*.parquet", recursive=True):
+        times = [r.collection_ts for r in spark.read.parquet(file).collect()]
+        assert times == sorted(times)
