Feed loading (ingest_feed_routes): write rejected rows as they come

Symptom: ingest_feed_routes spilled to disk, and a task's memory grew with the rows it read.
Evidence: on a feed of 502 MB (9.7 million rows, local mode, 4 tasks on a heap of 3.6 GB) it spilled 1256 MB, all in the sort of accepted routes, which went with the change to stored routes. Rejected rows were still sorted: 55 MB of a task's memory for the few of this feed, but as much as routes took once a collector sends mostly bad rows.
Fix: rejected rows follow each other in time like the feed, so they are written as they come too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1150 -> 1131 s, shuffle 0.01 -> 0.01 GB, spill 3.08 -> 0.00 GB, read 3.55 -> 3.54 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 906 -> 69 MB; at 6 GB of input CPU 5347 -> 5094 s, shuffle 0.06 -> 0.06 GB, spill 13.34 -> 0.00 GB, read 21.58 -> 21.28 GB, longest task 70 -> 65 s, peak JVM execution memory of a task 1275 -> 68 MB; with hot keys, at 1 GB of input CPU 1099 -> 1109 s, shuffle 0.01 -> 0.01 GB, spill 3.07 -> 0.00 GB, read 3.55 -> 3.54 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 906 -> 69 MB.

@@ -65,7 +65,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, registry: DataFrame,
     rejected = (cleaning.analyse_routes(feed).filter(F.col("reject_reason").isNotNull())
                 .select(*feed.columns, "reject_reason"))
     accepted = store.append_routes(cleaning.clean_routes(feed, registry), target.path("routes"), replaced=present)
-    quarantined = store.replace_collections(rejected, target.path("quarantine"), "collected_at", present)
+    quarantined = store.replace_collections(rejected, target.path("quarantine"), "collected_at", present, as_they_come=True)
     ok = store.read_routes(spark, target.path("routes"), ["source", "collected_at"])
     bad = store.read_collections(spark, target.path("quarantine"), rejected.select("source", "collected_at").schema, "collected_at")
     counts = (ok.select("source", "collected_at", F.lit(1).alias("accepted"), F.lit(0).alias("rejected"))

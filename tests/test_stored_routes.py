@@ -74,6 +74,15 @@ def test_retagging(spark):
     assert stored(spark, target) == after
 
 
+def test_rejected_rows_are_written_as_they_come(spark):
+    rows = [{"collected_at": ts(h), "prefix": "nonsense", "source": source} for h in (2, 0, 1) for source in ("ripe", None)]
+    target = ingest.new_store(spark, "t-rejects")
+    found = ingest.ingest_feed(spark, feed(spark, [*rows, {"collected_at": None}]).coalesce(1), registry(spark), target)
+    assert found == {"accepted": 1, "quarantined": 6}
+    stored = spark.read.parquet(target.path("quarantine/rows")).groupBy("source_key").agg(F.collect_list("id").alias("ids"))
+    assert {r.source_key: r.ids for r in stored.collect()} == {"of-ripe": [1, 3, 5], "none": [2, 4, 6]}
+
+
 def test_late_routes(spark):
     log = spark.createDataFrame([(1, "ripe", ts(0), ts(0), ts(0, 10), None), (2, "ripe", ts(1), ts(1), ts(1, 10), ""),
                                  (3, "ripe", ts(2), ts(2), ts(2, 10), "failed"), (4, "ripe", ts(1), ts(1), ts(1, 20), None)], COLLECTION_LOG)
